@@ -1,0 +1,32 @@
+"""Joins against small lookups, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every executor.  A genre
+# lookup holds tens of rows; repeated loads append copies, so the bound is
+# checked on every run rather than assumed.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
+    the answer is no.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``facts`` to ``lookup``, broadcasting the lookup when its size allows.
+
+    Beyond the bound the join is left to the planner: a shuffled join whose
+    skewed partitions adaptive execution splits at run time.
+    """
+    if fits_broadcast(lookup, max_rows):
+        lookup = F.broadcast(lookup)
+    return facts.join(lookup, on, how)
