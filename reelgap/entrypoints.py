@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgap.plans import catalog_reports as cr
 from reelgap.plans import quality
+from reelgap.plans import sketches as sk
+from reelgap.plans import trending_reports as tr
 from reelgap.plans.models import Models
+from reelgap.sources import tables
 
 
 def _models(spark: SparkSession, root: str) -> Models:
@@ -73,3 +77,157 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def rows_missing_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.rows_missing_keys(_models(spark, root).raw_catalog)
+
+
+
+def catalog_genre_by_country(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_genre_by_country(m.catalog_genres)
+
+def catalog_additions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_additions_by_month(m.stg_catalog)
+
+def catalog_release_decade_mix(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_release_decade_mix(m.fact_catalog)
+
+def catalog_duration_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_duration_by_genre(m.catalog_genres)
+
+def catalog_rating_mix(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_rating_mix(m.stg_catalog)
+
+def release_decade_gap(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.release_decade_gap(m.stg_catalog, m.stg_trending)
+
+def trending_in_catalog(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.trending_in_catalog(m.stg_trending, m.stg_catalog)
+
+def unmapped_catalog_labels(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.unmapped_catalog_labels(m.catalog_genres, m.fact_trending)
+
+def catalog_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_duplicate_ids(m.catalog_records)
+
+def trending_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return quality.trending_load_audit(m.trending_history)
+
+def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return quality.snapshot_quality_report(m.trending_history, m.genre_list)
+
+def genre_lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return quality.genre_lookup_conflicts(m.genre_list)
+
+def unknown_genre_ids(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return quality.unknown_genre_ids(m.stg_trending, m.stg_genres)
+
+def genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_daily_counts(m.fact_trending)
+
+def top_genres_per_day(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.top_genres_per_day(tr.genre_daily_counts(m.fact_trending))
+
+def top_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.top_titles_per_day(m.stg_trending)
+
+def title_trend_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.title_trend_summary(m.stg_trending)
+
+def new_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.new_titles_per_day(m.stg_trending)
+
+def title_trending_streaks(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.title_trending_streaks(m.stg_trending)
+
+def kpi_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.kpi_day_over_day(m.daily_kpis)
+
+def genre_popularity_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_popularity_rolling_7d(m.fact_trending)
+
+def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.language_mix_daily(m.stg_trending)
+
+def vote_weighted_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.vote_weighted_rating_by_genre(m.trending_genres)
+
+def kpis_weekly(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.kpis_weekly(m.fact_trending)
+
+def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.snapshot_coverage_gaps(m.trending_history)
+
+def release_to_trend_lag(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.release_to_trend_lag(m.stg_trending)
+
+def popularity_spikes(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.popularity_spikes(m.stg_trending)
+
+def title_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.title_rank_movement(m.trending_history)
+
+def latest_snapshot_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.latest_snapshot_daily_kpis(m.fact_trending)
+
+def genre_gap_daily(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_gap_daily(m.fact_catalog, m.fact_trending)
+
+def genre_gap_monthly(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_gap_monthly(m.fact_catalog, m.fact_trending)
+
+def genre_gap_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_gap_distinct_titles(m.fact_catalog, m.fact_trending)
+
+def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_cooccurrence(m.stg_trending)
+
+def genre_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.genre_counts_rollup(m.fact_trending)
+
+def language_genre_pivot(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return tr.language_genre_pivot(m.trending_genres)
+
+def approx_distinct_titles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return sk.approx_distinct_titles_monthly(m.stg_trending)
+
+def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return sk.approx_popularity_quantiles(m.fact_trending)
+
+def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return sk.approx_heavy_hitter_titles(m.stg_trending)

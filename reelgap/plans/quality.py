@@ -28,3 +28,90 @@ def load_audit(raw_catalog: DataFrame) -> DataFrame:
 def rows_missing_keys(raw_catalog: DataFrame) -> DataFrame:
     """Loaded catalog records whose id or title is NULL, as loaded."""
     return raw_catalog.where(missing_key(raw_catalog))
+
+
+def _blank_title(title):
+    return title.isNotNull() & (F.trim(title) == "")
+
+
+def trending_load_audit(history: DataFrame) -> DataFrame:
+    """One row: total rows, missing keys, blank titles, exact repeats and snapshots.
+
+    The history is grouped once over all its columns (map-side combining folds
+    replayed snapshots early); every figure is then a sum over those groups.
+    """
+    grouped = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
+    return grouped.agg(
+        F.sum("n").alias("total_rows"),
+        F.sum(F.when(F.col("movie_id").isNull() | F.col("title").isNull(), F.col("n"))
+              .otherwise(0)).alias("missing_key_rows"),
+        F.sum(F.when(_blank_title(F.col("title")), F.col("n")).otherwise(0))
+        .alias("blank_title_rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.count_distinct("snapshot_id").alias("snapshots"),
+    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+               ("total_rows", "missing_key_rows", "blank_title_rows", "repeated_rows",
+                "snapshots")])
+
+
+def snapshot_quality_report(history: DataFrame, genre_list: DataFrame) -> DataFrame:
+    """Per snapshot: rows, distinct rows and counts of each defect.
+
+    Grouping over all columns first folds exact repeats, so the per-snapshot
+    pass weighs each distinct row by its multiplicity.  Unknown genre
+    references are list elements anti-joined against the (broadcast, size
+    checked) set of ids the lookup can name.
+    """
+    from reelgap.operators.joins import lookup_join
+    known = (genre_list.where(F.col("genre_id").isNotNull()
+                              & (F.trim(F.coalesce("genre_name", F.lit(""))) != ""))
+             .select("genre_id").distinct())
+    grouped = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
+    refs = grouped.select("snapshot_id", "n", F.explode("genre_ids").alias("genre_id"))
+    unknown = (lookup_join(refs, known, "genre_id", "left_anti")
+               .groupBy("snapshot_id").agg(F.sum("n").alias("unknown_genre_refs")))
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
+
+    stats = grouped.groupBy("snapshot_id").agg(
+        F.min("snapshot_timestamp").alias("first_taken"),
+        F.sum("n").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        weighted(F.col("movie_id").isNull()).alias("null_id_rows"),
+        weighted(F.col("title").isNull() | (F.trim("title") == "")).alias("blank_title_rows"),
+        weighted(F.col("genre_ids").isNull() | (F.size("genre_ids") == 0)).alias("no_genre_rows"),
+        weighted(F.col("popularity").isNull()).alias("null_popularity_rows"))
+    return (stats.join(unknown, "snapshot_id", "left")
+            .select("snapshot_id", "first_taken", "rows", "distinct_rows", "null_id_rows",
+                    "blank_title_rows", "no_genre_rows",
+                    F.coalesce("unknown_genre_refs", F.lit(0)).cast("long")
+                    .alias("unknown_genre_refs"),
+                    "null_popularity_rows"))
+
+
+def genre_lookup_conflicts(genre_list: DataFrame) -> DataFrame:
+    """Genre ids loaded more than once or with other than exactly one distinct name."""
+    name = clean("genre_name")
+    return (genre_list.where(F.col("genre_id").isNotNull())
+            .groupBy("genre_id")
+            .agg(F.count(F.lit(1)).alias("load_rows"),
+                 F.array_sort(F.collect_set(name)).alias("names"))
+            .withColumn("distinct_names", F.size("names").cast("long"))
+            .where((F.col("load_rows") > 1) | (F.col("distinct_names") != 1))
+            .select("genre_id", "load_rows", "distinct_names", "names"))
+
+
+def unknown_genre_ids(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
+    """Feed genre ids the lookup cannot name, with occurrences, titles and first/last seen."""
+    from reelgap.operators.joins import lookup_join
+    refs = (stg_trending
+            .select("movie_id", "snapshot_timestamp", F.explode("genre_ids").alias("genre_id"))
+            .where(F.col("genre_id").isNotNull()))
+    known = stg_genres.select("genre_id").distinct()
+    return (lookup_join(refs, known, "genre_id", "left_anti")
+            .groupBy("genre_id")
+            .agg(F.count(F.lit(1)).alias("occurrences"),
+                 F.count_distinct("movie_id").alias("distinct_titles"),
+                 F.min("snapshot_timestamp").alias("first_seen"),
+                 F.max("snapshot_timestamp").alias("last_seen")))
