@@ -231,3 +231,167 @@ def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
     return sk.approx_heavy_hitter_titles(m.stg_trending)
+
+
+# Jobs that write.  Each run gets its own folder under spark.checkpoint.dir.
+
+def _run_folder(spark: SparkSession, label: str) -> str:
+    from reelgap.session import new_run_folder
+    return new_run_folder(spark, label)
+
+
+def _warehouse(spark: SparkSession, folder: str):
+    from reelgap.jobs.warehouse import Warehouse
+    return Warehouse(spark, f"{folder}/warehouse", prefix=f"rg{folder[-12:]}_")
+
+
+def _history_store(spark: SparkSession, folder: str, root: str):
+    from reelgap.jobs.history import HistoryStore
+    return HistoryStore(spark, f"{folder}/history").create(tables.trending_history(spark, root))
+
+
+def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.sources import payloads
+    return payloads.list_landed_files(tables.landed_payloads(spark, root))
+
+
+def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.sources import payloads
+    return payloads.late_arrivals_report(tables.landed_payloads(spark, root))
+
+
+def replayed_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.sources import payloads
+    return payloads.replayed_snapshot_diff(tables.trending_history(spark, root),
+                                           tables.landed_payloads(spark, root))
+
+
+def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.sources import payloads
+    path = f"{_run_folder(spark, 'quarantine')}/quarantine"
+    payloads.quarantine_bad_payloads(tables.landed_payloads(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.refresh import load_catalog
+    wh = _warehouse(spark, _run_folder(spark, "catalog-load"))
+    load_catalog(wh, tables.catalog_titles(spark, root))
+    return wh.table("raw", "catalog")
+
+
+def ingest_trending_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.history import ingest_trending_payloads as ingest
+    store = _history_store(spark, _run_folder(spark, "ingest"), root)
+    ingest(store, tables.landed_payloads(spark, root))
+    return store.read()
+
+
+def backfill_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill over the full date range of the landed snapshots."""
+    from pyspark.sql import functions as F
+
+    from reelgap.jobs.history import backfill_trending as backfill
+    from reelgap.sources import payloads
+    landed = tables.landed_payloads(spark, root)
+    store = _history_store(spark, _run_folder(spark, "backfill"), root)
+    days = payloads.classify_trending(landed).where(F.col("reason").isNull()).agg(
+        F.min(F.to_date(payloads.snapshot_time(F.col("snapshot_id")))).alias("lo"),
+        F.max(F.to_date(payloads.snapshot_time(F.col("snapshot_id")))).alias("hi")).first()
+    if days["lo"] is not None:
+        backfill(store, landed, days["lo"], days["hi"])
+    return store.read()
+
+
+def load_genre_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.refresh import load_genre_payloads as load
+    wh = _warehouse(spark, _run_folder(spark, "genres"))
+    wh.create_raw_tables()
+    wh.save(tables.genre_list(spark, root), "raw", "genres")
+    return load(wh, tables.landed_payloads(spark, root))
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.refresh import refresh_dashboard as refresh
+    wh = _warehouse(spark, _run_folder(spark, "refresh"))
+    return refresh(wh, tables.catalog_titles(spark, root), tables.trending_history(spark, root),
+                   tables.genre_list(spark, root))
+
+
+def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.refresh import refresh_dashboard as refresh
+    wh = _warehouse(spark, _run_folder(spark, "views"))
+    refresh(wh, tables.catalog_titles(spark, root), tables.trending_history(spark, root),
+            tables.genre_list(spark, root))
+    return wh.publish_views()
+
+
+def daily_ingest_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.refresh import daily_ingest_refresh as daily
+    folder = _run_folder(spark, "daily")
+    wh = _warehouse(spark, folder)
+    wh.create_raw_tables()
+    wh.save(tables.genre_list(spark, root), "raw", "genres")
+    store = _history_store(spark, folder, root)
+    return daily(wh, store, tables.catalog_titles(spark, root), tables.landed_payloads(spark, root))
+
+
+def upsert_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.history import new_snapshot_rows
+    from reelgap.jobs.incremental import upsert_daily_kpis as upsert
+    folder = _run_folder(spark, "kpis")
+    m = _models(spark, root)
+    m.daily_kpis.write.parquet(f"{folder}/kpis_v0")
+    current = spark.read.parquet(f"{folder}/kpis_v0")
+    history = m.trending_history
+    new_rows = new_snapshot_rows(history.select("snapshot_id").distinct(),
+                                 tables.landed_payloads(spark, root))
+    upsert(current, history, new_rows, m.genre_list).write.parquet(f"{folder}/kpis_v1")
+    return spark.read.parquet(f"{folder}/kpis_v1")
+
+
+def trending_title_latest(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.incremental import DIM_COLUMNS, latest_title_rows, merge_title_dimension
+    folder = _run_folder(spark, "titles")
+    m = _models(spark, root)
+    empty = spark.createDataFrame([], m.stg_trending.select(
+        "movie_id", "snapshot_timestamp", *DIM_COLUMNS[2:])
+        .withColumnRenamed("snapshot_timestamp", "last_seen").schema)
+    merged = merge_title_dimension(empty, latest_title_rows(m.stg_trending))
+    merged.write.parquet(f"{folder}/dim_trending_title")
+    return spark.read.parquet(f"{folder}/dim_trending_title")
+
+
+def dedupe_trending_history(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.jobs.history import dedupe_history, read_day_partitioned
+    path = f"{_run_folder(spark, 'dedupe')}/history"
+    dedupe_history(tables.trending_history(spark, root), path)
+    return read_day_partitioned(spark, path)
+
+
+def export_trending_csv(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.schemas import TRENDING_HISTORY
+    from reelgap.sources.csv_io import read_csv_typed, write_csv
+    path = f"{_run_folder(spark, 'export')}/trending_csv"
+    write_csv(tables.trending_history(spark, root), path)
+    return read_csv_typed(spark, path, TRENDING_HISTORY)
+
+
+def stage_compressed_feeds(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from reelgap.schemas import RAW_GENRES, TRENDING_HISTORY
+    from reelgap.sources.csv_io import read_csv_typed, write_csv
+    folder = _run_folder(spark, "staging")
+    feeds = [("trending", tables.trending_history(spark, root), TRENDING_HISTORY),
+             ("genres", tables.genre_list(spark, root), RAW_GENRES)]
+    parts = []
+    for name, df, schema in feeds:
+        path = f"{folder}/staged/{name}"
+        write_csv(df, path, compression="gzip")
+        back = read_csv_typed(spark, path, schema)
+        parts.append(spark.range(1).select(
+            F.lit(name).alias("dataset"),
+            df.select(F.count(F.lit(1))).scalar().alias("rows_written"),
+            back.select(F.count(F.lit(1))).scalar().alias("rows_read_back")))
+    return parts[0].unionByName(parts[1])
