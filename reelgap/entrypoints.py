@@ -395,3 +395,52 @@ def stage_compressed_feeds(spark: SparkSession, root: str) -> DataFrame:
             df.select(F.count(F.lit(1))).scalar().alias("rows_written"),
             back.select(F.count(F.lit(1))).scalar().alias("rows_read_back")))
     return parts[0].unionByName(parts[1])
+
+
+# Streaming jobs: run to completion over the files present (availableNow), then read the result.
+
+def stream_hourly_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.schemas import TRENDING_HISTORY
+    from reelgap.streaming import jobs
+    from reelgap.streaming.sinks import KeyedTable
+    folder = _run_folder(spark, "stream-hourly")
+    result = KeyedTable(spark, f"{folder}/hourly", ["window_start"],
+                        "window_start timestamp_ntz, rows bigint, null_id_rows bigint")
+    stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
+    jobs.hourly_snapshot_counts(stream, result, f"{folder}/checkpoint")
+    return result.read()
+
+
+def stream_genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.schemas import TRENDING_HISTORY
+    from reelgap.streaming import jobs
+    from reelgap.streaming.sinks import KeyedTable
+    folder = _run_folder(spark, "stream-genres")
+    result = KeyedTable(spark, f"{folder}/genre_daily", ["snapshot_date", "genre_name"],
+                        "snapshot_date date, genre_name string, genre_count bigint")
+    stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
+    jobs.genre_daily_counts(stream, tables.genre_list(spark, root), result, f"{folder}/checkpoint")
+    return result.read()
+
+
+def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.schemas import TRENDING_HISTORY
+    from reelgap.streaming import jobs
+    from reelgap.streaming.sinks import KeyedTable
+    folder = _run_folder(spark, "stream-kpis")
+    rollup = KeyedTable(spark, f"{folder}/rollup", ["snapshot_date", "genre_name", "movie_id"],
+                        jobs.ROLLUP_SCHEMA)
+    kpis = KeyedTable(spark, f"{folder}/kpis", ["snapshot_date"], jobs.KPI_SCHEMA)
+    stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
+    jobs.daily_kpis(stream, tables.genre_list(spark, root), rollup, kpis, f"{folder}/checkpoint")
+    return kpis.read()
+
+
+def stream_ingest_history(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.schemas import LANDED_PAYLOADS
+    from reelgap.streaming import jobs
+    folder = _run_folder(spark, "stream-ingest")
+    store = _history_store(spark, folder, root)
+    landed = jobs.read_table_stream(spark, root, "landed_payloads", LANDED_PAYLOADS)
+    jobs.ingest_history(landed, store, f"{folder}/checkpoint")
+    return store.read()
