@@ -444,3 +444,13 @@ def stream_ingest_history(spark: SparkSession, root: str) -> DataFrame:
     landed = jobs.read_table_stream(spark, root, "landed_payloads", LANDED_PAYLOADS)
     jobs.ingest_history(landed, store, f"{folder}/checkpoint")
     return store.read()
+
+
+def trend_persistence_model(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.plans import forecast
+    return forecast.trend_persistence_model(_models(spark, root).stg_trending)
+
+
+def genre_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from reelgap.plans import forecast
+    return forecast.genre_share_forecast(_models(spark, root).fact_trending)
