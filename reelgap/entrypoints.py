@@ -454,3 +454,7 @@ def trend_persistence_model(spark: SparkSession, root: str) -> DataFrame:
 def genre_share_forecast(spark: SparkSession, root: str) -> DataFrame:
     from reelgap.plans import forecast
     return forecast.genre_share_forecast(_models(spark, root).fact_trending)
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.preview_rows(tables.trending_history(spark, root))

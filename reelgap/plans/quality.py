@@ -115,3 +115,12 @@ def unknown_genre_ids(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFra
                  F.count_distinct("movie_id").alias("distinct_titles"),
                  F.min("snapshot_timestamp").alias("first_seen"),
                  F.max("snapshot_timestamp").alias("last_seen")))
+
+
+def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows, unchanged and in no stated order: a quick look after a load.
+
+    ``limit`` stops the scan once ``n`` rows are found, so the cost does not
+    grow with the table.
+    """
+    return df.limit(n)
