@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.text import recode
 from reelgap.functions.vocab import CATALOG_GENRE_MAP, TRENDING_GENRE_MAP
+from reelgap.operators.joins import lookup_join
 from reelgap.operators.shares import count_gap
 
 
@@ -49,6 +50,41 @@ def dim_genre(fact_catalog: DataFrame, fact_trending: DataFrame) -> DataFrame:
     return catalog.unionByName(trending).where(F.col("genre_name").isNotNull()).distinct()
 
 
+MEASURES = ("fact_rows", "popularity_sum", "popularity_n", "vote_sum", "vote_n")
+
+
+def fact_trending_rollup(stg_trending: DataFrame, stg_genres: DataFrame,
+                         keys: list[tuple[str, F.Column]],
+                         mapping: dict[str, str] = TRENDING_GENRE_MAP) -> DataFrame:
+    """``fact_trending`` folded to ``keys`` x genre, without materialising the fact rows.
+
+    Every feed row with the same keys and the same genre id list yields the
+    same fact rows, so the feed is first folded to (keys, genre_ids) with
+    map-side combining; only those groups are exploded and looked up, and
+    the counts and sums are carried along.  The result equals grouping the
+    fact rows by keys and genre, at a fraction of the rows: the hot title's
+    repeated snapshots collapse before anything is exploded or shuffled.
+    """
+    names = [n for n, _ in keys]
+    pre = (stg_trending.groupBy(*[c.alias(n) for n, c in keys], "genre_ids")
+           .agg(F.count(F.lit(1)).alias("fact_rows"),
+                F.sum("popularity").alias("popularity_sum"),
+                F.count("popularity").alias("popularity_n"),
+                F.sum("vote_average").alias("vote_sum"),
+                F.count("vote_average").alias("vote_n")))
+    exploded = pre.select(*names, F.explode("genre_ids").alias("genre_id"), *MEASURES)
+    joined = lookup_join(exploded, stg_genres, "genre_id", "left")
+    return (joined.groupBy(*names, recode("genre_name", mapping).alias("genre_name"))
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+
+
+def gap_from_counts(catalog: DataFrame, trending: DataFrame) -> DataFrame:
+    """The genre gap from per-genre counts (``catalog_count``, ``trending_count``), ordered."""
+    gap = count_gap(catalog, trending, "genre_name", "catalog_count", "trending_count",
+                    "catalog_share", "trending_share")
+    return gap.orderBy(F.desc_nulls_first("share_gap"), F.asc_nulls_last("genre_name"))
+
+
 def genre_gap(fact_catalog: DataFrame, fact_trending: DataFrame) -> DataFrame:
     """Per genre: fact rows on each side, each side's share, and trending minus catalog.
 
@@ -58,9 +94,16 @@ def genre_gap(fact_catalog: DataFrame, fact_trending: DataFrame) -> DataFrame:
     """
     catalog = fact_catalog.groupBy("genre_name").agg(F.count(F.lit(1)).alias("catalog_count"))
     trending = fact_trending.groupBy("genre_name").agg(F.count(F.lit(1)).alias("trending_count"))
-    gap = count_gap(catalog, trending, "genre_name", "catalog_count", "trending_count",
-                    "catalog_share", "trending_share")
-    return gap.orderBy(F.desc_nulls_first("share_gap"), F.asc_nulls_last("genre_name"))
+    return gap_from_counts(catalog, trending)
+
+
+def genre_gap_from_staging(fact_catalog: DataFrame, stg_trending: DataFrame,
+                           stg_genres: DataFrame) -> DataFrame:
+    """``genre_gap`` with the trending side counted by ``fact_trending_rollup``."""
+    catalog = fact_catalog.groupBy("genre_name").agg(F.count(F.lit(1)).alias("catalog_count"))
+    trending = (fact_trending_rollup(stg_trending, stg_genres, [])
+                .select("genre_name", F.col("fact_rows").alias("trending_count")))
+    return gap_from_counts(catalog, trending)
 
 
 def daily_rollup(fact_trending: DataFrame) -> DataFrame:
@@ -108,6 +151,14 @@ def kpis_from_rollup(rollup: DataFrame) -> DataFrame:
                     "top_genre", "top_genre_count"))
 
 
+def daily_kpis_from_staging(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
+    """``daily_kpis`` from the staged feed via ``fact_trending_rollup``; newest day first."""
+    rollup = fact_trending_rollup(
+        stg_trending, stg_genres,
+        [("snapshot_date", F.to_date("snapshot_timestamp")), ("movie_id", F.col("movie_id"))])
+    return kpis_from_rollup(rollup).orderBy(F.desc_nulls_first("snapshot_date"))
+
+
 def daily_kpis(fact_trending: DataFrame) -> DataFrame:
     """Per snapshot day: distinct titles, mean rating and popularity, top genre and its count.
 

@@ -73,11 +73,11 @@ class Models:
 
     @cached_property
     def genre_gap(self) -> DataFrame:
-        return marts.genre_gap(self.fact_catalog, self.fact_trending)
+        return marts.genre_gap_from_staging(self.fact_catalog, self.stg_trending, self.stg_genres)
 
     @cached_property
     def daily_kpis(self) -> DataFrame:
-        return marts.daily_kpis(self.fact_trending)
+        return marts.daily_kpis_from_staging(self.stg_trending, self.stg_genres)
 
     def dashboard_summary(self, loaded_at=None) -> DataFrame:
         return marts.dashboard_summary(self.daily_kpis, self.genre_gap, loaded_at)
