@@ -25,6 +25,36 @@ CASES = [
     ("daily_kpis", ep.daily_kpis, ref.DAILY_KPIS_SQL, True),
     ("load_audit", ep.load_audit, ref.LOAD_AUDIT_SQL, False),
     ("rows_missing_keys", ep.rows_missing_keys, ref.ROWS_MISSING_KEYS_SQL, False),
+    ("catalog_genre_by_country", ep.catalog_genre_by_country, ref.CATALOG_GENRE_BY_COUNTRY_SQL, False),
+    ("catalog_additions_by_month", ep.catalog_additions_by_month, ref.CATALOG_ADDITIONS_BY_MONTH_SQL, False),
+    ("catalog_release_decade_mix", ep.catalog_release_decade_mix, ref.CATALOG_RELEASE_DECADE_MIX_SQL, False),
+    ("catalog_rating_mix", ep.catalog_rating_mix, ref.CATALOG_RATING_MIX_SQL, False),
+    ("catalog_duration_by_genre", ep.catalog_duration_by_genre, ref.CATALOG_DURATION_BY_GENRE_SQL, False),
+    ("genre_daily_counts", ep.genre_daily_counts, ref.GENRE_DAILY_COUNTS_SQL, False),
+    ("top_genres_per_day", ep.top_genres_per_day, ref.TOP_GENRES_PER_DAY_SQL, False),
+    ("top_titles_per_day", ep.top_titles_per_day, ref.TOP_TITLES_PER_DAY_SQL, False),
+    ("title_trend_summary", ep.title_trend_summary, ref.TITLE_TREND_SUMMARY_SQL, False),
+    ("new_titles_per_day", ep.new_titles_per_day, ref.NEW_TITLES_PER_DAY_SQL, False),
+    ("title_trending_streaks", ep.title_trending_streaks, ref.TITLE_TRENDING_STREAKS_SQL, False),
+    ("genre_popularity_rolling_7d", ep.genre_popularity_rolling_7d, ref.GENRE_POPULARITY_ROLLING_7D_SQL, False),
+    ("language_mix_daily", ep.language_mix_daily, ref.LANGUAGE_MIX_DAILY_SQL, False),
+    ("vote_weighted_rating_by_genre", ep.vote_weighted_rating_by_genre, ref.VOTE_WEIGHTED_RATING_BY_GENRE_SQL, False),
+    ("kpis_weekly", ep.kpis_weekly, ref.KPIS_WEEKLY_SQL, False),
+    ("snapshot_coverage_gaps", ep.snapshot_coverage_gaps, ref.SNAPSHOT_COVERAGE_GAPS_SQL, False),
+    ("release_to_trend_lag", ep.release_to_trend_lag, ref.RELEASE_TO_TREND_LAG_SQL, False),
+    ("popularity_spikes", ep.popularity_spikes, ref.POPULARITY_SPIKES_SQL, False),
+    ("title_rank_movement", ep.title_rank_movement, ref.TITLE_RANK_MOVEMENT_SQL, False),
+    ("latest_snapshot_daily_kpis", ep.latest_snapshot_daily_kpis, ref.LATEST_SNAPSHOT_DAILY_KPIS_SQL, False),
+    ("genre_gap_distinct_titles", ep.genre_gap_distinct_titles, ref.GENRE_GAP_DISTINCT_TITLES_SQL, False),
+    ("genre_gap_monthly", ep.genre_gap_monthly, ref.GENRE_GAP_MONTHLY_SQL, False),
+    ("genre_cooccurrence", ep.genre_cooccurrence, ref.GENRE_COOCCURRENCE_SQL, False),
+    ("genre_counts_rollup", ep.genre_counts_rollup, ref.GENRE_COUNTS_ROLLUP_SQL, False),
+    ("unknown_genre_ids", ep.unknown_genre_ids, ref.UNKNOWN_GENRE_IDS_SQL, False),
+    ("genre_lookup_conflicts", ep.genre_lookup_conflicts, ref.GENRE_LOOKUP_CONFLICTS_SQL, False),
+    ("unmapped_catalog_labels", ep.unmapped_catalog_labels, ref.UNMAPPED_CATALOG_LABELS_SQL, False),
+    ("catalog_duplicate_ids", ep.catalog_duplicate_ids, ref.CATALOG_DUPLICATE_IDS_SQL, False),
+    ("trending_load_audit", ep.trending_load_audit, ref.TRENDING_LOAD_AUDIT_SQL, False),
+    ("list_landed_files", ep.list_landed_files, ref.LIST_LANDED_FILES_SQL, False),
 ]
 
 
