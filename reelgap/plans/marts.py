@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgap.functions.text import recode
@@ -55,7 +55,8 @@ MEASURES = ("fact_rows", "popularity_sum", "popularity_n", "vote_sum", "vote_n")
 
 def fact_trending_rollup(stg_trending: DataFrame, stg_genres: DataFrame,
                          keys: list[tuple[str, F.Column]],
-                         mapping: dict[str, str] = TRENDING_GENRE_MAP) -> DataFrame:
+                         mapping: dict[str, str] = TRENDING_GENRE_MAP,
+                         cluster_by: list[str] | None = None) -> DataFrame:
     """``fact_trending`` folded to ``keys`` x genre, without materialising the fact rows.
 
     Every feed row with the same keys and the same genre id list yields the
@@ -64,6 +65,10 @@ def fact_trending_rollup(stg_trending: DataFrame, stg_genres: DataFrame,
     the counts and sums are carried along.  The result equals grouping the
     fact rows by keys and genre, at a fraction of the rows: the hot title's
     repeated snapshots collapse before anything is exploded or shuffled.
+
+    ``cluster_by`` (a subset of the key names) hash-partitions the folded
+    rows on those columns before the final grouping; the grouping and any
+    later window or grouping on a superset of them then need no shuffle.
     """
     names = [n for n, _ in keys]
     pre = (stg_trending.groupBy(*[c.alias(n) for n, c in keys], "genre_ids")
@@ -74,6 +79,8 @@ def fact_trending_rollup(stg_trending: DataFrame, stg_genres: DataFrame,
                 F.count("vote_average").alias("vote_n")))
     exploded = pre.select(*names, F.explode("genre_ids").alias("genre_id"), *MEASURES)
     joined = lookup_join(exploded, stg_genres, "genre_id", "left")
+    if cluster_by:
+        joined = joined.repartition(*cluster_by)
     return (joined.groupBy(*names, recode("genre_name", mapping).alias("genre_name"))
             .agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
@@ -138,24 +145,43 @@ def top_genre_by_day(genre_counts: DataFrame, count_col: str = "genre_count") ->
 
 
 def kpis_from_rollup(rollup: DataFrame) -> DataFrame:
-    """Daily KPIs from ``daily_rollup`` rows (unordered)."""
-    per_day = rollup.groupBy("snapshot_date").agg(
-        F.count_distinct("movie_id").alias("trending_title_count"),
-        F.try_divide(F.sum("vote_sum"), F.sum("vote_n")).alias("avg_vote_average"),
-        F.try_divide(F.sum("popularity_sum"), F.sum("popularity_n")).alias("avg_popularity"))
-    genre_counts = rollup.groupBy("snapshot_date", "genre_name").agg(
-        F.sum("fact_rows").alias("genre_count"))
-    top = top_genre_by_day(genre_counts)
-    return (per_day.join(top, "snapshot_date", "left")
+    """Daily KPIs from rows at day x title x genre grain (unordered).
+
+    One pass, no join: a window over each (day, title) marks one of its rows
+    so distinct titles become a sum; the rows are folded to day x genre, and
+    a last grouping per day yields the means, the title count and the top
+    genre.  When the rollup is already clustered by (day, title) the window
+    needs no shuffle.
+    """
+    first = F.row_number().over(Window.partitionBy("snapshot_date", "movie_id")
+                                .orderBy(F.asc_nulls_first("genre_name"))) == 1
+    per_genre = (rollup.withColumn("_title", first.cast("long"))
+                 .groupBy("snapshot_date", "genre_name")
+                 .agg(F.sum("fact_rows").alias("genre_count"),
+                      F.sum("_title").alias("titles"),
+                      F.sum("popularity_sum").alias("popularity_sum"),
+                      F.sum("popularity_n").alias("popularity_n"),
+                      F.sum("vote_sum").alias("vote_sum"),
+                      F.sum("vote_n").alias("vote_n")))
+    best = F.min(F.struct((-F.col("genre_count")).alias("neg"),
+                          F.col("genre_name").isNull().alias("is_null"),
+                          F.col("genre_name").alias("name")))
+    return (per_genre.groupBy("snapshot_date")
+            .agg(F.sum("titles").alias("trending_title_count"),
+                 F.try_divide(F.sum("vote_sum"), F.sum("vote_n")).alias("avg_vote_average"),
+                 F.try_divide(F.sum("popularity_sum"), F.sum("popularity_n")).alias("avg_popularity"),
+                 best.alias("best"))
             .select("snapshot_date", "trending_title_count", "avg_vote_average", "avg_popularity",
-                    "top_genre", "top_genre_count"))
+                    F.col("best.name").alias("top_genre"),
+                    (-F.col("best.neg")).alias("top_genre_count")))
 
 
 def daily_kpis_from_staging(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """``daily_kpis`` from the staged feed via ``fact_trending_rollup``; newest day first."""
     rollup = fact_trending_rollup(
         stg_trending, stg_genres,
-        [("snapshot_date", F.to_date("snapshot_timestamp")), ("movie_id", F.col("movie_id"))])
+        [("snapshot_date", F.to_date("snapshot_timestamp")), ("movie_id", F.col("movie_id"))],
+        cluster_by=["snapshot_date", "movie_id"])
     return kpis_from_rollup(rollup).orderBy(F.desc_nulls_first("snapshot_date"))
 
 
