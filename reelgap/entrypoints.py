@@ -247,7 +247,7 @@ def _warehouse(spark: SparkSession, folder: str):
 
 def _history_store(spark: SparkSession, folder: str, root: str):
     from reelgap.jobs.history import HistoryStore
-    return HistoryStore(spark, f"{folder}/history").create(tables.trending_history(spark, root))
+    return HistoryStore(spark, f"{folder}/history", base=tables.trending_history(spark, root))
 
 
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,12 @@ overwrites exactly the folders it reloads (dynamic partition overwrite, by
 path), and readers that filter on dates prune whole folders.  Writes go by
 path only: the catalog's ``insertInto``/``saveAsTable`` overwrite would drop
 partitions the job did not touch.
+
+A store may sit on top of an existing history table (``base``), for example
+the table the feed was loaded into before the store existed.  Reads merge
+the two: a snapshot present in the partitioned folder replaces all base rows
+of that snapshot.  Ingest and backfill therefore cost what they add, never a
+rewrite of the history.
 """
 
 from __future__ import annotations
@@ -16,17 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
+from reelgap.operators.joins import lookup_join
 from reelgap.sources import payloads
 
 HISTORY_COLUMNS = schemas.TRENDING_HISTORY.fieldNames()
 
 
 class HistoryStore:
-    """Snapshot history at ``path``, with a log of processed landed files beside it."""
+    """Snapshot history at ``path`` (over an optional ``base`` table), with logs beside it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base.select(*HISTORY_COLUMNS) if base is not None else None
         self.processed_path = self.path + "_processed"
         self.quarantine_path = self.path + "_quarantine"
 
@@ -48,15 +56,27 @@ class HistoryStore:
         self.write_snapshots(initial)
         return self
 
-    def read(self) -> DataFrame:
-        """The whole history with its ten columns."""
+    def partitioned(self) -> DataFrame | None:
+        """The snapshot folders written so far, or None before the first write."""
         if not self._exists(self.path):
-            return self.spark.createDataFrame([], schemas.TRENDING_HISTORY)
+            return None
         schema = schemas.T.StructType(schemas.TRENDING_HISTORY.fields
                                       + [schemas.T.StructField("snapshot_date", schemas.T.DateType())])
         return (self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
                 .select(*HISTORY_COLUMNS))
 
+    def read(self) -> DataFrame:
+        """The whole history with its ten columns."""
+        written = self.partitioned()
+        if written is None:
+            return self.base if self.base is not None else \
+                self.spark.createDataFrame([], schemas.TRENDING_HISTORY)
+        if self.base is None:
+            return written
+        replaced = written.select("snapshot_id").distinct()
+        kept = lookup_join(self.base, replaced, "snapshot_id", "left_anti").select(*HISTORY_COLUMNS)
+        return kept.unionByName(written)
+
     def snapshot_ids(self) -> DataFrame:
         return self.read().select("snapshot_id").distinct()
 
@@ -129,7 +149,7 @@ def dedupe_history(history: DataFrame, path: str) -> None:
     """Write the history with exactly repeated rows removed, partitioned by snapshot date."""
     (history.distinct()
      .withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
-     .repartition("snapshot_date")
+     .repartition("snapshot_date", "snapshot_id")
      .write.mode("overwrite").partitionBy("snapshot_date").parquet(path))
 
 
