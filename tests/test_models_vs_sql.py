@@ -55,6 +55,21 @@ CASES = [
     ("catalog_duplicate_ids", ep.catalog_duplicate_ids, ref.CATALOG_DUPLICATE_IDS_SQL, False),
     ("trending_load_audit", ep.trending_load_audit, ref.TRENDING_LOAD_AUDIT_SQL, False),
     ("list_landed_files", ep.list_landed_files, ref.LIST_LANDED_FILES_SQL, False),
+    ("release_decade_gap", ep.release_decade_gap, ref.RELEASE_DECADE_GAP_SQL, False),
+    ("trending_in_catalog", ep.trending_in_catalog, ref.TRENDING_IN_CATALOG_SQL, False),
+    ("genre_gap_daily", ep.genre_gap_daily, ref.GENRE_GAP_DAILY_SQL, False),
+    ("kpi_day_over_day", ep.kpi_day_over_day, ref.KPI_DAY_OVER_DAY_SQL, False),
+    ("quarantine_bad_payloads", ep.quarantine_bad_payloads, ref.QUARANTINE_BAD_PAYLOADS_SQL, False),
+    ("late_arrivals_report", ep.late_arrivals_report, ref.LATE_ARRIVALS_REPORT_SQL, False),
+    ("ingest_trending_payloads", ep.ingest_trending_payloads, ref.INGEST_TRENDING_PAYLOADS_SQL, False),
+    ("replayed_snapshot_diff", ep.replayed_snapshot_diff, ref.REPLAYED_SNAPSHOT_DIFF_SQL, False),
+    ("snapshot_quality_report", ep.snapshot_quality_report, ref.SNAPSHOT_QUALITY_REPORT_SQL, False),
+    ("load_catalog_csv", ep.load_catalog_csv, ref.LOAD_CATALOG_CSV_SQL, False),
+    ("dedupe_trending_history", ep.dedupe_trending_history, ref.DEDUPE_TRENDING_HISTORY_SQL, False),
+    ("stream_hourly_snapshot_counts", ep.stream_hourly_snapshot_counts, ref.STREAM_HOURLY_SNAPSHOT_COUNTS_SQL, False),
+    ("stream_genre_daily_counts", ep.stream_genre_daily_counts, ref.STREAM_GENRE_DAILY_COUNTS_SQL, False),
+    ("stream_daily_kpis", ep.stream_daily_kpis, ref.STREAM_DAILY_KPIS_SQL, False),
+    ("upsert_daily_kpis", ep.upsert_daily_kpis, ref.UPSERT_DAILY_KPIS_SQL, False),
 ]
 
 
