@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgap.plans import catalog_reports as cr
+from reelgap.plans import marts
 from reelgap.plans import quality
 from reelgap.plans import sketches as sk
 from reelgap.plans import trending_reports as tr
@@ -134,11 +135,12 @@ def unknown_genre_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.genre_daily_counts(m.fact_trending)
+    return tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id"))
 
 def top_genres_per_day(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.top_genres_per_day(tr.genre_daily_counts(m.fact_trending))
+    return tr.top_genres_per_day(
+        tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id")))
 
 def top_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
@@ -158,11 +160,12 @@ def title_trending_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.kpi_day_over_day(m.daily_kpis)
+    return tr.kpi_day_over_day(
+        marts.kpis_from_rollup(m.trending_rollup("snapshot_date", "movie_id")))
 
 def genre_popularity_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.genre_popularity_rolling_7d(m.fact_trending)
+    return tr.genre_popularity_rolling_7d(m.trending_rollup("snapshot_date"))
 
 def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
@@ -174,7 +177,7 @@ def vote_weighted_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def kpis_weekly(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.kpis_weekly(m.fact_trending)
+    return tr.kpis_weekly(m.trending_rollup("week_start", "movie_id"))
 
 def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
@@ -194,19 +197,19 @@ def title_rank_movement(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.latest_snapshot_daily_kpis(m.fact_trending)
+    return tr.latest_snapshot_daily_kpis(m.stg_trending, m.stg_genres)
 
 def genre_gap_daily(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.genre_gap_daily(m.fact_catalog, m.fact_trending)
+    return tr.genre_gap_daily(m.fact_catalog, m.trending_rollup("snapshot_date"))
 
 def genre_gap_monthly(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.genre_gap_monthly(m.fact_catalog, m.fact_trending)
+    return tr.genre_gap_monthly(m.fact_catalog, m.trending_rollup("month"))
 
 def genre_gap_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.genre_gap_distinct_titles(m.fact_catalog, m.fact_trending)
+    return tr.genre_gap_distinct_titles(m.fact_catalog, m.trending_rollup("movie_id"))
 
 def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
@@ -214,7 +217,7 @@ def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.genre_counts_rollup(m.fact_trending)
+    return tr.genre_counts_rollup(m.trending_rollup("month"))
 
 def language_genre_pivot(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
@@ -453,7 +456,7 @@ def trend_persistence_model(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_share_forecast(spark: SparkSession, root: str) -> DataFrame:
     from reelgap.plans import forecast
-    return forecast.genre_share_forecast(_models(spark, root).fact_trending)
+    return forecast.genre_share_forecast(_models(spark, root).trending_rollup("snapshot_date"))
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:

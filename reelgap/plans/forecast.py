@@ -91,7 +91,7 @@ def trend_persistence_model(stg_trending: DataFrame, horizon_days: int = 7,
               "area_under_roc double, baseline_accuracy double")
 
 
-def genre_share_forecast(fact_trending: DataFrame, window_days: int = 28) -> DataFrame:
+def genre_share_forecast(day_rollup: DataFrame, window_days: int = 28) -> DataFrame:
     """Forecast each genre's share of trending rows over the next seven days.
 
     A genre's daily share is its fact rows over the day's fact rows.  Over the
@@ -100,32 +100,43 @@ def genre_share_forecast(fact_trending: DataFrame, window_days: int = 28) -> Dat
     over the following seven days, clipped to [0, 1], is the forecast.  The
     line's sums are plain aggregates, so no genre's history is gathered in
     one place.
+
+    ``day_rollup``: fact rows folded to day x genre (``fact_rows``), one row
+    per day and genre.  It is checkpointed once, so the scalar statistics
+    below read that small table instead of recomputing the fold.
     """
-    day = F.to_date("snapshot_timestamp")
-    counts = fact_trending.groupBy(day.alias("d"), "genre_name").agg(F.count(F.lit(1)).alias("n"))
-    last_day = counts.select(F.max("d")).scalar()
-    start = F.date_sub(last_day, window_days - 1)
+    counts = day_rollup.select(F.col("snapshot_date").alias("d"), "genre_name",
+                               F.col("fact_rows").alias("n"))
+    if counts.sparkSession.sparkContext.getCheckpointDir():
+        counts = counts.checkpoint(eager=True)
+    last_day = counts.agg(F.max("d")).first()[0]
+    if last_day is None:
+        return counts.sparkSession.createDataFrame(
+            [], "genre_name string, as_of date, forecast_week_start date, recent_share double, "
+                "trend_per_day double, forecast_share double")
+    start = F.date_sub(F.lit(last_day), window_days - 1)
     recent = counts.where(F.col("d") >= start)
     day_totals = recent.groupBy("d").agg(F.sum("n").alias("day_n"))
     shares = (recent.join(day_totals, "d")
               .select("genre_name", F.date_diff("d", start).cast("double").alias("x"),
                       (F.col("n") / F.col("day_n")).alias("y")))
-    days = day_totals.select(F.date_diff("d", start).cast("double").alias("x"))
-    n = days.select(F.count(F.lit(1)).cast("double")).scalar()
-    sx = days.select(F.sum("x")).scalar()
-    sxx = days.select(F.sum(F.col("x") * F.col("x"))).scalar()
+    # four numbers over the (at most window_days) days with rows
+    x = F.date_diff("d", start).cast("double")
+    stats = day_totals.agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(x).alias("sx"),
+                           F.sum(x * x).alias("sxx"),
+                           F.count_if(x >= window_days - 7).cast("double").alias("n7")).first()
+    n, sx, sxx, days7 = stats["n"], stats["sx"], stats["sxx"], stats["n7"]
     fit = shares.groupBy("genre_name").agg(
         F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.sum(F.when(F.col("x") >= window_days - 7, F.col("y")).otherwise(0.0)).alias("sy7"))
-    days7 = days.where(F.col("x") >= window_days - 7).select(F.count(F.lit(1)).cast("double")).scalar()
     denom = n * sxx - sx * sx
-    slope = F.when(denom != 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(0.0)
+    slope = (n * F.col("sxy") - sx * F.col("sy")) / F.lit(denom) if denom else F.lit(0.0)
     intercept = (F.col("sy") - slope * sx) / n
     future_x = F.lit(float(window_days - 1 + 4))
     forecast = F.least(F.greatest(intercept + slope * future_x, F.lit(0.0)), F.lit(1.0))
     return fit.select(
         "genre_name", F.lit(last_day).alias("as_of"),
         F.date_add(F.lit(last_day), 1).alias("forecast_week_start"),
-        F.try_divide(F.col("sy7"), days7).alias("recent_share"),
+        (F.col("sy7") / days7 if days7 else F.lit(None).cast("double")).alias("recent_share"),
         slope.alias("trend_per_day"),
         forecast.alias("forecast_share"))

@@ -79,5 +79,25 @@ class Models:
     def daily_kpis(self) -> DataFrame:
         return marts.daily_kpis_from_staging(self.stg_trending, self.stg_genres)
 
+    def trending_rollup(self, *keys: str) -> DataFrame:
+        """``fact_trending`` folded to ``keys`` x genre with row counts and measure sums.
+
+        Keys are any of ``snapshot_date``, ``week_start``, ``month`` (derived
+        from the snapshot time) and ``movie_id``.  With ``movie_id`` among
+        the keys the rows are clustered by all keys but the genre, so a
+        further per-title fold or window needs no shuffle.
+        """
+        from pyspark.sql import functions as F
+        derived = {
+            "snapshot_date": F.to_date("snapshot_timestamp"),
+            "week_start": F.to_date(F.date_trunc("week", "snapshot_timestamp")),
+            "month": F.trunc(F.to_date("snapshot_timestamp"), "month"),
+            "movie_id": F.col("movie_id"),
+        }
+        cols = [(k, derived[k]) for k in keys]
+        cluster = list(keys) if "movie_id" in keys else None
+        return marts.fact_trending_rollup(self.stg_trending, self.stg_genres, cols,
+                                          cluster_by=cluster)
+
     def dashboard_summary(self, loaded_at=None) -> DataFrame:
         return marts.dashboard_summary(self.daily_kpis, self.genre_gap, loaded_at)

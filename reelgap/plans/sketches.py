@@ -20,11 +20,12 @@ def approx_distinct_titles_monthly(stg_trending: DataFrame, rsd: float = 0.01) -
             .agg(F.approx_count_distinct("movie_id", rsd).cast("double").alias("est_titles")))
 
 
-def approx_popularity_quantiles(fact_trending: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_popularity_quantiles(fact_trending: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of popularity per genre.
 
     ``percentile_approx`` returns values from the data with a rank error of
-    at most n / accuracy, here 0.01% of each genre's rows.
+    at most n / accuracy, here 0.05% of each genre's rows (a fifth of the one
+    percent allowed); each task keeps one bounded sketch per genre.
     """
     q = F.percentile_approx("popularity", [0.5, 0.9, 0.99], accuracy)
     return (fact_trending.groupBy("genre_name")

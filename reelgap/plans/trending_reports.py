@@ -15,7 +15,7 @@ from reelgap.functions.vocab import TRENDING_GENRE_MAP
 from reelgap.operators.joins import lookup_join
 from reelgap.operators.sequence import previous_key
 from reelgap.operators.shares import count_gap
-from reelgap.plans.marts import daily_rollup, kpis_from_rollup
+from reelgap.plans.marts import fact_trending_rollup, kpis_from_rollup
 
 
 def _day() -> F.Column:
@@ -23,11 +23,15 @@ def _day() -> F.Column:
     return F.to_date("snapshot_timestamp")
 
 
-def genre_daily_counts(fact_trending: DataFrame) -> DataFrame:
-    """Fact rows and distinct titles per day and genre (NULL genre a group)."""
-    return (fact_trending.groupBy(_day().alias("snapshot_date"), "genre_name")
-            .agg(F.count(F.lit(1)).alias("genre_count"),
-                 F.count_distinct("movie_id").alias("distinct_titles")))
+def genre_daily_counts(day_title_rollup: DataFrame) -> DataFrame:
+    """Fact rows and distinct titles per day and genre (NULL genre a group).
+
+    Input: ``fact_trending`` folded to day x title x genre (``Models.trending_rollup``);
+    each of its rows is one distinct title of that day and genre.
+    """
+    return (day_title_rollup.groupBy("snapshot_date", "genre_name")
+            .agg(F.sum("fact_rows").alias("genre_count"),
+                 F.count(F.lit(1)).alias("distinct_titles")))
 
 
 def top_genres_per_day(genre_daily: DataFrame, k: int = 3) -> DataFrame:
@@ -115,15 +119,15 @@ def kpi_day_over_day(kpis: DataFrame) -> DataFrame:
         (F.col("avg_popularity") - F.col("prev_popularity")).alias("popularity_change"))
 
 
-def genre_popularity_rolling_7d(fact_trending: DataFrame) -> DataFrame:
+def genre_popularity_rolling_7d(day_title_rollup: DataFrame) -> DataFrame:
     """Seven-day rolling mean popularity per genre, on each day the genre has rows.
 
     Rows are folded to genre x day first; the range window then spans the
     seven calendar days ending on each day, counting missing days as empty.
     """
-    daily = (fact_trending.groupBy("genre_name", _day().alias("snapshot_date"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("popularity").alias("s"),
-                  F.count("popularity").alias("c")))
+    daily = (day_title_rollup.groupBy("genre_name", "snapshot_date")
+             .agg(F.sum("fact_rows").alias("n"), F.sum("popularity_sum").alias("s"),
+                  F.sum("popularity_n").alias("c")))
     w = (Window.partitionBy("genre_name").orderBy(F.unix_date("snapshot_date"))
          .rangeBetween(-6, 0))
     return daily.select(
@@ -156,14 +160,21 @@ def vote_weighted_rating_by_genre(trending_genres: DataFrame) -> DataFrame:
                               F.lit(0.0))).alias("weighted_vote")))
 
 
-def kpis_weekly(fact_trending: DataFrame) -> DataFrame:
-    """KPIs over Monday-start calendar weeks."""
-    week = F.to_date(F.date_trunc("week", "snapshot_timestamp"))
-    return (fact_trending.groupBy(week.alias("week_start"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("movie_id").alias("distinct_titles"),
-                 F.avg("popularity").alias("avg_popularity"),
-                 F.avg("vote_average").alias("avg_vote_average")))
+def kpis_weekly(week_title_rollup: DataFrame) -> DataFrame:
+    """KPIs over Monday-start calendar weeks.
+
+    Input: fact rows folded to week x title x genre, clustered by (week, title),
+    so folding to week x title needs no shuffle and titles are then counted
+    once per week.
+    """
+    per_title = (week_title_rollup.groupBy("week_start", "movie_id")
+                 .agg(*[F.sum(m).alias(m) for m in ("fact_rows", "popularity_sum", "popularity_n",
+                                                    "vote_sum", "vote_n")]))
+    return (per_title.groupBy("week_start")
+            .agg(F.sum("fact_rows").alias("rows"),
+                 F.count(F.lit(1)).alias("distinct_titles"),
+                 F.try_divide(F.sum("popularity_sum"), F.sum("popularity_n")).alias("avg_popularity"),
+                 F.try_divide(F.sum("vote_sum"), F.sum("vote_n")).alias("avg_vote_average")))
 
 
 def snapshot_coverage_gaps(history: DataFrame) -> DataFrame:
@@ -225,20 +236,26 @@ def title_rank_movement(history: DataFrame) -> DataFrame:
                     (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change")))
 
 
-def latest_snapshot_daily_kpis(fact_trending: DataFrame) -> DataFrame:
+def latest_snapshot_daily_kpis(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """Daily KPIs over only the last snapshot taken each day.
 
-    The last snapshot time per day is a table of one row per day; it is
-    joined back (broadcast after a size check) to keep only those rows.
+    Fact rows exist for feed rows with at least one genre id, so the last
+    fact snapshot of a day is the last such feed row's time.  That table has
+    one row per day; it is joined back (broadcast after a size check) to keep
+    only those rows, which are then folded and summarised like ``daily_kpis``.
     """
-    last = (fact_trending.groupBy(_day().alias("snapshot_date"))
+    with_facts = stg_trending.where(F.size("genre_ids") > 0)
+    last = (with_facts.groupBy(_day().alias("snapshot_date"))
             .agg(F.max("snapshot_timestamp").alias("snapshot_timestamp")))
-    kept = lookup_join(fact_trending.withColumn("snapshot_date", _day()), last,
-                       ["snapshot_date", "snapshot_timestamp"], "left_semi")
-    return kpis_from_rollup(daily_rollup(kept.drop("snapshot_date")))
+    kept = lookup_join(with_facts.withColumn("snapshot_date", _day()), last,
+                       ["snapshot_date", "snapshot_timestamp"], "left_semi").drop("snapshot_date")
+    rollup = fact_trending_rollup(kept, stg_genres,
+                                  [("snapshot_date", _day()), ("movie_id", F.col("movie_id"))],
+                                  cluster_by=["snapshot_date", "movie_id"])
+    return kpis_from_rollup(rollup)
 
 
-def _gap_per_period(fact_catalog: DataFrame, fact_trending: DataFrame, period: F.Column,
+def _gap_per_period(fact_catalog: DataFrame, period_rollup: DataFrame,
                     period_name: str) -> DataFrame:
     """Genre gap per trending period against the whole catalog.
 
@@ -249,8 +266,8 @@ def _gap_per_period(fact_catalog: DataFrame, fact_trending: DataFrame, period: F
     catalog = fact_catalog.groupBy("genre_name").agg(F.count(F.lit(1)).alias("catalog_count"))
     catalog_total = catalog.select(F.sum("catalog_count")).scalar()
     catalog_rows = catalog.select(F.collect_list(F.struct("genre_name", "catalog_count"))).scalar()
-    trending = (fact_trending.groupBy(period.alias(period_name), "genre_name")
-                .agg(F.count(F.lit(1)).alias("trending_count")))
+    trending = period_rollup.select(period_name, "genre_name",
+                                    F.col("fact_rows").alias("trending_count"))
     periods = trending.groupBy(period_name).agg(F.sum("trending_count").alias("period_total"))
     catalog_by_period = (periods.select(F.col(period_name).alias("_cp"),
                                         F.col("period_total").alias("_ct"),
@@ -276,22 +293,31 @@ def _gap_per_period(fact_catalog: DataFrame, fact_trending: DataFrame, period: F
     ).withColumn("share_gap", F.col("trending_share") - F.col("catalog_share"))
 
 
-def genre_gap_daily(fact_catalog: DataFrame, fact_trending: DataFrame) -> DataFrame:
-    """Genre gap with the trending side taken one snapshot day at a time."""
-    return _gap_per_period(fact_catalog, fact_trending, _day(), "snapshot_date")
+def genre_gap_daily(fact_catalog: DataFrame, day_rollup: DataFrame) -> DataFrame:
+    """Genre gap with the trending side taken one snapshot day at a time.
 
+    ``day_rollup``: fact rows folded to day x genre (``Models.trending_rollup``).
+    """
+    return _gap_per_period(fact_catalog, day_rollup, "snapshot_date")
 
-def genre_gap_monthly(fact_catalog: DataFrame, fact_trending: DataFrame) -> DataFrame:
-    """Genre gap with the trending side taken one calendar month at a time."""
-    return _gap_per_period(fact_catalog, fact_trending, F.trunc(_day(), "month"), "month")
 
+def genre_gap_monthly(fact_catalog: DataFrame, month_rollup: DataFrame) -> DataFrame:
+    """Genre gap with the trending side taken one calendar month at a time.
 
-def genre_gap_distinct_titles(fact_catalog: DataFrame, fact_trending: DataFrame) -> DataFrame:
-    """Genre gap counting each title once per genre."""
+    ``month_rollup``: fact rows folded to month x genre.
+    """
+    return _gap_per_period(fact_catalog, month_rollup, "month")
+
+
+def genre_gap_distinct_titles(fact_catalog: DataFrame, title_rollup: DataFrame) -> DataFrame:
+    """Genre gap counting each title once per genre.
+
+    ``title_rollup``: fact rows folded to title x genre, so each row is one
+    distinct title of its genre.
+    """
     catalog = fact_catalog.groupBy("genre_name").agg(
         F.count_distinct("show_id").alias("catalog_count"))
-    trending = fact_trending.groupBy("genre_name").agg(
-        F.count_distinct("movie_id").alias("trending_count"))
+    trending = title_rollup.groupBy("genre_name").agg(F.count(F.lit(1)).alias("trending_count"))
     return count_gap(catalog, trending, "genre_name", "catalog_count", "trending_count",
                      "catalog_share", "trending_share")
 
@@ -316,12 +342,14 @@ def genre_cooccurrence(stg_trending: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("titles")))
 
 
-def genre_counts_rollup(fact_trending: DataFrame) -> DataFrame:
-    """Trending rows by month and genre, with month subtotals and a grand total."""
-    month = F.trunc(_day(), "month").alias("month")
-    rolled = (fact_trending.rollup(month, "genre_name")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.grouping_id().alias("gid")))
+def genre_counts_rollup(month_rollup: DataFrame) -> DataFrame:
+    """Trending rows by month and genre, with month subtotals and a grand total.
+
+    ``month_rollup``: fact rows folded to month x genre; the subtotals are a
+    ROLLUP over that small table.
+    """
+    rolled = (month_rollup.rollup("month", "genre_name")
+              .agg(F.sum("fact_rows").alias("rows"), F.grouping_id().alias("gid")))
     level = (F.when(F.col("gid") == 0, "genre").when(F.col("gid") == 1, "month")
              .otherwise("all"))
     return rolled.select("month", "genre_name", level.alias("level"), "rows")

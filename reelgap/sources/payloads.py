@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgap import schemas
+from reelgap.operators.joins import lookup_join
 
 TRENDING_PREFIX = "landing/trending/"
 GENRES_PREFIX = "landing/genres/"
@@ -41,25 +42,33 @@ def snapshot_instant_utc(text: Column) -> Column:
     return F.to_timestamp(F.concat(text, F.lit("+0000")), "yyyyMMdd'T'HHmmssZ")
 
 
-def _holds_array(body: Column, field: str) -> Column:
-    value = F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant")
+def _holds_array(parsed: Column, field: str) -> Column:
+    value = F.try_variant_get(parsed, f"$.{field}", "variant")
     return F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False))
 
 
-def trending_reason(path: Column, body: Column) -> Column:
-    """Why a trending file cannot be loaded, first reason that applies; NULL when valid."""
-    parsed = F.try_parse_json(body)
+def trending_reason(path: Column, body: Column, parsed: Column | None = None) -> Column:
+    """Why a trending file cannot be loaded, first reason that applies; NULL when valid.
+
+    ``parsed`` is the body as a VARIANT (``try_parse_json``), when already computed.
+    """
+    parsed = F.try_parse_json(body) if parsed is None else parsed
     return (F.when(snapshot_text(path).isNull(), F.lit("bad_path"))
             .when(body.isNull() | body.rlike(r"^(?U)\s*$"), F.lit("empty"))
             .when(parsed.isNull(), F.lit("malformed_json"))
-            .when(~_holds_array(body, "results"), F.lit("no_results")))
+            .when(~_holds_array(parsed, "results"), F.lit("no_results")))
 
 
 def classify_trending(landed: DataFrame) -> DataFrame:
-    """Trending files with ``snapshot_id`` (when the path is good) and ``reason`` (NULL if valid)."""
+    """Trending files with ``snapshot_id`` (when the path is good) and ``reason`` (NULL if valid).
+
+    Each body is parsed once into a VARIANT column for the checks.
+    """
     return (landed.where(F.col("path").startswith(TRENDING_PREFIX))
+            .withColumn("_parsed", F.try_parse_json("body"))
             .withColumn("snapshot_id", snapshot_text(F.col("path")))
-            .withColumn("reason", trending_reason(F.col("path"), F.col("body"))))
+            .withColumn("reason", trending_reason(F.col("path"), F.col("body"), F.col("_parsed")))
+            .drop("_parsed"))
 
 
 def quarantine_bad_payloads(landed: DataFrame) -> DataFrame:
@@ -107,9 +116,10 @@ def parse_trending_results(payloads: DataFrame) -> DataFrame:
 
 def genre_payload_reason(body: Column) -> Column:
     """Why a genre file cannot be loaded; NULL when it holds a ``genres`` array."""
+    parsed = F.try_parse_json(body)
     return (F.when(body.isNull() | body.rlike(r"^(?U)\s*$"), F.lit("empty"))
-            .when(F.try_parse_json(body).isNull(), F.lit("malformed_json"))
-            .when(~_holds_array(body, "genres"), F.lit("no_genres")))
+            .when(parsed.isNull(), F.lit("malformed_json"))
+            .when(~_holds_array(parsed, "genres"), F.lit("no_genres")))
 
 
 def classify_genre_payloads(landed: DataFrame) -> DataFrame:
@@ -157,6 +167,9 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
     sides are kept.
     """
     payload_rows = parse_trending_results(latest_valid_payloads(landed))
+    if payload_rows.sparkSession.sparkContext.getCheckpointDir():
+        # parsed once, read three times below
+        payload_rows = payload_rows.checkpoint(eager=True)
 
     def per_title(df: DataFrame, tag: str) -> DataFrame:
         return (df.where(F.col("movie_id").isNotNull())
@@ -164,10 +177,11 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
                 .agg(F.max("popularity").alias(f"{tag}_pop"))
                 .withColumn(f"{tag}_seen", F.lit(True)))
 
-    stored = per_title(history, "h")
+    payload_ids = payload_rows.select("snapshot_id").distinct()
+    both_ids = history.select("snapshot_id").join(payload_ids, "snapshot_id", "left_semi").distinct()
+    # only replayed snapshots matter: cut the history down to them before folding it
+    stored = per_title(lookup_join(history, payload_ids, "snapshot_id", "left_semi"), "h")
     landed_rows = per_title(payload_rows, "p")
-    both_ids = (history.select("snapshot_id").distinct()
-                .join(payload_rows.select("snapshot_id").distinct(), "snapshot_id"))
     pairs = (stored.join(landed_rows, ["snapshot_id", "movie_id"], "full")
              .join(both_ids, "snapshot_id", "left_semi"))
     common = F.col("h_seen") & F.col("p_seen")

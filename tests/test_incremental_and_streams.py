@@ -120,20 +120,20 @@ def test_heavy_hitters_exact_threshold(spark, sf):
 
 
 def test_forecast_line_matches_least_squares(spark):
-    # made-up daily facts: genre A grows by one row a day, genre B stays at ten rows
+    # made-up daily genre counts: genre A grows by one row a day, genre B stays at ten rows
     rows = []
     for day in range(28):
-        ts = dt.datetime(2026, 5, 1) + dt.timedelta(days=day)
-        rows += [(1, "t", "A", 1.0, 1.0, ts)] * (day + 1) + [(2, "t", "B", 1.0, 1.0, ts)] * 10
-    facts = spark.createDataFrame(rows, "movie_id bigint, title string, genre_name string, "
-                                        "popularity double, vote_average double, snapshot_timestamp timestamp_ntz")
-    got = {r["genre_name"]: r for r in forecast.genre_share_forecast(facts).collect()}
+        d = dt.date(2026, 5, 1) + dt.timedelta(days=day)
+        rows += [(d, "A", day + 1), (d, "B", 10)]
+    day_rollup = spark.createDataFrame(rows, "snapshot_date date, genre_name string, fact_rows bigint")
+    got = {r["genre_name"]: r for r in forecast.genre_share_forecast(day_rollup).collect()}
     x = np.arange(28.0)
     share_a = (x + 1) / (x + 11)
     slope, intercept = np.polyfit(x, share_a, 1)
     assert got["A"]["trend_per_day"] == pytest.approx(slope, rel=1e-9)
     assert got["A"]["forecast_share"] == pytest.approx(min(1.0, intercept + slope * 31), rel=1e-9)
     assert got["A"]["recent_share"] == pytest.approx(share_a[-7:].mean(), rel=1e-9)
+    assert got["B"]["trend_per_day"] == pytest.approx(-slope, rel=1e-9)
 
 
 def test_trend_model_beats_majority_baseline(spark, sf):
