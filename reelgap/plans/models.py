@@ -100,4 +100,17 @@ class Models:
                                           cluster_by=cluster)
 
     def dashboard_summary(self, loaded_at=None) -> DataFrame:
-        return marts.dashboard_summary(self.daily_kpis, self.genre_gap, loaded_at)
+        """Daily KPIs x genre gap from one fold of the feed.
+
+        The day x title x genre rollup feeds both the KPIs and the trending
+        side of the gap; it is checkpointed (to ``spark.checkpoint.dir``) so
+        the feed is read once for both.
+        """
+        from pyspark.sql import functions as F
+        rollup = self.trending_rollup("snapshot_date", "movie_id")
+        if rollup.sparkSession.sparkContext.getCheckpointDir():
+            rollup = rollup.checkpoint(eager=True)
+        kpis = marts.kpis_from_rollup(rollup)
+        catalog = self.fact_catalog.groupBy("genre_name").agg(F.count(F.lit(1)).alias("catalog_count"))
+        trending = rollup.groupBy("genre_name").agg(F.sum("fact_rows").alias("trending_count"))
+        return marts.dashboard_summary(kpis, marts.gap_from_counts(catalog, trending), loaded_at)

@@ -39,7 +39,11 @@ def approx_heavy_hitter_titles(stg_trending: DataFrame, share: float = 0.01) ->
 
     Counting every title with map-side combining is one shuffle of one row
     per title and task, and gives exact counts, inside any error budget.
+    The counts are checkpointed, so the grand total is summed from them.
     """
-    total = stg_trending.select(F.count(F.lit(1))).scalar()
-    return (stg_trending.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_rows"))
-            .where(F.col("est_rows") >= F.lit(share) * total))
+    per_title = stg_trending.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    if per_title.sparkSession.sparkContext.getCheckpointDir():
+        # the total then reads the per-title counts, not the feed a second time
+        per_title = per_title.checkpoint(eager=True)
+    total = per_title.select(F.sum("est_rows")).scalar()
+    return per_title.where(F.col("est_rows") >= F.lit(share) * total)

@@ -264,7 +264,6 @@ def _gap_per_period(fact_catalog: DataFrame, period_rollup: DataFrame,
     trending counts on (period, genre).
     """
     catalog = fact_catalog.groupBy("genre_name").agg(F.count(F.lit(1)).alias("catalog_count"))
-    catalog_total = catalog.select(F.sum("catalog_count")).scalar()
     catalog_rows = catalog.select(F.collect_list(F.struct("genre_name", "catalog_count"))).scalar()
     trending = period_rollup.select(period_name, "genre_name",
                                     F.col("fact_rows").alias("trending_count"))
@@ -285,10 +284,15 @@ def _gap_per_period(fact_catalog: DataFrame, period_rollup: DataFrame,
         F.coalesce("_cg", "_tg").alias("genre_name"),
         F.coalesce("catalog_count", F.lit(0)).cast("long").alias("catalog_count"),
         F.coalesce("trending_count", F.lit(0)).cast("long").alias("trending_count"),
+        F.col("_cp").isNotNull().alias("_from_catalog"),
         F.coalesce("_ct", "_tt").alias("_total"))
+    # the catalog total, summed over the catalog genres attached to each period
+    catalog_total = F.sum(F.when(F.col("_from_catalog"), F.col("catalog_count"))).over(
+        Window.partitionBy(period_name))
+    out = out.withColumn("_catalog_total", catalog_total)
     return out.select(
         period_name, "genre_name", "catalog_count", "trending_count",
-        F.try_divide(F.col("catalog_count").cast("double"), catalog_total).alias("catalog_share"),
+        F.try_divide(F.col("catalog_count").cast("double"), F.col("_catalog_total")).alias("catalog_share"),
         F.try_divide(F.col("trending_count").cast("double"), F.col("_total")).alias("trending_share"),
     ).withColumn("share_gap", F.col("trending_share") - F.col("catalog_share"))
 
