@@ -62,15 +62,27 @@ def top_titles_per_day(stg_trending: DataFrame, k: int = 10) -> DataFrame:
 
 
 def title_trend_summary(stg_trending: DataFrame) -> DataFrame:
-    """Per title: first and last snapshot, days and snapshots seen, peak and latest title."""
-    latest = F.max(F.struct("snapshot_timestamp", "title"))
-    return (stg_trending.groupBy("movie_id")
-            .agg(F.min("snapshot_timestamp").alias("first_seen"),
-                 F.max("snapshot_timestamp").alias("last_seen"),
-                 F.count_distinct(_day()).alias("days_trending"),
-                 F.count_distinct("snapshot_timestamp").alias("snapshots"),
-                 F.max("popularity").alias("peak_popularity"),
-                 latest.alias("latest"))
+    """Per title: first and last snapshot, days and snapshots seen, peak and latest title.
+
+    Three folds with map-side combining instead of two distinct counts: to
+    (title, snapshot time), then to (title, day), then to the title.  The
+    hot title reaches the last fold as one row per day and task.
+    """
+    per_snapshot = (stg_trending.groupBy("movie_id", "snapshot_timestamp")
+                    .agg(F.max("popularity").alias("peak"), F.max("title").alias("title")))
+    per_day = (per_snapshot.groupBy("movie_id", _day().alias("d"))
+               .agg(F.count(F.lit(1)).alias("snapshots"),
+                    F.min("snapshot_timestamp").alias("first_seen"),
+                    F.max("snapshot_timestamp").alias("last_seen"),
+                    F.max("peak").alias("peak"),
+                    F.max(F.struct("snapshot_timestamp", "title")).alias("latest")))
+    return (per_day.groupBy("movie_id")
+            .agg(F.min("first_seen").alias("first_seen"),
+                 F.max("last_seen").alias("last_seen"),
+                 F.count(F.lit(1)).alias("days_trending"),
+                 F.sum("snapshots").alias("snapshots"),
+                 F.max("peak").alias("peak_popularity"),
+                 F.max("latest").alias("latest"))
             .select("movie_id", "first_seen", "last_seen", "days_trending", "snapshots",
                     "peak_popularity", F.col("latest.title").alias("latest_title")))
 
