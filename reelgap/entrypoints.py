@@ -461,3 +461,8 @@ def genre_share_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.preview_rows(tables.trending_history(spark, root))
+
+
+def catalog_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    m = _models(spark, root)
+    return cr.catalog_coverage_daily(m.stg_trending, m.stg_catalog)

@@ -122,3 +122,23 @@ def catalog_duplicate_ids(catalog_records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("record").alias("distinct_records"))
             .where(F.col("records") > 1))
+
+
+def catalog_coverage_daily(stg_trending: DataFrame, stg_catalog: DataFrame) -> DataFrame:
+    """Per snapshot day: trending titles, how many the catalog carries, and that share.
+
+    A trending title counts as carried when ``trending_in_catalog`` matches it
+    to some catalog movie.  The matched ids are derived data, so their size is
+    not checked up front (that would compute them twice); adaptive execution
+    measures the shuffled side at run time and switches to a broadcast join
+    only when it is small.
+    """
+    matched = (trending_in_catalog(stg_trending, stg_catalog).select("movie_id").distinct()
+               .withColumn("carried", F.lit(True)))
+    title_days = stg_trending.select(F.to_date("snapshot_timestamp").alias("snapshot_date"),
+                                     "movie_id").distinct()
+    return (title_days.join(matched, "movie_id", "left")
+            .groupBy("snapshot_date")
+            .agg(F.count(F.lit(1)).alias("trending_titles"),
+                 F.count_if(F.coalesce("carried", F.lit(False))).alias("catalog_titles"))
+            .withColumn("coverage", F.col("catalog_titles") / F.col("trending_titles")))

@@ -70,6 +70,7 @@ CASES = [
     ("stream_genre_daily_counts", ep.stream_genre_daily_counts, ref.STREAM_GENRE_DAILY_COUNTS_SQL, False),
     ("stream_daily_kpis", ep.stream_daily_kpis, ref.STREAM_DAILY_KPIS_SQL, False),
     ("upsert_daily_kpis", ep.upsert_daily_kpis, ref.UPSERT_DAILY_KPIS_SQL, False),
+    ("catalog_coverage_daily", ep.catalog_coverage_daily, ref.CATALOG_COVERAGE_DAILY_SQL, False),
 ]
 
 
