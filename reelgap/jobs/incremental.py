@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators.joins import lookup_join
 from reelgap.plans import intermediate, marts, staging
 
 
@@ -18,13 +17,14 @@ def upsert_daily_kpis(kpi_table: DataFrame, history: DataFrame, new_rows: DataFr
                       genre_list: DataFrame) -> DataFrame:
     """Daily KPIs after ``new_rows`` join ``history``, recomputing only the days they touch.
 
-    The touched days are a small set (bounded by the calendar) joined to the
-    history with a size-checked broadcast, so a history partitioned by day is
+    The touched days are at most one row per calendar day, so they are
+    broadcast to the history scan; a history partitioned by day is then
     pruned to those days.  Untouched days keep their stored rows.
     """
     days = touched_days(new_rows)
     history_days = history.withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
-    affected = lookup_join(history_days, days, "snapshot_date", "left_semi").drop("snapshot_date")
+    affected = (history_days.join(F.broadcast(days), "snapshot_date", "left_semi")
+                .drop("snapshot_date"))
     extended = affected.unionByName(new_rows.select(*affected.columns))
     facts = marts.fact_trending(intermediate.trending_genres(
         staging.stg_trending(extended), staging.stg_genres(genre_list)))

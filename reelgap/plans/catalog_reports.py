@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.text import normalize_title, recode
 from reelgap.functions.vocab import CATALOG_GENRE_MAP
-from reelgap.operators.joins import lookup_join
 from reelgap.operators.shares import count_gap
 
 
@@ -107,7 +106,9 @@ def unmapped_catalog_labels(catalog_genres: DataFrame, fact_trending: DataFrame)
                    F.count_distinct("show_id").alias("distinct_titles")))
     feed_names = (fact_trending.where(F.col("genre_name").isNotNull())
                   .select("genre_name").distinct().withColumn("seen", F.lit(True)))
-    return (lookup_join(labels, feed_names, "genre_name", "left")
+    # both sides are per-genre aggregates; adaptive execution broadcasts the
+    # smaller one at run time, with no second pass to size it up front
+    return (labels.join(feed_names, "genre_name", "left")
             .select("genre_name", "catalog_rows", "distinct_titles",
                     F.coalesce("seen", F.lit(False)).alias("in_trending")))
 

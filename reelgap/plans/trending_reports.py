@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.text import recode
 from reelgap.functions.vocab import TRENDING_GENRE_MAP
-from reelgap.operators.joins import lookup_join
 from reelgap.operators.sequence import previous_key
 from reelgap.operators.shares import count_gap
 from reelgap.plans.marts import fact_trending_rollup, kpis_from_rollup
@@ -253,14 +252,16 @@ def latest_snapshot_daily_kpis(stg_trending: DataFrame, stg_genres: DataFrame) -
 
     Fact rows exist for feed rows with at least one genre id, so the last
     fact snapshot of a day is the last such feed row's time.  That table has
-    one row per day; it is joined back (broadcast after a size check) to keep
-    only those rows, which are then folded and summarised like ``daily_kpis``.
+    one row per calendar day of history, a bound that grows with the calendar
+    and not with the data, so it is broadcast back to keep only those rows,
+    which are then folded and summarised like ``daily_kpis``.
     """
     with_facts = stg_trending.where(F.size("genre_ids") > 0)
     last = (with_facts.groupBy(_day().alias("snapshot_date"))
             .agg(F.max("snapshot_timestamp").alias("snapshot_timestamp")))
-    kept = lookup_join(with_facts.withColumn("snapshot_date", _day()), last,
-                       ["snapshot_date", "snapshot_timestamp"], "left_semi").drop("snapshot_date")
+    kept = (with_facts.withColumn("snapshot_date", _day())
+            .join(F.broadcast(last), ["snapshot_date", "snapshot_timestamp"], "left_semi")
+            .drop("snapshot_date"))
     rollup = fact_trending_rollup(kept, stg_genres,
                                   [("snapshot_date", _day()), ("movie_id", F.col("movie_id"))],
                                   cluster_by=["snapshot_date", "movie_id"])
