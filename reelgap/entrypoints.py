@@ -173,7 +173,7 @@ def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def vote_weighted_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.vote_weighted_rating_by_genre(m.trending_genres)
+    return tr.vote_weighted_rating_by_genre(m.stg_trending, m.stg_genres)
 
 def kpis_weekly(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
@@ -221,7 +221,7 @@ def genre_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def language_genre_pivot(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)
-    return tr.language_genre_pivot(m.trending_genres)
+    return tr.language_genre_pivot(m.trending_rollup("original_language"))
 
 def approx_distinct_titles_monthly(spark: SparkSession, root: str) -> DataFrame:
     m = _models(spark, root)

@@ -83,7 +83,7 @@ class Models:
         """``fact_trending`` folded to ``keys`` x genre with row counts and measure sums.
 
         Keys are any of ``snapshot_date``, ``week_start``, ``month`` (derived
-        from the snapshot time) and ``movie_id``.  With ``movie_id`` among
+        from the snapshot time), ``movie_id`` and ``original_language``.  With ``movie_id`` among
         the keys the rows are clustered by all keys but the genre, so a
         further per-title fold or window needs no shuffle.
         """
@@ -93,6 +93,7 @@ class Models:
             "week_start": F.to_date(F.date_trunc("week", "snapshot_timestamp")),
             "month": F.trunc(F.to_date("snapshot_timestamp"), "month"),
             "movie_id": F.col("movie_id"),
+            "original_language": F.col("original_language"),
         }
         cols = [(k, derived[k]) for k in keys]
         cluster = list(keys) if "movie_id" in keys else None

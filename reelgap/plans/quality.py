@@ -103,18 +103,27 @@ def genre_lookup_conflicts(genre_list: DataFrame) -> DataFrame:
 
 
 def unknown_genre_ids(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
-    """Feed genre ids the lookup cannot name, with occurrences, titles and first/last seen."""
+    """Feed genre ids the lookup cannot name, with occurrences, titles and first/last seen.
+
+    The feed is folded to (title, genre id list) first, keeping the row count
+    and the first and last snapshot time, so the explode and the anti-join
+    see one row per title and list rather than one per snapshot.
+    """
     from reelgap.operators.joins import lookup_join
-    refs = (stg_trending
-            .select("movie_id", "snapshot_timestamp", F.explode("genre_ids").alias("genre_id"))
+    per_list = (stg_trending.groupBy("movie_id", "genre_ids")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.min("snapshot_timestamp").alias("first_seen"),
+                     F.max("snapshot_timestamp").alias("last_seen")))
+    refs = (per_list.select("movie_id", "n", "first_seen", "last_seen",
+                            F.explode("genre_ids").alias("genre_id"))
             .where(F.col("genre_id").isNotNull()))
     known = stg_genres.select("genre_id").distinct()
     return (lookup_join(refs, known, "genre_id", "left_anti")
             .groupBy("genre_id")
-            .agg(F.count(F.lit(1)).alias("occurrences"),
+            .agg(F.sum("n").alias("occurrences"),
                  F.count_distinct("movie_id").alias("distinct_titles"),
-                 F.min("snapshot_timestamp").alias("first_seen"),
-                 F.max("snapshot_timestamp").alias("last_seen")))
+                 F.min("first_seen").alias("first_seen"),
+                 F.max("last_seen").alias("last_seen")))
 
 
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:

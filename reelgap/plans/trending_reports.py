@@ -14,6 +14,7 @@ from reelgap.functions.text import recode
 from reelgap.functions.vocab import TRENDING_GENRE_MAP
 from reelgap.operators.sequence import previous_key
 from reelgap.operators.shares import count_gap
+from reelgap.operators.joins import lookup_join
 from reelgap.plans.marts import fact_trending_rollup, kpis_from_rollup
 
 
@@ -157,18 +158,24 @@ def language_mix_daily(stg_trending: DataFrame) -> DataFrame:
                     (F.col("titles") / F.col("day_titles")).alias("title_share")))
 
 
-def vote_weighted_rating_by_genre(trending_genres: DataFrame) -> DataFrame:
-    """Per genre, the vote-count-weighted mean rating; NULL when no votes."""
+def vote_weighted_rating_by_genre(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
+    """Per genre, the vote-count-weighted mean rating; NULL when no votes.
+
+    The feed is folded to its genre id lists first (row count, vote-weighted
+    rating sum and vote sum over rows with both values), so only one row per
+    distinct list and task is exploded and looked up.
+    """
     both = F.col("vote_average").isNotNull() & F.col("vote_count").isNotNull()
-    return (trending_genres
-            .select(recode("genre_name", TRENDING_GENRE_MAP).alias("genre_name"),
-                    "vote_average", "vote_count", both.alias("both"))
-            .groupBy("genre_name")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.try_divide(
-                     F.sum(F.when(F.col("both"), F.col("vote_average") * F.col("vote_count"))),
-                     F.nullif(F.sum(F.when(F.col("both"), F.col("vote_count"))).cast("double"),
-                              F.lit(0.0))).alias("weighted_vote")))
+    per_list = (stg_trending.groupBy("genre_ids")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.when(both, F.col("vote_average") * F.col("vote_count"))).alias("wv"),
+                     F.sum(F.when(both, F.col("vote_count"))).alias("v")))
+    exploded = per_list.select(F.explode("genre_ids").alias("genre_id"), "n", "wv", "v")
+    named = lookup_join(exploded, stg_genres, "genre_id", "left")
+    return (named.groupBy(recode("genre_name", TRENDING_GENRE_MAP).alias("genre_name"))
+            .agg(F.sum("n").alias("rows"),
+                 F.try_divide(F.sum("wv"), F.nullif(F.sum("v").cast("double"), F.lit(0.0)))
+                 .alias("weighted_vote")))
 
 
 def kpis_weekly(week_title_rollup: DataFrame) -> DataFrame:
@@ -372,16 +379,20 @@ def genre_counts_rollup(month_rollup: DataFrame) -> DataFrame:
     return rolled.select("month", "genre_name", level.alias("level"), "rows")
 
 
-def language_genre_pivot(trending_genres: DataFrame) -> DataFrame:
-    """Trending rows per original language, one column per genre name.
+def language_genre_pivot(language_rollup: DataFrame) -> DataFrame:
+    """Trending fact rows per original language, one column per genre name.
 
-    The pivot values are the distinct genre names (a bounded set), listed
+    Input: fact rows folded to language x genre (``Models.trending_rollup``).
+    The pivot values are the distinct genre names of that small table, listed
     once and sorted so the column order is stable; rows without a genre name
     are counted in ``unknown_genre``.
     """
-    rows = trending_genres.select(
-        "original_language",
-        F.coalesce(recode("genre_name", TRENDING_GENRE_MAP), F.lit("unknown_genre")).alias("g"))
+    rows = language_rollup.select(
+        "original_language", F.coalesce("genre_name", F.lit("unknown_genre")).alias("g"),
+        "fact_rows")
+    if rows.sparkSession.sparkContext.getCheckpointDir():
+        # small (languages x genres); read twice below, computed once
+        rows = rows.checkpoint(eager=True)
     names = sorted(r[0] for r in rows.select("g").distinct().collect())
-    return (rows.groupBy("original_language").pivot("g", names).count()
+    return (rows.groupBy("original_language").pivot("g", names).agg(F.sum("fact_rows"))
             .fillna(0, subset=names))
