@@ -213,3 +213,55 @@ def read_landing_folder(spark: SparkSession, landing_root: str) -> DataFrame:
     rel = F.regexp_replace(F.regexp_replace("full_path", "^file:", ""), "^" + parent.replace(".", r"\."), "")
     return files.select(F.xxhash64("full_path", "received_at").alias("payload_id"),
                         rel.alias("path"), "received_at", "body")
+
+
+def scan_trending_json(spark: SparkSession, path: str) -> DataFrame:
+    """One row per element of ``results`` in the trending JSON files under ``path``.
+
+    Each file is one JSON document (``multiLine``); the fixed result schema
+    ignores extra fields and leaves missing ones NULL.  A file without a
+    ``results`` array fails the read instead of silently giving no rows.
+    """
+    schema = schemas.T.StructType([
+        schemas.T.StructField("results", schemas.T.ArrayType(schemas.TRENDING_RESULT))])
+    docs = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    checked = docs.select(F.when(F.col("results").isNull(),
+                                 F.raise_error(F.lit("trending file without a results array")))
+                          .otherwise(F.col("results")).alias("results"))
+    return checked.select(F.inline("results")).select(
+        F.col("id").alias("movie_id"), "title", _iso_date(F.col("release_date")).alias("release_date"),
+        "popularity", "vote_average", "vote_count", "genre_ids", "original_language")
+
+
+def scan_genres_json(spark: SparkSession, path: str) -> DataFrame:
+    """One (genre_id, genre_name) row per element of ``genres`` in the genre JSON files under ``path``."""
+    schema = schemas.T.StructType([
+        schemas.T.StructField("genres", schemas.T.ArrayType(schemas.GENRE_ENTRY))])
+    docs = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    checked = docs.select(F.when(F.col("genres").isNull(),
+                                 F.raise_error(F.lit("genre file without a genres array")))
+                          .otherwise(F.col("genres")).alias("genres"))
+    return checked.select(F.inline("genres")).withColumnsRenamed({"id": "genre_id", "name": "genre_name"})
+
+
+def list_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Files staged under ``path`` as rows: path, size in bytes and modification time.
+
+    Uses the ``binaryFile`` source but selects only metadata columns, so file
+    contents are not read.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select("path", "length", "modificationTime"))
+
+
+def stamp_snapshot(batch: DataFrame, taken_at=None) -> DataFrame:
+    """Give every row of a batch the same snapshot time and snapshot id.
+
+    ``taken_at`` is the snapshot's logical time (a ``datetime``, local clock);
+    when omitted, the current local time of the run is used, once for all
+    rows.  The id is that time's ``yyyyMMdd'T'HHmmss`` text.
+    """
+    stamp = (F.lit(taken_at).cast("timestamp_ntz") if taken_at is not None
+             else F.localtimestamp())
+    return (batch.withColumn("snapshot_timestamp", stamp)
+            .withColumn("snapshot_id", F.date_format("snapshot_timestamp", SNAPSHOT_FORMAT)))

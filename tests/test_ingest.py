@@ -163,3 +163,34 @@ def test_strict_load_fails_whole_on_bad_record(spark, scratch):
     with pytest.raises(Exception):
         csv_io.append_strict_load(spark, f"{scratch}/bad2.csv", schemas.RAW_TRENDING, f"{scratch}/raw")
     assert spark.read.parquet(f"{scratch}/raw").count() == 3
+
+
+def test_json_file_scanners(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/t/snapshot_id=20260501T060000")
+    with open(f"{scratch}/t/snapshot_id=20260501T060000/payload.json", "w", encoding="utf-8") as fh:
+        fh.write(json.dumps({"page": 1, "results": [R1, R2]}, indent=2))
+    rows = payloads.scan_trending_json(spark, f"{scratch}/t").collect()
+    assert sorted(r["movie_id"] for r in rows) == [1, 2]
+    assert [r["release_date"] for r in rows if r["movie_id"] == 1] == [dt.date(2026, 1, 2)]
+    os.makedirs(f"{scratch}/g")
+    with open(f"{scratch}/g/genres.json", "w", encoding="utf-8") as fh:
+        fh.write('{"genres": [{"id": 18, "name": "Drama"}, {"id": 28, "name": " Action "}]}')
+    assert sorted(tuple(r) for r in payloads.scan_genres_json(spark, f"{scratch}/g").collect()) == \
+        [(18, "Drama"), (28, " Action ")]
+    with open(f"{scratch}/g/bad.json", "w", encoding="utf-8") as fh:
+        fh.write('{"error": "rate limited"}')
+    with pytest.raises(Exception):
+        payloads.scan_genres_json(spark, f"{scratch}/g").collect()
+    listed = payloads.list_landing_folder(spark, f"{scratch}/g").collect()
+    sizes = sorted(os.path.getsize(f"{scratch}/g/{name}") for name in ("genres.json", "bad.json"))
+    assert sorted(r["length"] for r in listed) == sizes
+
+
+def test_stamp_snapshot(spark):
+    batch = spark.createDataFrame([(1,), (2,)], "movie_id bigint")
+    fixed = payloads.stamp_snapshot(batch, dt.datetime(2026, 5, 4, 23, 36, 43, 368828)).collect()
+    assert {(r["snapshot_timestamp"], r["snapshot_id"]) for r in fixed} == \
+        {(dt.datetime(2026, 5, 4, 23, 36, 43, 368828), "20260504T233643")}
+    now = payloads.stamp_snapshot(batch).collect()
+    assert len({r["snapshot_timestamp"] for r in now}) == 1
