@@ -197,22 +197,41 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
                       ("history_titles", "payload_titles", "common_titles", "changed_popularity")]))
 
 
+def _landed_columns(files: DataFrame, landing_root: str) -> DataFrame:
+    """(payload_id, path, received_at, body) from whole-file text rows with file metadata."""
+    base = landing_root.rstrip("/")
+    parent = base.rsplit("/", 1)[0] + "/"
+    full = F.col("_metadata.file_path")
+    local = F.regexp_replace(full, "^file:(//)?", "")
+    rel = F.when(local.startswith(parent), F.substring(local, len(parent) + 1, 1 << 30)).otherwise(local)
+    received = F.col("_metadata.file_modification_time")
+    return files.select(F.xxhash64(full, received).alias("payload_id"), rel.alias("path"),
+                        received.alias("received_at"), F.col("value").alias("body"))
+
+
 def read_landing_folder(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed files straight from a landing folder, as (payload_id, path, received_at, body).
 
     ``path`` is made relative to the folder's parent, so it reads
     ``landing/...``; the file's modification time stands for its arrival.
     """
-    base = landing_root.rstrip("/")
-    parent = base.rsplit("/", 1)[0] + "/"
-    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-             .load(base)
-             .select(F.col("_metadata.file_path").alias("full_path"),
-                     F.col("_metadata.file_modification_time").alias("received_at"),
-                     F.col("value").alias("body")))
-    rel = F.regexp_replace(F.regexp_replace("full_path", "^file:", ""), "^" + parent.replace(".", r"\."), "")
-    return files.select(F.xxhash64("full_path", "received_at").alias("payload_id"),
-                        rel.alias("path"), "received_at", "body")
+    files = (spark.read.format("text").option("wholetext", True)
+             .option("recursiveFileLookup", True).load(landing_root))
+    return _landed_columns(files, landing_root)
+
+
+def stream_landing_folder(spark: SparkSession, landing_root: str,
+                          max_files: int | None = None) -> DataFrame:
+    """The landing folder as a stream of whole files, oldest first, in the landed-file schema.
+
+    The file source remembers which files it has handed out in the query's
+    checkpoint, so a restarted stream reads only files that arrived since.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", True)
+              .option("recursiveFileLookup", True).option("latestFirst", False))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _landed_columns(reader.load(landing_root), landing_root)
 
 
 def scan_trending_json(spark: SparkSession, path: str) -> DataFrame:

@@ -117,3 +117,29 @@ def test_stream_ingest_restart_adds_nothing_twice(spark, scratch):
     run()
     rows = sorted((r["snapshot_id"], r["movie_id"]) for r in store.read().collect())
     assert rows == [("20260501T060000", 1), ("20260502T060000", 2)]
+
+
+def test_stream_ingest_from_landing_folder(spark, scratch):
+    import os
+    landing = f"{scratch}/landing"
+
+    def land(snapshot, movie):
+        folder = f"{landing}/trending/snapshot_id={snapshot}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/payload.json", "w", encoding="utf-8") as fh:
+            fh.write(_payload(0, snapshot, None, movie)[3])
+
+    from reelgap.sources import payloads
+    land("20260501T060000", 1)
+    os.makedirs(f"{landing}/genres/load=1", exist_ok=True)
+    with open(f"{landing}/genres/load=1/genres.json", "w", encoding="utf-8") as fh:
+        fh.write('{"genres": [{"id": 18, "name": "Drama"}]}')
+    listed = payloads.read_landing_folder(spark, landing).select("path").collect()
+    assert sorted(r[0] for r in listed) == ["landing/genres/load=1/genres.json",
+                                           "landing/trending/snapshot_id=20260501T060000/payload.json"]
+    store = HistoryStore(spark, f"{scratch}/history")
+    jobs.ingest_history(payloads.stream_landing_folder(spark, landing), store, f"{scratch}/ckpt")
+    land("20260502T060000", 2)
+    jobs.ingest_history(payloads.stream_landing_folder(spark, landing), store, f"{scratch}/ckpt")
+    rows = sorted((r["snapshot_id"], r["movie_id"]) for r in store.read().collect())
+    assert rows == [("20260501T060000", 1), ("20260502T060000", 2)]
