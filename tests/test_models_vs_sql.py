@@ -71,6 +71,11 @@ CASES = [
     ("stream_daily_kpis", ep.stream_daily_kpis, ref.STREAM_DAILY_KPIS_SQL, False),
     ("upsert_daily_kpis", ep.upsert_daily_kpis, ref.UPSERT_DAILY_KPIS_SQL, False),
     ("catalog_coverage_daily", ep.catalog_coverage_daily, ref.CATALOG_COVERAGE_DAILY_SQL, False),
+    ("load_genre_payloads", ep.load_genre_payloads, ref.LOAD_GENRE_PAYLOADS_SQL, False),
+    ("backfill_trending", ep.backfill_trending, ref.BACKFILL_TRENDING_SQL, False),
+    ("export_trending_csv", ep.export_trending_csv, ref.EXPORT_TRENDING_CSV_SQL, False),
+    ("stage_compressed_feeds", ep.stage_compressed_feeds, ref.STAGE_COMPRESSED_FEEDS_SQL, False),
+    ("publish_dashboard_views", ep.publish_dashboard_views, ref.PUBLISH_DASHBOARD_VIEWS_SQL, False),
 ]
 
 
