@@ -55,39 +55,38 @@ def trending_load_audit(history: DataFrame) -> DataFrame:
 
 
 def snapshot_quality_report(history: DataFrame, genre_list: DataFrame) -> DataFrame:
-    """Per snapshot: rows, distinct rows and counts of each defect.
+    """Per snapshot: rows, distinct rows and counts of each defect, in one pass over the history.
 
     Grouping over all columns first folds exact repeats, so the per-snapshot
     pass weighs each distinct row by its multiplicity.  Unknown genre
-    references are list elements anti-joined against the (broadcast, size
-    checked) set of ids the lookup can name.
+    references are counted per row against the ids the lookup can name: a
+    size-checked set (the lookup holds tens of ids), inlined as a literal
+    array so the count is a plain expression inside that same pass.
     """
-    from reelgap.operators.joins import lookup_join
+    from reelgap.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
     known = (genre_list.where(F.col("genre_id").isNotNull()
                               & (F.trim(F.coalesce("genre_name", F.lit(""))) != ""))
              .select("genre_id").distinct())
+    if not fits_broadcast(known, MAX_BROADCAST_ROWS):
+        raise ValueError("genre lookup is larger than the broadcast bound")
+    known_ids = F.array(*[F.lit(r[0]) for r in known.collect()]).cast("array<bigint>")
     grouped = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
-    refs = grouped.select("snapshot_id", "n", F.explode("genre_ids").alias("genre_id"))
-    unknown = (lookup_join(refs, known, "genre_id", "left_anti")
-               .groupBy("snapshot_id").agg(F.sum("n").alias("unknown_genre_refs")))
+    unknown_in_row = F.size(F.filter(
+        F.coalesce("genre_ids", F.array().cast("array<bigint>")),
+        lambda g: F.coalesce(~F.array_contains(known_ids, g), F.lit(True))))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
 
-    stats = grouped.groupBy("snapshot_id").agg(
+    return grouped.groupBy("snapshot_id").agg(
         F.min("snapshot_timestamp").alias("first_taken"),
         F.sum("n").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         weighted(F.col("movie_id").isNull()).alias("null_id_rows"),
         weighted(F.col("title").isNull() | (F.trim("title") == "")).alias("blank_title_rows"),
         weighted(F.col("genre_ids").isNull() | (F.size("genre_ids") == 0)).alias("no_genre_rows"),
+        F.sum(unknown_in_row * F.col("n")).cast("long").alias("unknown_genre_refs"),
         weighted(F.col("popularity").isNull()).alias("null_popularity_rows"))
-    return (stats.join(unknown, "snapshot_id", "left")
-            .select("snapshot_id", "first_taken", "rows", "distinct_rows", "null_id_rows",
-                    "blank_title_rows", "no_genre_rows",
-                    F.coalesce("unknown_genre_refs", F.lit(0)).cast("long")
-                    .alias("unknown_genre_refs"),
-                    "null_popularity_rows"))
 
 
 def genre_lookup_conflicts(genre_list: DataFrame) -> DataFrame:

@@ -234,16 +234,23 @@ def popularity_spikes(stg_trending: DataFrame) -> DataFrame:
 def title_rank_movement(history: DataFrame) -> DataFrame:
     """Each title's popularity rank per snapshot and its change since the preceding snapshot.
 
-    Ranks are windows over one snapshot (about ten titles).  The preceding
-    snapshot comes from ``previous_key`` over the distinct snapshots, and the
-    previous rank from an equi-join on (snapshot, title): the hot title is
-    spread over its snapshots instead of landing in one window.
+    The history is folded once to (snapshot, title) with the largest
+    popularity and the snapshot time, and that fold is checkpointed: the
+    snapshot order (over every snapshot, including those without a usable
+    row) and the ranks both read it.  Ranks are windows over one snapshot
+    (about ten titles).  The preceding snapshot comes from ``previous_key``,
+    and the previous rank from an equi-join on (snapshot, title): the hot
+    title is spread over its snapshots instead of landing in one window.
     """
-    scores = (history.where(F.col("movie_id").isNotNull() & F.col("popularity").isNotNull())
-              .groupBy("snapshot_id", "movie_id").agg(F.max("popularity").alias("score")))
-    ranked = scores.withColumn(
-        "rank", F.rank().over(Window.partitionBy("snapshot_id").orderBy(F.desc("score"))))
-    snapshots = history.groupBy("snapshot_id").agg(F.min("snapshot_timestamp").alias("ts"))
+    folded = (history.groupBy("snapshot_id", "movie_id")
+              .agg(F.max("popularity").alias("score"), F.min("snapshot_timestamp").alias("ts")))
+    if folded.sparkSession.sparkContext.getCheckpointDir():
+        folded = folded.checkpoint(eager=True)
+    scores = folded.where(F.col("movie_id").isNotNull() & F.col("score").isNotNull())
+    ranked = scores.select(
+        "snapshot_id", "movie_id", "score",
+        F.rank().over(Window.partitionBy("snapshot_id").orderBy(F.desc("score"))).alias("rank"))
+    snapshots = folded.groupBy("snapshot_id").agg(F.min("ts").alias("ts"))
     prev_of = previous_key(snapshots, "snapshot_id", "ts", "prev_snapshot_id")
     prev_rank = ranked.select(F.col("snapshot_id").alias("prev_snapshot_id"), "movie_id",
                               F.col("rank").alias("prev_rank"))
