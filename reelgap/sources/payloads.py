@@ -23,9 +23,6 @@ GENRES_PREFIX = "landing/genres/"
 SNAPSHOT_SEGMENT = r"(^|/)snapshot_id=([0-9]{8}T[0-9]{6})(/|$)"
 SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmss"
 
-REASONS = ("bad_path", "empty", "malformed_json", "no_results")
-
-
 def snapshot_text(path: Column) -> Column:
     """The ``snapshot_id`` segment of a path when it holds a real time, else NULL."""
     text = F.nullif(F.regexp_extract(path, SNAPSHOT_SEGMENT, 2), F.lit(""))
