@@ -7,7 +7,7 @@ import os
 import pytest
 
 from reelgap import entrypoints as ep
-from reelgap.plans import reference_sql as ref
+from reelgap.plans import duckdb_sql as ref
 
 from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
