@@ -429,10 +429,11 @@ def stream_genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     from reelgap.schemas import TRENDING_HISTORY
     from reelgap.streaming import jobs
-    from reelgap.streaming.sinks import KeyedTable
+    from reelgap.streaming.sinks import KeyedTable, PartitionedKeyedTable
     folder = _run_folder(spark, "stream-kpis")
-    rollup = KeyedTable(spark, f"{folder}/rollup", ["snapshot_date", "genre_name", "movie_id"],
-                        jobs.ROLLUP_SCHEMA)
+    rollup = PartitionedKeyedTable(spark, f"{folder}/rollup",
+                                   ["snapshot_date", "genre_name", "movie_id"], "snapshot_date",
+                                   jobs.ROLLUP_SCHEMA)
     kpis = KeyedTable(spark, f"{folder}/kpis", ["snapshot_date"], jobs.KPI_SCHEMA)
     stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
     jobs.daily_kpis(stream, tables.genre_list(spark, root), rollup, kpis, f"{folder}/checkpoint")

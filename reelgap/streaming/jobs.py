@@ -87,14 +87,15 @@ KPI_SCHEMA = ("snapshot_date date, trending_title_count bigint, avg_vote_average
               "avg_popularity double, top_genre string, top_genre_count bigint")
 
 
-def daily_kpis(stream: DataFrame, genre_list: DataFrame, rollup: KeyedTable, kpis: KeyedTable,
+def daily_kpis(stream: DataFrame, genre_list: DataFrame, rollup, kpis: KeyedTable,
                checkpoint: str, once=True):
     """Daily KPIs maintained from the streamed history, late snapshots included.
 
     Streams cannot count distinct values or rank directly, so the stream keeps
     the day x genre x title rollup in state (update mode); each micro-batch
-    replaces the touched rollup keys, then recomputes the KPIs of the touched
-    days only from the stored rollup and replaces those days.
+    replaces the touched rollup keys in ``rollup`` (a ``PartitionedKeyedTable``
+    by day, so only touched days are rewritten), then recomputes the KPIs of
+    the touched days only from the stored rollup and replaces those days.
     """
     facts = _stream_facts(stream, genre_list)
     state = (facts.groupBy(F.to_date("snapshot_timestamp").alias("snapshot_date"), "genre_name",
@@ -109,7 +110,7 @@ def daily_kpis(stream: DataFrame, genre_list: DataFrame, rollup: KeyedTable, kpi
         batch = batch.persist()
         rollup.upsert(batch, batch_id)
         days = batch.select("snapshot_date").distinct()
-        stored = rollup.read().join(days, "snapshot_date", "left_semi")
+        stored = rollup.read().join(F.broadcast(days), "snapshot_date", "left_semi")
         kpis.upsert(marts.kpis_from_rollup(stored), batch_id)
         batch.unpersist()
 

@@ -59,9 +59,42 @@ class KeyedTable:
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
 
 
-def keyed_upsert_sink(table: KeyedTable, transform=None):
-    """A ``foreachBatch`` function upserting each micro-batch (optionally transformed)."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        table.upsert(rows.select(*[F.col(c) for c in table.read().columns]), batch_id)
-    return sink
+class PartitionedKeyedTable:
+    """A keyed table partitioned by one column; an upsert rewrites only the partitions it touches.
+
+    For state that grows with the data (for example one row per day, genre
+    and title): each micro-batch reads the touched partitions (pruned by a
+    broadcast semi-join on the partition values, one row per value), replaces
+    the updated keys and overwrites just those partitions.  Replacing keys is
+    idempotent, so replaying a micro-batch leaves the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.partition = partition
+        self.schema = schema
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf).exists(p)
+
+    def read(self) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        touched = updates.select(self.partition).distinct()
+        previous = self.read().join(F.broadcast(touched), self.partition, "left_semi")
+        cond = reduce(lambda a, b: a & b,
+                      [previous[k].eqNullSafe(updates[k]) for k in self.keys])
+        merged = (previous.join(updates, cond, "left_anti")
+                  .unionByName(updates.select(*previous.columns)))
+        # the merge reads the partitions it replaces: cut that lineage first
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition).parquet(self.path))
