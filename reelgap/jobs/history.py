@@ -56,14 +56,18 @@ class HistoryStore:
         self.write_snapshots(initial)
         return self
 
-    def partitioned(self) -> DataFrame | None:
-        """The snapshot folders written so far, or None before the first write."""
+    def partitioned_with_dates(self) -> DataFrame | None:
+        """The snapshot folders written so far, with their ``snapshot_date``; None before any."""
         if not self._exists(self.path):
             return None
         schema = schemas.T.StructType(schemas.TRENDING_HISTORY.fields
                                       + [schemas.T.StructField("snapshot_date", schemas.T.DateType())])
-        return (self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
-                .select(*HISTORY_COLUMNS))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+
+    def partitioned(self) -> DataFrame | None:
+        """The snapshot folders written so far, or None before the first write."""
+        written = self.partitioned_with_dates()
+        return None if written is None else written.select(*HISTORY_COLUMNS)
 
     def read(self) -> DataFrame:
         """The whole history with its ten columns."""
@@ -80,6 +84,31 @@ class HistoryStore:
     def snapshot_ids(self) -> DataFrame:
         return self.read().select("snapshot_id").distinct()
 
+    def snapshot_ids_between(self, first_day, last_day) -> DataFrame:
+        """Distinct snapshot ids stored on days ``first_day`` to ``last_day``.
+
+        Only that slice of the history is read: the written folders are
+        pruned on their ``snapshot_date`` partition, and the base table gets a
+        snapshot-time range that Parquet row-group statistics can skip on.
+        """
+        parts = []
+        written = self.partitioned_with_dates()
+        if written is not None:
+            parts.append(written.where(F.col("snapshot_date").between(first_day, last_day))
+                         .select("snapshot_id"))
+        if self.base is not None:
+            start = F.lit(first_day).cast("timestamp_ntz")
+            end = F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
+            parts.append(self.base.where((F.col("snapshot_timestamp") >= start)
+                                         & (F.col("snapshot_timestamp") < end))
+                         .select("snapshot_id"))
+        if not parts:
+            return self.spark.createDataFrame([], "snapshot_id string")
+        ids = parts[0]
+        for part in parts[1:]:
+            ids = ids.unionByName(part)
+        return ids.distinct()
+
     def processed_ids(self) -> DataFrame:
         if not self._exists(self.processed_path):
             return self.spark.createDataFrame([], "payload_id bigint")
@@ -92,12 +121,21 @@ class HistoryStore:
         return self.spark.read.schema(schema).parquet(self.quarantine_path)
 
 
+def landed_day_range(landed: DataFrame):
+    """First and last snapshot day among valid landed trending files (None, None if none)."""
+    day = F.to_date(payloads.snapshot_time(F.col("snapshot_id")))
+    row = (payloads.classify_trending(landed).where(F.col("reason").isNull())
+           .agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first())
+    return row["lo"], row["hi"]
+
+
 def new_snapshot_rows(history_ids: DataFrame, landed: DataFrame) -> DataFrame:
     """Parsed rows of valid landed snapshots that the history does not hold yet.
 
-    Each snapshot comes from its latest received valid file.  The id set of
-    the history is one row per snapshot; the anti-join shuffles that and the
-    landed files only.
+    Each snapshot comes from its latest received valid file.  ``history_ids``
+    needs to cover only the days of the landed snapshots
+    (``HistoryStore.snapshot_ids_between``); the anti-join shuffles that id
+    slice and the landed files only.
     """
     latest = payloads.latest_valid_payloads(landed)
     fresh = latest.join(history_ids, "snapshot_id", "left_anti")
@@ -115,7 +153,9 @@ def ingest_trending_payloads(store: HistoryStore, landed: DataFrame) -> dict[str
     todo = landed.join(store.processed_ids(), "payload_id", "left_anti")
     todo = todo.checkpoint(eager=True) if store.spark.sparkContext.getCheckpointDir() else todo
     rejected = payloads.quarantine_bad_payloads(todo)
-    rows = new_snapshot_rows(store.snapshot_ids(), todo)
+    lo, hi = landed_day_range(todo)
+    known = store.snapshot_ids_between(lo, hi) if lo is not None else store.snapshot_ids().limit(0)
+    rows = new_snapshot_rows(known, todo)
     added = rows.count()
     if added:
         store.write_snapshots(rows)

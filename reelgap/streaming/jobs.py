@@ -136,7 +136,13 @@ def ingest_history(landed_stream: DataFrame, store: HistoryStore, checkpoint: st
                                     .orderBy("received_at", "payload_id"))
         valid = (classified.where(F.col("reason").isNull()).withColumn("_n", first)
                  .where(F.col("_n") == 1).drop("_n"))
-        fresh = valid.join(store.snapshot_ids(), "snapshot_id", "left_anti")
+        days = valid.agg(F.min(F.to_date(payloads.snapshot_time(F.col("snapshot_id")))).alias("lo"),
+                         F.max(F.to_date(payloads.snapshot_time(F.col("snapshot_id")))).alias("hi")).first()
+        if days["lo"] is None:
+            classified.unpersist()
+            return
+        # only the days this batch covers are looked up in the history
+        fresh = valid.join(store.snapshot_ids_between(days["lo"], days["hi"]), "snapshot_id", "left_anti")
         rows = payloads.parse_trending_results(fresh).persist()
         if rows.limit(1).count():
             store.write_snapshots(rows)
