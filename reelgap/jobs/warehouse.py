@@ -1,18 +1,22 @@
 """A folder-backed warehouse: three namespaces of Parquet tables and serving views.
 
 Layout below ``root``: ``raw/``, ``analytics/`` and ``dashboard/`` hold one
-folder per table.  Tables are written by path and registered in the
-session catalog as external tables; serving views are plain
-``CREATE OR REPLACE VIEW`` statements over them.  The view definitions are
-also kept in ``dashboard/_views.json`` so ``attach`` can register the
-tables and views again in a new session: Spark's built-in catalog lives
-only as long as its session.
+folder per table, and each replacement of a table is a new version folder
+inside it (``v=<utc time>-<id>``).  A version is written completely, then the
+catalog table is pointed at it, so a job that fails half-way (a lost
+executor, a bad record) leaves readers on the previous complete version.
+Serving views are plain ``CREATE OR REPLACE VIEW`` statements over the
+tables, so they follow each repointing.  The view definitions are also kept
+in ``dashboard/_views`` so ``attach`` can register the latest table
+versions and the views again in a new session: Spark's built-in catalog
+lives only as long as its session.  Old versions are kept; retention is left
+to the operator.
 """
 
 from __future__ import annotations
 
-import json
-import os
+import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,12 +41,6 @@ SERVING_VIEWS = {
 }
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
 class Warehouse:
     """Tables and views under one root folder, registered in the session catalog."""
 
@@ -65,32 +63,66 @@ class Warehouse:
         """Create the namespaces, and each raw table that does not exist yet, empty."""
         self.create_namespaces()
         for name, schema in RAW_TABLES.items():
-            if not self.exists("raw", name):
-                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                    self.path("raw", name))
             self.register("raw", name)
+            if not self.exists("raw", name):
+                self.save(self.spark.createDataFrame([], schema), "raw", name)
 
     def exists(self, ns: str, table: str) -> bool:
+        return self._registered(ns, table) or bool(self._versions(ns, table))
+
+    def _registered(self, ns: str, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.namespace(ns)}.{table}")
+
+    def _versions(self, ns: str, table: str) -> list[str]:
+        """Complete version folders of a table, oldest first."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(ns, table))
-        return p.getFileSystem(conf).exists(p)
-
-    def register(self, ns: str, table: str) -> None:
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(ns, table))
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return []
+        done = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(name)
+        return [f"{self.path(ns, table)}/{name}" for name in sorted(done)]
+
+    def _location(self, ns: str, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.namespace(ns)}.{table}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def _point(self, ns: str, table: str, path: str) -> None:
         name = f"{self.namespace(ns)}.{table}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
-                       f"LOCATION '{self.path(ns, table)}'")
+        if self._registered(ns, table):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
+    def register(self, ns: str, table: str) -> None:
+        """Register a table at its latest complete version, if it is not registered yet."""
+        versions = self._versions(ns, table)
+        if versions and not self._registered(ns, table):
+            self._point(ns, table, versions[-1])
+
     def save(self, df: DataFrame, ns: str, table: str) -> DataFrame:
-        """Replace a table with ``df`` (written by path) and return the saved rows."""
-        df.write.mode("overwrite").parquet(self.path(ns, table))
-        self.register(ns, table)
+        """Replace a table with ``df``: write a new version, then point the table at it."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        path = f"{self.path(ns, table)}/v={stamp}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._point(ns, table, path)
         return self.table(ns, table)
 
     def append(self, df: DataFrame, ns: str, table: str) -> DataFrame:
-        df.write.mode("append").parquet(self.path(ns, table))
-        self.register(ns, table)
+        """Append ``df`` to the table's current version (the job commits its files at once)."""
+        if not self._registered(ns, table):
+            self.register(ns, table)
+        if not self._registered(ns, table):
+            return self.save(df, ns, table)
+        df.write.mode("append").parquet(self._location(ns, table))
+        self.spark.sql(f"REFRESH TABLE {self.namespace(ns)}.{table}")
         return self.table(ns, table)
 
     def table(self, ns: str, table: str) -> DataFrame:
@@ -109,27 +141,29 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "view_name string, source_model string, row_count bigint")
 
     def _write_view_manifest(self, views: dict[str, str]) -> None:
-        local = _local(self.path("dashboard", "_views.json"))
-        if local is None:
-            return
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "w", encoding="utf-8") as fh:
-            json.dump(views, fh)
+        rows = sorted(views.items())
+        (self.spark.createDataFrame(rows, "view_name string, source_model string")
+         .coalesce(1).write.mode("overwrite").json(self.path("dashboard", "_views")))
+
+    def _children(self, path: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory())
 
     def attach(self) -> None:
-        """Register every saved table and recorded view of this warehouse in the session."""
+        """Register every saved table (latest complete version) and recorded view in the session."""
         self.create_namespaces()
         for ns in NAMESPACES:
-            local = _local(f"{self.root}/{ns}")
-            if local is None or not os.path.isdir(local):
-                continue
-            for table in sorted(os.listdir(local)):
-                if not table.startswith(("_", ".")) and os.path.isdir(os.path.join(local, table)):
+            for table in self._children(f"{self.root}/{ns}"):
+                if not table.startswith(("_", ".")):
                     self.register(ns, table)
-        manifest = _local(self.path("dashboard", "_views.json"))
-        if manifest and os.path.exists(manifest):
-            with open(manifest, encoding="utf-8") as fh:
-                views = json.load(fh)
-            for view, model in views.items():
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace('dashboard')}.{view} AS "
-                               f"SELECT * FROM {self.namespace('analytics')}.{model}")
+        if "_views" in self._children(f"{self.root}/dashboard"):
+            manifest = self.spark.read.schema("view_name string, source_model string").json(
+                self.path("dashboard", "_views"))
+            for row in manifest.collect():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace('dashboard')}.{row[0]} AS "
+                               f"SELECT * FROM {self.namespace('analytics')}.{row[1]}")

@@ -143,3 +143,15 @@ def test_stream_ingest_from_landing_folder(spark, scratch):
     jobs.ingest_history(payloads.stream_landing_folder(spark, landing), store, f"{scratch}/ckpt")
     rows = sorted((r["snapshot_id"], r["movie_id"]) for r in store.read().collect())
     assert rows == [("20260501T060000", 1), ("20260502T060000", 2)]
+
+
+def test_failed_save_keeps_the_previous_version(spark, scratch):
+    import pytest
+    wh = Warehouse(spark, f"{scratch}/wh", prefix="fs_")
+    wh.create_namespaces()
+    wh.save(spark.createDataFrame([(1,), (2,)], "n bigint"), "analytics", "numbers")
+    broken = spark.createDataFrame([(3,)], "n bigint").select(
+        F.when(F.col("n") == 3, F.raise_error(F.lit("bad row"))).otherwise(F.col("n")).cast("bigint").alias("n"))
+    with pytest.raises(Exception):
+        wh.save(broken, "analytics", "numbers")
+    assert sorted(r[0] for r in wh.table("analytics", "numbers").collect()) == [1, 2]
