@@ -26,8 +26,12 @@ def jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     known = jobs()
-    parser = argparse.ArgumentParser(prog="python -m reelgap", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted(known))
+    listing = "\n".join(f"  {name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}"
+                        for name, fn in sorted(known.items()))
+    parser = argparse.ArgumentParser(prog="python -m reelgap", description=__doc__.split("\n")[0],
+                                     epilog="jobs:\n" + listing,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job", choices=sorted(known), metavar="job", help="one of the jobs listed below")
     parser.add_argument("source_dir", help="folder holding the source tables as Parquet files")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")

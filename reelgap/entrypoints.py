@@ -25,213 +25,265 @@ def _models(spark: SparkSession, root: str) -> Models:
 
 
 def stg_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog movies cleaned and typed, one row per genre token and country token."""
     return _models(spark, root).stg_catalog
 
 
 def stg_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows with an id and a non-blank title; title and language cleaned."""
     return _models(spark, root).stg_trending
 
 
 def stg_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Genre lookup rows with an id and a non-blank name; repeats kept."""
     return _models(spark, root).stg_genres
 
 
 def catalog_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows per movie, genre label and country, empty genre tokens dropped."""
     return _models(spark, root).catalog_genres
 
 
 def trending_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows per genre id with the looked-up name (NULL for unknown ids)."""
     return _models(spark, root).trending_genres
 
 
 def fact_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog fact rows with labels mapped to the shared genre vocabulary."""
     return _models(spark, root).fact_catalog
 
 
 def fact_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Trending fact rows with feed genre names mapped to the shared vocabulary."""
     return _models(spark, root).fact_trending
 
 
 def dim_title(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct catalog movie attributes, one row per combination including country."""
     return _models(spark, root).dim_title
 
 
 def dim_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-NULL genre names seen in either fact table."""
     return _models(spark, root).dim_genre
 
 
 def genre_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres trend more than the catalog supplies them: shares per side and the gap."""
     return _models(spark, root).genre_gap
 
 
 def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot day: distinct titles, mean rating and popularity, top genre."""
     return _models(spark, root).daily_kpis
 
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily KPI row next to every genre gap row, stamped with the load time."""
     return _models(spark, root).dashboard_summary()
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded catalog records and those missing an id or a title."""
     return quality.load_audit(_models(spark, root).raw_catalog)
 
 
 def rows_missing_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded catalog records whose id or title is NULL."""
     return quality.rows_missing_keys(_models(spark, root).raw_catalog)
 
 
 
 def catalog_genre_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows and distinct movies per country and genre."""
     m = _models(spark, root)
     return cr.catalog_genre_by_country(m.catalog_genres)
 
 def catalog_additions_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct catalog movies added per calendar month."""
     m = _models(spark, root)
     return cr.catalog_additions_by_month(m.stg_catalog)
 
 def catalog_release_decade_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows per release decade and genre, with shares within the decade."""
     m = _models(spark, root)
     return cr.catalog_release_decade_mix(m.fact_catalog)
 
 def catalog_duration_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: distinct movies and their shortest, longest and mean running time."""
     m = _models(spark, root)
     return cr.catalog_duration_by_genre(m.catalog_genres)
 
 def catalog_rating_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct catalog movies per content rating and their share."""
     m = _models(spark, root)
     return cr.catalog_rating_mix(m.stg_catalog)
 
 def release_decade_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Share of titles per release decade in the catalog versus trending, and the gap."""
     m = _models(spark, root)
     return cr.release_decade_gap(m.stg_catalog, m.stg_trending)
 
 def trending_in_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Trending titles matched to catalog movies by normalised title text."""
     m = _models(spark, root)
     return cr.trending_in_catalog(m.stg_trending, m.stg_catalog)
 
 def unmapped_catalog_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog genre labels outside the vocabulary map, and whether the feed uses them."""
     m = _models(spark, root)
     return cr.unmapped_catalog_labels(m.catalog_genres, m.fact_trending)
 
 def catalog_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog ids held by more than one record, and whether the copies differ."""
     m = _models(spark, root)
     return cr.catalog_duplicate_ids(m.catalog_records)
 
 def trending_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One-row audit of the feed history: rows, missing keys, blank titles, repeats."""
     m = _models(spark, root)
     return quality.trending_load_audit(m.trending_history)
 
 def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: row counts and counts of each data defect."""
     m = _models(spark, root)
     return quality.snapshot_quality_report(m.trending_history, m.genre_list)
 
 def genre_lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Genre ids loaded more than once or with other than one distinct name."""
     m = _models(spark, root)
     return quality.genre_lookup_conflicts(m.genre_list)
 
 def unknown_genre_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Feed genre ids the lookup cannot name, with occurrences and first/last seen."""
     m = _models(spark, root)
     return quality.unknown_genre_ids(m.stg_trending, m.stg_genres)
 
 def genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trending fact rows and distinct titles per day and genre."""
     m = _models(spark, root)
     return tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id"))
 
 def top_genres_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-ranked genres of each day, ties kept."""
     m = _models(spark, root)
     return tr.top_genres_per_day(
         tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id")))
 
 def top_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most popular titles of each day by peak popularity, ties kept."""
     m = _models(spark, root)
     return tr.top_titles_per_day(m.stg_trending)
 
 def title_trend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per title: first and last snapshot, days and snapshots seen, peak, latest title."""
     m = _models(spark, root)
     return tr.title_trend_summary(m.stg_trending)
 
 def new_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: titles trending for the first time, and all titles that day."""
     m = _models(spark, root)
     return tr.new_titles_per_day(m.stg_trending)
 
 def title_trending_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days on which each title trended."""
     m = _models(spark, root)
     return tr.title_trending_streaks(m.stg_trending)
 
 def kpi_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs next to the previous snapshot day's values and the changes."""
     m = _models(spark, root)
     return tr.kpi_day_over_day(
         marts.kpis_from_rollup(m.trending_rollup("snapshot_date", "movie_id")))
 
 def genre_popularity_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day rolling mean popularity per genre."""
     m = _models(spark, root)
     return tr.genre_popularity_rolling_7d(m.trending_rollup("snapshot_date"))
 
 def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and language: distinct titles and their share of the day."""
     m = _models(spark, root)
     return tr.language_mix_daily(m.stg_trending)
 
 def vote_weighted_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, the vote-count-weighted mean rating."""
     m = _models(spark, root)
     return tr.vote_weighted_rating_by_genre(m.stg_trending, m.stg_genres)
 
 def kpis_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs over Monday-start calendar weeks."""
     m = _models(spark, root)
     return tr.kpis_weekly(m.trending_rollup("week_start", "movie_id"))
 
 def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of calendar days without any snapshot."""
     m = _models(spark, root)
     return tr.snapshot_coverage_gaps(m.trending_history)
 
 def release_to_trend_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per title, days from release to its first trending day."""
     m = _models(spark, root)
     return tr.release_to_trend_lag(m.stg_trending)
 
 def popularity_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a title's peak popularity at least doubled from its previous day."""
     m = _models(spark, root)
     return tr.popularity_spikes(m.stg_trending)
 
 def title_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's rank per snapshot and its change since the preceding snapshot."""
     m = _models(spark, root)
     return tr.title_rank_movement(m.trending_history)
 
 def latest_snapshot_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs from only the last snapshot of each day."""
     m = _models(spark, root)
     return tr.latest_snapshot_daily_kpis(m.stg_trending, m.stg_genres)
 
 def genre_gap_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Genre gap with the trending side taken one day at a time."""
     m = _models(spark, root)
     return tr.genre_gap_daily(m.fact_catalog, m.trending_rollup("snapshot_date"))
 
 def genre_gap_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Genre gap with the trending side taken one month at a time."""
     m = _models(spark, root)
     return tr.genre_gap_monthly(m.fact_catalog, m.trending_rollup("month"))
 
 def genre_gap_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Genre gap counting each title once per genre."""
     m = _models(spark, root)
     return tr.genre_gap_distinct_titles(m.fact_catalog, m.trending_rollup("movie_id"))
 
 def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of feed genres found together on titles, with title counts."""
     m = _models(spark, root)
     return tr.genre_cooccurrence(m.stg_trending)
 
 def genre_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Trending rows by month and genre with month subtotals and a grand total."""
     m = _models(spark, root)
     return tr.genre_counts_rollup(m.trending_rollup("month"))
 
 def language_genre_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Trending rows per original language, one column per genre."""
     m = _models(spark, root)
     return tr.language_genre_pivot(m.trending_rollup("original_language"))
 
 def approx_distinct_titles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct trending titles per month (HyperLogLog++)."""
     m = _models(spark, root)
     return sk.approx_distinct_titles_monthly(m.stg_trending)
 
 def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of popularity per genre."""
     m = _models(spark, root)
     return sk.approx_popularity_quantiles(m.fact_trending)
 
 def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles holding at least one percent of all feed rows, with their counts."""
     m = _models(spark, root)
     return sk.approx_heavy_hitter_titles(m.stg_trending)
 
@@ -254,22 +306,26 @@ def _history_store(spark: SparkSession, folder: str, root: str):
 
 
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files with dataset, size and arrival time."""
     from reelgap.sources import payloads
     return payloads.list_landed_files(tables.landed_payloads(spark, root))
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot day: trending files landed, how many late, and the worst delay."""
     from reelgap.sources import payloads
     return payloads.late_arrivals_report(tables.landed_payloads(spark, root))
 
 
 def replayed_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Landed replays of stored snapshots compared title by title."""
     from reelgap.sources import payloads
     return payloads.replayed_snapshot_diff(tables.trending_history(spark, root),
                                            tables.landed_payloads(spark, root))
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed trending files that cannot be loaded, each with its reason."""
     from reelgap.sources import payloads
     path = f"{_run_folder(spark, 'quarantine')}/quarantine"
     payloads.quarantine_bad_payloads(tables.landed_payloads(spark, root)).write.parquet(path)
@@ -277,6 +333,7 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Bootstrap load of the catalog records by field position (full refresh)."""
     from reelgap.jobs.refresh import load_catalog
     wh = _warehouse(spark, _run_folder(spark, "catalog-load"))
     load_catalog(wh, tables.catalog_titles(spark, root))
@@ -284,6 +341,7 @@ def load_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_trending_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Append newly landed snapshots to the history once; restartable."""
     from reelgap.jobs.history import ingest_trending_payloads as ingest
     store = _history_store(spark, _run_folder(spark, "ingest"), root)
     ingest(store, tables.landed_payloads(spark, root))
@@ -291,6 +349,7 @@ def ingest_trending_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the landed snapshots of a date range, replacing exactly those snapshots."""
     """Backfill over the full date range of the landed snapshots."""
     from pyspark.sql import functions as F
 
@@ -307,6 +366,7 @@ def backfill_trending(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_genre_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Append landed genre lists to the raw genre lookup."""
     from reelgap.jobs.refresh import load_genre_payloads as load
     wh = _warehouse(spark, _run_folder(spark, "genres"))
     wh.create_raw_tables()
@@ -315,6 +375,7 @@ def load_genre_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute and save every model, publish the views, replace the summary."""
     from reelgap.jobs.refresh import refresh_dashboard as refresh
     wh = _warehouse(spark, _run_folder(spark, "refresh"))
     return refresh(wh, tables.catalog_titles(spark, root), tables.trending_history(spark, root),
@@ -322,6 +383,7 @@ def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the six serving views and report their row counts."""
     from reelgap.jobs.refresh import refresh_dashboard as refresh
     wh = _warehouse(spark, _run_folder(spark, "views"))
     refresh(wh, tables.catalog_titles(spark, root), tables.trending_history(spark, root),
@@ -330,6 +392,7 @@ def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_ingest_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run: ingest landed files, then refresh models, views and summary."""
     from reelgap.jobs.refresh import daily_ingest_refresh as daily
     folder = _run_folder(spark, "daily")
     wh = _warehouse(spark, folder)
@@ -340,6 +403,7 @@ def daily_ingest_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh daily KPIs for only the days that new snapshots touch."""
     from reelgap.jobs.history import new_snapshot_rows
     from reelgap.jobs.incremental import upsert_daily_kpis as upsert
     folder = _run_folder(spark, "kpis")
@@ -354,6 +418,7 @@ def upsert_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_title_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the latest attributes of each trending title into a dimension."""
     from reelgap.jobs.incremental import DIM_COLUMNS, latest_title_rows, merge_title_dimension
     folder = _run_folder(spark, "titles")
     m = _models(spark, root)
@@ -366,6 +431,7 @@ def trending_title_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_trending_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the history without exactly repeated rows, partitioned by day."""
     from reelgap.jobs.history import dedupe_history, read_day_partitioned
     path = f"{_run_folder(spark, 'dedupe')}/history"
     dedupe_history(tables.trending_history(spark, root), path)
@@ -373,6 +439,7 @@ def dedupe_trending_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_trending_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the history as lossless CSV and read it back."""
     from reelgap.schemas import TRENDING_HISTORY
     from reelgap.sources.csv_io import read_csv_typed, write_csv
     path = f"{_run_folder(spark, 'export')}/trending_csv"
@@ -381,6 +448,7 @@ def export_trending_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_compressed_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Land gzip CSV copies of each feed in its own folder and count them back."""
     from pyspark.sql import functions as F
 
     from reelgap.schemas import RAW_GENRES, TRENDING_HISTORY
@@ -403,6 +471,7 @@ def stage_compressed_feeds(spark: SparkSession, root: str) -> DataFrame:
 # Streaming jobs: run to completion over the files present (availableNow), then read the result.
 
 def stream_hourly_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming hourly row counts by snapshot time, late rows included."""
     from reelgap.schemas import TRENDING_HISTORY
     from reelgap.streaming import jobs
     from reelgap.streaming.sinks import KeyedTable
@@ -415,6 +484,7 @@ def stream_hourly_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming fact-row counts per day and genre, late rows included."""
     from reelgap.schemas import TRENDING_HISTORY
     from reelgap.streaming import jobs
     from reelgap.streaming.sinks import KeyedTable
@@ -427,6 +497,7 @@ def stream_genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs maintained from the history read as a stream."""
     from reelgap.schemas import TRENDING_HISTORY
     from reelgap.streaming import jobs
     from reelgap.streaming.sinks import KeyedTable, PartitionedKeyedTable
@@ -441,6 +512,7 @@ def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_history(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming ingest of landed files into the history, exactly once."""
     from reelgap.schemas import LANDED_PAYLOADS
     from reelgap.streaming import jobs
     folder = _run_folder(spark, "stream-ingest")
@@ -451,19 +523,23 @@ def stream_ingest_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trend_persistence_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and evaluate whether a title still trends seven days later."""
     from reelgap.plans import forecast
     return forecast.trend_persistence_model(_models(spark, root).stg_trending)
 
 
 def genre_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast each genre's trending share for the next seven days."""
     from reelgap.plans import forecast
     return forecast.genre_share_forecast(_models(spark, root).trending_rollup("snapshot_date"))
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Any five rows of the feed history."""
     return quality.preview_rows(tables.trending_history(spark, root))
 
 
 def catalog_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: trending titles, how many the catalog carries, and that share."""
     m = _models(spark, root)
     return cr.catalog_coverage_daily(m.stg_trending, m.stg_catalog)
