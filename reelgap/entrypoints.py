@@ -10,14 +10,21 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelgap import schemas
+from reelgap.jobs import history, incremental, refresh
+from reelgap.jobs.history import HistoryStore
+from reelgap.jobs.warehouse import Warehouse
 from reelgap.plans import catalog_reports as cr
-from reelgap.plans import marts
-from reelgap.plans import quality
+from reelgap.plans import forecast, marts, quality
 from reelgap.plans import sketches as sk
 from reelgap.plans import trending_reports as tr
 from reelgap.plans.models import Models
-from reelgap.sources import tables
+from reelgap.session import new_run_folder
+from reelgap.sources import csv_io, payloads, tables
+from reelgap.streaming import jobs as streams
+from reelgap.streaming.sinks import KeyedTable, PartitionedKeyedTable
 
 
 def _models(spark: SparkSession, root: str) -> Models:
@@ -94,194 +101,230 @@ def rows_missing_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.rows_missing_keys(_models(spark, root).raw_catalog)
 
 
-
 def catalog_genre_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows and distinct movies per country and genre."""
     m = _models(spark, root)
     return cr.catalog_genre_by_country(m.catalog_genres)
 
+
 def catalog_additions_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Distinct catalog movies added per calendar month."""
     m = _models(spark, root)
     return cr.catalog_additions_by_month(m.stg_catalog)
 
+
 def catalog_release_decade_mix(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows per release decade and genre, with shares within the decade."""
     m = _models(spark, root)
     return cr.catalog_release_decade_mix(m.fact_catalog)
 
+
 def catalog_duration_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: distinct movies and their shortest, longest and mean running time."""
     m = _models(spark, root)
     return cr.catalog_duration_by_genre(m.catalog_genres)
 
+
 def catalog_rating_mix(spark: SparkSession, root: str) -> DataFrame:
     """Distinct catalog movies per content rating and their share."""
     m = _models(spark, root)
     return cr.catalog_rating_mix(m.stg_catalog)
 
+
 def release_decade_gap(spark: SparkSession, root: str) -> DataFrame:
     """Share of titles per release decade in the catalog versus trending, and the gap."""
     m = _models(spark, root)
     return cr.release_decade_gap(m.stg_catalog, m.stg_trending)
 
+
 def trending_in_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Trending titles matched to catalog movies by normalised title text."""
     m = _models(spark, root)
     return cr.trending_in_catalog(m.stg_trending, m.stg_catalog)
 
+
 def unmapped_catalog_labels(spark: SparkSession, root: str) -> DataFrame:
     """Catalog genre labels outside the vocabulary map, and whether the feed uses them."""
     m = _models(spark, root)
     return cr.unmapped_catalog_labels(m.catalog_genres, m.fact_trending)
 
+
 def catalog_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     """Catalog ids held by more than one record, and whether the copies differ."""
     m = _models(spark, root)
     return cr.catalog_duplicate_ids(m.catalog_records)
 
+
 def trending_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """One-row audit of the feed history: rows, missing keys, blank titles, repeats."""
     m = _models(spark, root)
     return quality.trending_load_audit(m.trending_history)
 
+
 def snapshot_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot: row counts and counts of each data defect."""
     m = _models(spark, root)
     return quality.snapshot_quality_report(m.trending_history, m.genre_list)
 
+
 def genre_lookup_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Genre ids loaded more than once or with other than one distinct name."""
     m = _models(spark, root)
     return quality.genre_lookup_conflicts(m.genre_list)
 
+
 def unknown_genre_ids(spark: SparkSession, root: str) -> DataFrame:
     """Feed genre ids the lookup cannot name, with occurrences and first/last seen."""
     m = _models(spark, root)
     return quality.unknown_genre_ids(m.stg_trending, m.stg_genres)
 
+
 def genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trending fact rows and distinct titles per day and genre."""
     m = _models(spark, root)
     return tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id"))
 
+
 def top_genres_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The three highest-ranked genres of each day, ties kept."""
     m = _models(spark, root)
     return tr.top_genres_per_day(
         tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id")))
 
+
 def top_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten most popular titles of each day by peak popularity, ties kept."""
     m = _models(spark, root)
     return tr.top_titles_per_day(m.stg_trending)
 
+
 def title_trend_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per title: first and last snapshot, days and snapshots seen, peak, latest title."""
     m = _models(spark, root)
     return tr.title_trend_summary(m.stg_trending)
 
+
 def new_titles_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day: titles trending for the first time, and all titles that day."""
     m = _models(spark, root)
     return tr.new_titles_per_day(m.stg_trending)
 
+
 def title_trending_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive days on which each title trended."""
     m = _models(spark, root)
     return tr.title_trending_streaks(m.stg_trending)
 
+
 def kpi_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs next to the previous snapshot day's values and the changes."""
     m = _models(spark, root)
     return tr.kpi_day_over_day(
         marts.kpis_from_rollup(m.trending_rollup("snapshot_date", "movie_id")))
 
+
 def genre_popularity_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day rolling mean popularity per genre."""
     m = _models(spark, root)
     return tr.genre_popularity_rolling_7d(m.trending_rollup("snapshot_date"))
 
+
 def language_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day and language: distinct titles and their share of the day."""
     m = _models(spark, root)
     return tr.language_mix_daily(m.stg_trending)
 
+
 def vote_weighted_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Per genre, the vote-count-weighted mean rating."""
     m = _models(spark, root)
     return tr.vote_weighted_rating_by_genre(m.stg_trending, m.stg_genres)
 
+
 def kpis_weekly(spark: SparkSession, root: str) -> DataFrame:
     """KPIs over Monday-start calendar weeks."""
     m = _models(spark, root)
     return tr.kpis_weekly(m.trending_rollup("week_start", "movie_id"))
 
+
 def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of calendar days without any snapshot."""
     m = _models(spark, root)
     return tr.snapshot_coverage_gaps(m.trending_history)
 
+
 def release_to_trend_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per title, days from release to its first trending day."""
     m = _models(spark, root)
     return tr.release_to_trend_lag(m.stg_trending)
 
+
 def popularity_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a title's peak popularity at least doubled from its previous day."""
     m = _models(spark, root)
     return tr.popularity_spikes(m.stg_trending)
 
+
 def title_rank_movement(spark: SparkSession, root: str) -> DataFrame:
     """Each title's rank per snapshot and its change since the preceding snapshot."""
     m = _models(spark, root)
     return tr.title_rank_movement(m.trending_history)
 
+
 def latest_snapshot_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs from only the last snapshot of each day."""
     m = _models(spark, root)
     return tr.latest_snapshot_daily_kpis(m.stg_trending, m.stg_genres)
 
+
 def genre_gap_daily(spark: SparkSession, root: str) -> DataFrame:
     """Genre gap with the trending side taken one day at a time."""
     m = _models(spark, root)
     return tr.genre_gap_daily(m.fact_catalog, m.trending_rollup("snapshot_date"))
 
+
 def genre_gap_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Genre gap with the trending side taken one month at a time."""
     m = _models(spark, root)
     return tr.genre_gap_monthly(m.fact_catalog, m.trending_rollup("month"))
 
+
 def genre_gap_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
     """Genre gap counting each title once per genre."""
     m = _models(spark, root)
     return tr.genre_gap_distinct_titles(m.fact_catalog, m.trending_rollup("movie_id"))
 
+
 def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of feed genres found together on titles, with title counts."""
     m = _models(spark, root)
     return tr.genre_cooccurrence(m.stg_trending)
 
+
 def genre_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Trending rows by month and genre with month subtotals and a grand total."""
     m = _models(spark, root)
     return tr.genre_counts_rollup(m.trending_rollup("month"))
 
+
 def language_genre_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Trending rows per original language, one column per genre."""
     m = _models(spark, root)
     return tr.language_genre_pivot(m.trending_rollup("original_language"))
 
+
 def approx_distinct_titles_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct trending titles per month (HyperLogLog++)."""
     m = _models(spark, root)
     return sk.approx_distinct_titles_monthly(m.stg_trending)
 
+
 def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of popularity per genre."""
     m = _models(spark, root)
     return sk.approx_popularity_quantiles(m.fact_trending)
 
+
 def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
     """Titles holding at least one percent of all feed rows, with their counts."""
     m = _models(spark, root)
@@ -290,177 +333,150 @@ def approx_heavy_hitter_titles(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs that write.  Each run gets its own folder under spark.checkpoint.dir.
 
-def _run_folder(spark: SparkSession, label: str) -> str:
-    from reelgap.session import new_run_folder
-    return new_run_folder(spark, label)
-
 
-def _warehouse(spark: SparkSession, folder: str):
-    from reelgap.jobs.warehouse import Warehouse
+def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, f"{folder}/warehouse", prefix=f"rg{folder[-12:]}_")
 
 
-def _history_store(spark: SparkSession, folder: str, root: str):
-    from reelgap.jobs.history import HistoryStore
+def _history_store(spark: SparkSession, folder: str, root: str) -> HistoryStore:
+    """A history store over the given history table: runs write only what they add."""
     return HistoryStore(spark, f"{folder}/history", base=tables.trending_history(spark, root))
 
 
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed files with dataset, size and arrival time."""
-    from reelgap.sources import payloads
     return payloads.list_landed_files(tables.landed_payloads(spark, root))
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot day: trending files landed, how many late, and the worst delay."""
-    from reelgap.sources import payloads
     return payloads.late_arrivals_report(tables.landed_payloads(spark, root))
 
 
 def replayed_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Landed replays of stored snapshots compared title by title."""
-    from reelgap.sources import payloads
     return payloads.replayed_snapshot_diff(tables.trending_history(spark, root),
                                            tables.landed_payloads(spark, root))
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Landed trending files that cannot be loaded, each with its reason."""
-    from reelgap.sources import payloads
-    path = f"{_run_folder(spark, 'quarantine')}/quarantine"
+    path = f"{new_run_folder(spark, 'quarantine')}/quarantine"
     payloads.quarantine_bad_payloads(tables.landed_payloads(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def load_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     """Bootstrap load of the catalog records by field position (full refresh)."""
-    from reelgap.jobs.refresh import load_catalog
-    wh = _warehouse(spark, _run_folder(spark, "catalog-load"))
-    load_catalog(wh, tables.catalog_titles(spark, root))
+    wh = _warehouse(spark, new_run_folder(spark, "catalog-load"))
+    refresh.load_catalog(wh, tables.catalog_titles(spark, root))
     return wh.table("raw", "catalog")
 
 
 def ingest_trending_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Append newly landed snapshots to the history once; restartable."""
-    from reelgap.jobs.history import ingest_trending_payloads as ingest
-    store = _history_store(spark, _run_folder(spark, "ingest"), root)
-    ingest(store, tables.landed_payloads(spark, root))
+    store = _history_store(spark, new_run_folder(spark, "ingest"), root)
+    history.ingest_trending_payloads(store, tables.landed_payloads(spark, root))
     return store.read()
 
 
 def backfill_trending(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the landed snapshots of a date range, replacing exactly those snapshots."""
-    """Backfill over the full date range of the landed snapshots."""
-    from pyspark.sql import functions as F
+    """Reload the landed snapshots of a date range, replacing exactly those snapshots.
 
-    from reelgap.jobs.history import backfill_trending as backfill
-    from reelgap.sources import payloads
+    The range is the full span of validly landed snapshot days.
+    """
     landed = tables.landed_payloads(spark, root)
-    store = _history_store(spark, _run_folder(spark, "backfill"), root)
-    days = payloads.classify_trending(landed).where(F.col("reason").isNull()).agg(
-        F.min(F.to_date(payloads.snapshot_time(F.col("snapshot_id")))).alias("lo"),
-        F.max(F.to_date(payloads.snapshot_time(F.col("snapshot_id")))).alias("hi")).first()
-    if days["lo"] is not None:
-        backfill(store, landed, days["lo"], days["hi"])
+    store = _history_store(spark, new_run_folder(spark, "backfill"), root)
+    first_day, last_day = history.landed_day_range(landed)
+    if first_day is not None:
+        history.backfill_trending(store, landed, first_day, last_day)
     return store.read()
 
 
 def load_genre_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Append landed genre lists to the raw genre lookup."""
-    from reelgap.jobs.refresh import load_genre_payloads as load
-    wh = _warehouse(spark, _run_folder(spark, "genres"))
+    wh = _warehouse(spark, new_run_folder(spark, "genres"))
     wh.create_raw_tables()
     wh.save(tables.genre_list(spark, root), "raw", "genres")
-    return load(wh, tables.landed_payloads(spark, root))
+    return refresh.load_genre_payloads(wh, tables.landed_payloads(spark, root))
 
 
 def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Recompute and save every model, publish the views, replace the summary."""
-    from reelgap.jobs.refresh import refresh_dashboard as refresh
-    wh = _warehouse(spark, _run_folder(spark, "refresh"))
-    return refresh(wh, tables.catalog_titles(spark, root), tables.trending_history(spark, root),
-                   tables.genre_list(spark, root))
+    wh = _warehouse(spark, new_run_folder(spark, "refresh"))
+    return refresh.refresh_dashboard(wh, tables.catalog_titles(spark, root),
+                                     tables.trending_history(spark, root),
+                                     tables.genre_list(spark, root))
 
 
 def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the six serving views and report their row counts."""
-    from reelgap.jobs.refresh import refresh_dashboard as refresh
-    wh = _warehouse(spark, _run_folder(spark, "views"))
-    refresh(wh, tables.catalog_titles(spark, root), tables.trending_history(spark, root),
-            tables.genre_list(spark, root))
+    wh = _warehouse(spark, new_run_folder(spark, "views"))
+    refresh.refresh_dashboard(wh, tables.catalog_titles(spark, root),
+                              tables.trending_history(spark, root), tables.genre_list(spark, root))
     return wh.publish_views()
 
 
 def daily_ingest_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily run: ingest landed files, then refresh models, views and summary."""
-    from reelgap.jobs.refresh import daily_ingest_refresh as daily
-    folder = _run_folder(spark, "daily")
+    folder = new_run_folder(spark, "daily")
     wh = _warehouse(spark, folder)
     wh.create_raw_tables()
     wh.save(tables.genre_list(spark, root), "raw", "genres")
     store = _history_store(spark, folder, root)
-    return daily(wh, store, tables.catalog_titles(spark, root), tables.landed_payloads(spark, root))
+    return refresh.daily_ingest_refresh(wh, store, tables.catalog_titles(spark, root),
+                                        tables.landed_payloads(spark, root))
 
 
 def upsert_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Refresh daily KPIs for only the days that new snapshots touch."""
-    from reelgap.jobs.history import new_snapshot_rows
-    from reelgap.jobs.incremental import upsert_daily_kpis as upsert
-    folder = _run_folder(spark, "kpis")
+    folder = new_run_folder(spark, "kpis")
     m = _models(spark, root)
     m.daily_kpis.write.parquet(f"{folder}/kpis_v0")
     current = spark.read.parquet(f"{folder}/kpis_v0")
-    history = m.trending_history
-    new_rows = new_snapshot_rows(history.select("snapshot_id").distinct(),
-                                 tables.landed_payloads(spark, root))
-    upsert(current, history, new_rows, m.genre_list).write.parquet(f"{folder}/kpis_v1")
+    landed = tables.landed_payloads(spark, root)
+    new_rows = history.new_snapshot_rows(m.trending_history.select("snapshot_id").distinct(), landed)
+    (incremental.upsert_daily_kpis(current, m.trending_history, new_rows, m.genre_list)
+     .write.parquet(f"{folder}/kpis_v1"))
     return spark.read.parquet(f"{folder}/kpis_v1")
 
 
 def trending_title_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the latest attributes of each trending title into a dimension."""
-    from reelgap.jobs.incremental import DIM_COLUMNS, latest_title_rows, merge_title_dimension
-    folder = _run_folder(spark, "titles")
+    folder = new_run_folder(spark, "titles")
     m = _models(spark, root)
     empty = spark.createDataFrame([], m.stg_trending.select(
-        "movie_id", "snapshot_timestamp", *DIM_COLUMNS[2:])
-        .withColumnRenamed("snapshot_timestamp", "last_seen").schema)
-    merged = merge_title_dimension(empty, latest_title_rows(m.stg_trending))
+        F.col("movie_id"), F.col("snapshot_timestamp").alias("last_seen"),
+        *incremental.DIM_COLUMNS[2:]).schema)
+    merged = incremental.merge_title_dimension(empty, incremental.latest_title_rows(m.stg_trending))
     merged.write.parquet(f"{folder}/dim_trending_title")
     return spark.read.parquet(f"{folder}/dim_trending_title")
 
 
 def dedupe_trending_history(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the history without exactly repeated rows, partitioned by day."""
-    from reelgap.jobs.history import dedupe_history, read_day_partitioned
-    path = f"{_run_folder(spark, 'dedupe')}/history"
-    dedupe_history(tables.trending_history(spark, root), path)
-    return read_day_partitioned(spark, path)
+    path = f"{new_run_folder(spark, 'dedupe')}/history"
+    history.dedupe_history(tables.trending_history(spark, root), path)
+    return history.read_day_partitioned(spark, path)
 
 
 def export_trending_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the history as lossless CSV and read it back."""
-    from reelgap.schemas import TRENDING_HISTORY
-    from reelgap.sources.csv_io import read_csv_typed, write_csv
-    path = f"{_run_folder(spark, 'export')}/trending_csv"
-    write_csv(tables.trending_history(spark, root), path)
-    return read_csv_typed(spark, path, TRENDING_HISTORY)
+    path = f"{new_run_folder(spark, 'export')}/trending_csv"
+    csv_io.write_csv(tables.trending_history(spark, root), path)
+    return csv_io.read_csv_typed(spark, path, schemas.TRENDING_HISTORY)
 
 
 def stage_compressed_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Land gzip CSV copies of each feed in its own folder and count them back."""
-    from pyspark.sql import functions as F
-
-    from reelgap.schemas import RAW_GENRES, TRENDING_HISTORY
-    from reelgap.sources.csv_io import read_csv_typed, write_csv
-    folder = _run_folder(spark, "staging")
-    feeds = [("trending", tables.trending_history(spark, root), TRENDING_HISTORY),
-             ("genres", tables.genre_list(spark, root), RAW_GENRES)]
+    folder = new_run_folder(spark, "staging")
+    feeds = [("trending", tables.trending_history(spark, root), schemas.TRENDING_HISTORY),
+             ("genres", tables.genre_list(spark, root), schemas.RAW_GENRES)]
     parts = []
     for name, df, schema in feeds:
         path = f"{folder}/staged/{name}"
-        write_csv(df, path, compression="gzip")
-        back = read_csv_typed(spark, path, schema)
+        csv_io.write_csv(df, path, compression="gzip")
+        back = csv_io.read_csv_typed(spark, path, schema)
         parts.append(spark.range(1).select(
             F.lit(name).alias("dataset"),
             df.select(F.count(F.lit(1))).scalar().alias("rows_written"),
@@ -470,67 +486,57 @@ def stage_compressed_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 # Streaming jobs: run to completion over the files present (availableNow), then read the result.
 
+
 def stream_hourly_snapshot_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming hourly row counts by snapshot time, late rows included."""
-    from reelgap.schemas import TRENDING_HISTORY
-    from reelgap.streaming import jobs
-    from reelgap.streaming.sinks import KeyedTable
-    folder = _run_folder(spark, "stream-hourly")
+    folder = new_run_folder(spark, "stream-hourly")
     result = KeyedTable(spark, f"{folder}/hourly", ["window_start"],
                         "window_start timestamp_ntz, rows bigint, null_id_rows bigint")
-    stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
-    jobs.hourly_snapshot_counts(stream, result, f"{folder}/checkpoint")
+    stream = streams.read_table_stream(spark, root, "trending_history", schemas.TRENDING_HISTORY)
+    streams.hourly_snapshot_counts(stream, result, f"{folder}/checkpoint")
     return result.read()
 
 
 def stream_genre_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Streaming fact-row counts per day and genre, late rows included."""
-    from reelgap.schemas import TRENDING_HISTORY
-    from reelgap.streaming import jobs
-    from reelgap.streaming.sinks import KeyedTable
-    folder = _run_folder(spark, "stream-genres")
+    folder = new_run_folder(spark, "stream-genres")
     result = KeyedTable(spark, f"{folder}/genre_daily", ["snapshot_date", "genre_name"],
                         "snapshot_date date, genre_name string, genre_count bigint")
-    stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
-    jobs.genre_daily_counts(stream, tables.genre_list(spark, root), result, f"{folder}/checkpoint")
+    stream = streams.read_table_stream(spark, root, "trending_history", schemas.TRENDING_HISTORY)
+    streams.genre_daily_counts(stream, tables.genre_list(spark, root), result,
+                               f"{folder}/checkpoint")
     return result.read()
 
 
 def stream_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPIs maintained from the history read as a stream."""
-    from reelgap.schemas import TRENDING_HISTORY
-    from reelgap.streaming import jobs
-    from reelgap.streaming.sinks import KeyedTable, PartitionedKeyedTable
-    folder = _run_folder(spark, "stream-kpis")
+    folder = new_run_folder(spark, "stream-kpis")
     rollup = PartitionedKeyedTable(spark, f"{folder}/rollup",
                                    ["snapshot_date", "genre_name", "movie_id"], "snapshot_date",
-                                   jobs.ROLLUP_SCHEMA)
-    kpis = KeyedTable(spark, f"{folder}/kpis", ["snapshot_date"], jobs.KPI_SCHEMA)
-    stream = jobs.read_table_stream(spark, root, "trending_history", TRENDING_HISTORY)
-    jobs.daily_kpis(stream, tables.genre_list(spark, root), rollup, kpis, f"{folder}/checkpoint")
+                                   streams.ROLLUP_SCHEMA)
+    kpis = KeyedTable(spark, f"{folder}/kpis", ["snapshot_date"], streams.KPI_SCHEMA)
+    stream = streams.read_table_stream(spark, root, "trending_history", schemas.TRENDING_HISTORY)
+    streams.daily_kpis(stream, tables.genre_list(spark, root), rollup, kpis,
+                       f"{folder}/checkpoint")
     return kpis.read()
 
 
 def stream_ingest_history(spark: SparkSession, root: str) -> DataFrame:
     """Streaming ingest of landed files into the history, exactly once."""
-    from reelgap.schemas import LANDED_PAYLOADS
-    from reelgap.streaming import jobs
-    folder = _run_folder(spark, "stream-ingest")
+    folder = new_run_folder(spark, "stream-ingest")
     store = _history_store(spark, folder, root)
-    landed = jobs.read_table_stream(spark, root, "landed_payloads", LANDED_PAYLOADS)
-    jobs.ingest_history(landed, store, f"{folder}/checkpoint")
+    landed = streams.read_table_stream(spark, root, "landed_payloads", schemas.LANDED_PAYLOADS)
+    streams.ingest_history(landed, store, f"{folder}/checkpoint")
     return store.read()
 
 
 def trend_persistence_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and evaluate whether a title still trends seven days later."""
-    from reelgap.plans import forecast
     return forecast.trend_persistence_model(_models(spark, root).stg_trending)
 
 
 def genre_share_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast each genre's trending share for the next seven days."""
-    from reelgap.plans import forecast
     return forecast.genre_share_forecast(_models(spark, root).trending_rollup("snapshot_date"))
 
 
