@@ -435,7 +435,11 @@ def upsert_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     m.daily_kpis.write.parquet(f"{folder}/kpis_v0")
     current = spark.read.parquet(f"{folder}/kpis_v0")
     landed = tables.landed_payloads(spark, root)
-    new_rows = history.new_snapshot_rows(m.trending_history.select("snapshot_id").distinct(), landed)
+    first_day, last_day = history.landed_day_range(landed)
+    if first_day is None:
+        return current
+    stored = HistoryStore(spark, f"{folder}/history", base=m.trending_history)
+    new_rows = history.new_snapshot_rows(stored.snapshot_ids_between(first_day, last_day), landed)
     (incremental.upsert_daily_kpis(current, m.trending_history, new_rows, m.genre_list)
      .write.parquet(f"{folder}/kpis_v1"))
     return spark.read.parquet(f"{folder}/kpis_v1")
