@@ -24,9 +24,16 @@ SNAPSHOT_SEGMENT = r"(^|/)snapshot_id=([0-9]{8}T[0-9]{6})(/|$)"
 SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmss"
 
 def snapshot_text(path: Column) -> Column:
-    """The ``snapshot_id`` segment of a path when it holds a real time, else NULL."""
+    """The ``snapshot_id`` segment of a path when it holds a real time, else NULL.
+
+    The check needs no time zone: the date part must be a calendar date and
+    the clock part a valid 24-hour time, so the answer does not depend on the
+    session's zone or its daylight-saving gaps.
+    """
     text = F.nullif(F.regexp_extract(path, SNAPSHOT_SEGMENT, 2), F.lit(""))
-    return F.when(F.try_to_timestamp(text, F.lit(SNAPSHOT_FORMAT)).isNotNull(), text)
+    real_date = F.try_to_date(F.substring(text, 1, 8), "yyyyMMdd").isNotNull()
+    real_clock = text.rlike(r"T([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$")
+    return F.when(real_date & real_clock, text)
 
 
 def snapshot_time(text: Column) -> Column:
