@@ -48,7 +48,7 @@ def test_recode_is_exact_and_passes_other_values(spark):
 
 
 def test_normalize_title(spark):
-    # composed and decomposed accents, mixed case and assorted white space
-    got = one_column(spark, ["Café  Noir", "CAFÉ noir", " \tcafé noir\n", "",
+    # composed and decomposed accents, mixed case, a tab, a no-break space and a newline
+    got = one_column(spark, ["Caf\u00e9  Noir", "CAFE\u0301 noir", " \tcafe\u0301\u00a0noir\n", "",
                              "   ", None], normalize_title)
-    assert got == ["café noir", "café noir", "café noir", "", "", None]
+    assert got == ["caf\u00e9 noir"] * 3 + ["", "", None]
