@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgap.llm import decontamination, mixing, sharding, simhash, token_files, toxicity
+from reelgap.llm import (class_model, decontamination, licenses, mixing, privacy, search, sharding, simhash, token_files,
+                         toxicity)
 from reelgap.llm.tables import read_table
 from reelgap.session import new_run_folder
 
@@ -68,3 +69,41 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def similar_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The best BM25 matches among all documents for every hundredth document's whole text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return search.search(docs, docs.filter("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"), k)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts, similar = F.col("places.start"), F.col("similar.label")
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("similar.containment"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"), joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", similar)).alias("labels"), score.alias("score"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Protected values in every document, and the terms near them that give them away."""
+    found = privacy.find_personal_data(read_table(spark, root, "documents"))
+    names = F.array(*[F.lit(k) for k in privacy.KINDS])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] < privacy.KINDS.index("term"))
+    return found.select("doc_id", *[of_kind(i).alias(f"n_{name}") for i, name in enumerate(privacy.KINDS[:4])],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a class-based model that never saw the held-out tenth."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return class_model.score_texts(docs, learn).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
