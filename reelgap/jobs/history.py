@@ -118,7 +118,8 @@ class HistoryStore:
         schema = "payload_id bigint, path string, received_at timestamp, reason string"
         if not self._exists(self.quarantine_path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.quarantine_path)
+        # a run that was stopped between its two logs lists its files again
+        return self.spark.read.schema(schema).parquet(self.quarantine_path).distinct()
 
 
 def landed_day_range(landed: DataFrame):

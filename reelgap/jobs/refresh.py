@@ -82,16 +82,32 @@ def load_genre_payloads(wh: Warehouse, landed: DataFrame) -> DataFrame:
     return wh.append(payloads.parse_genre_payloads(landed), "raw", "genres")
 
 
+def load_new_genre_payloads(wh: Warehouse, landed: DataFrame) -> DataFrame:
+    """The raw genre lookup with every valid landed genre list added once, however often this runs.
+
+    The lists are kept with their file's id in ``raw.genre_files``.  One write
+    adds both, so a stopped run leaves no rows that the next one would repeat.
+    """
+    wh.create_raw_tables()
+    files = payloads.parse_genre_payloads(landed, "payload_id")
+    wh.register("raw", "genre_files")
+    if wh.exists("raw", "genre_files"):
+        loaded = wh.table("raw", "genre_files").select("payload_id").distinct()
+        files = files.join(loaded, "payload_id", "left_anti")
+    added = wh.append(files, "raw", "genre_files").select("genre_id", "genre_name")
+    return wh.table("raw", "genres").unionByName(added)
+
+
 def daily_ingest_refresh(wh: Warehouse, store: HistoryStore, catalog_records: DataFrame,
                          landed: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The daily run: ingest landed trending and genre files, then refresh everything.
 
     The two loads are independent; the refresh reads the catalog, the
-    extended history and the extended lookup.  Landed trending files are
-    logged once processed, so a restarted run ingests none twice.
+    extended history and the extended lookup.  Landed files are logged once
+    processed, so a repeated or restarted run loads none twice.
     """
     ingest_trending_payloads(store, landed)
-    genres = load_genre_payloads(wh, landed)
+    genres = load_new_genre_payloads(wh, landed)
     load_catalog(wh, catalog_records)
     raw_trending = wh.save(store.read().drop("snapshot_id"), "raw", "trending")
     return refresh_models(wh, wh.table("raw", "catalog"), raw_trending, genres, loaded_at)

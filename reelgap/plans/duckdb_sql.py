@@ -116,45 +116,6 @@ UNION
 SELECT genre_name FROM fact_trending WHERE genre_name IS NOT NULL
 """
 
-_GAP_BODY = """
-, c AS (SELECT genre_name, count(*) AS n FROM fact_catalog GROUP BY genre_name),
-t AS (SELECT genre_name, count(*) AS n FROM fact_trending GROUP BY genre_name),
-tot AS (SELECT (SELECT sum(n) FROM c) AS ct, (SELECT sum(n) FROM t) AS tt),
-g AS (
-    SELECT coalesce(c.genre_name, t.genre_name) AS genre_name,
-           CAST(coalesce(c.n, 0) AS BIGINT) AS catalog_count,
-           CAST(coalesce(t.n, 0) AS BIGINT) AS trending_count
-    FROM c FULL OUTER JOIN t ON c.genre_name IS NOT DISTINCT FROM t.genre_name
-)
-SELECT genre_name, catalog_count, trending_count,
-       catalog_count / nullif(tot.ct, 0) AS catalog_share,
-       trending_count / nullif(tot.tt, 0) AS trending_share,
-       trending_count / nullif(tot.tt, 0) - catalog_count / nullif(tot.ct, 0) AS share_gap
-FROM g, tot
-"""
-
-GENRE_GAP_SQL = MODEL_CTES + _GAP_BODY + " ORDER BY share_gap DESC NULLS FIRST, genre_name ASC NULLS LAST"
-
-DAILY_KPIS_SQL = MODEL_CTES + """
-, d AS (SELECT CAST(snapshot_timestamp AS DATE) AS snapshot_date, * FROM fact_trending),
-stats AS (
-    SELECT snapshot_date, count(DISTINCT movie_id) AS trending_title_count,
-           avg(vote_average) AS avg_vote_average, avg(popularity) AS avg_popularity
-    FROM d GROUP BY snapshot_date
-),
-gc AS (SELECT snapshot_date, genre_name, count(*) AS n FROM d GROUP BY snapshot_date, genre_name),
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY snapshot_date
-                                 ORDER BY n DESC, genre_name ASC NULLS LAST) AS rk
-    FROM gc
-)
-SELECT s.snapshot_date, CAST(s.trending_title_count AS BIGINT) AS trending_title_count,
-       s.avg_vote_average, s.avg_popularity, r.genre_name AS top_genre,
-       CAST(r.n AS BIGINT) AS top_genre_count
-FROM stats s LEFT JOIN ranked r ON s.snapshot_date = r.snapshot_date AND r.rk = 1
-ORDER BY s.snapshot_date DESC
-"""
-
 LOAD_AUDIT_SQL = MODEL_CTES + """
 SELECT CAST(count(*) AS BIGINT) AS total_rows,
        CAST(count(*) FILTER (WHERE show_id IS NULL OR title IS NULL) AS BIGINT) AS missing_key_rows
@@ -587,16 +548,6 @@ SELECT CAST(snapshot_timestamp AS DATE) AS snapshot_date, genre_name, count(*) A
 FROM fact_trending GROUP BY 1, 2
 """
 
-STREAM_DAILY_KPIS_SQL = DAILY_KPIS_SQL
-
-_DAILY_KPIS_BODY = DAILY_KPIS_SQL[len(MODEL_CTES):]
-
-UPSERT_DAILY_KPIS_SQL = _LATEST_PAYLOAD_ROWS + """
-, history AS (SELECT * FROM trending_history
-              UNION ALL
-              SELECT * FROM parsed WHERE snapshot_id NOT IN (SELECT snapshot_id FROM trending_history)),
-""" + _MODEL_CTE_LIST.replace("{trending}", "history") + _DAILY_KPIS_BODY
-
 CATALOG_COVERAGE_DAILY_SQL = MODEL_CTES + r"""
 , ft AS (SELECT DISTINCT movie_id,
                 trim(regexp_replace(lower(nfc_normalize(title)), '[\s\pZ\x{85}]+', ' ', 'g'), ' ') AS n

@@ -19,7 +19,7 @@ CATALOG_FIELD_POSITIONS = (
     ("rating", 9), ("duration", 10), ("listed_in", 11), ("country", 6),
 )
 
-_YEAR_TEXT = r"^[+-]?[0-9]+$"
+_YEAR_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _year_text(records: DataFrame) -> Column:

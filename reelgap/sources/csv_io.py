@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _NULL_MARKER = "\u0001"
+# A text of null markers only is written with one more, so that it is not read as NULL.
+_ONLY_MARKERS = r"\A\x01+\z"
+_INTEGER_ARRAY = r"\A\s*\[\s*((-?[0-9]+|null)\s*(,\s*(-?[0-9]+|null)\s*)*)?\]\s*\z"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -46,6 +49,9 @@ def _encode(df: DataFrame) -> DataFrame:
         if isinstance(field.dataType, T.ArrayType):
             text = F.regexp_replace(F.to_json(F.col(field.name)), ",", ", ")
             cols.append(text.alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            marked = F.col(field.name).rlike(_ONLY_MARKERS)
+            cols.append(F.when(marked, F.concat(F.lit(_NULL_MARKER), field.name)).otherwise(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
@@ -77,11 +83,12 @@ def decode(text: DataFrame, schema: T.StructType, strict: bool) -> DataFrame:
         raw = F.col(field.name)
         dtype = field.dataType
         if isinstance(dtype, T.StringType):
-            cols.append(raw.alias(field.name))
+            marked = raw.rlike(_ONLY_MARKERS)
+            cols.append(F.when(marked, F.substring(raw, 2, 1 << 30)).otherwise(raw).alias(field.name))
             continue
         if isinstance(dtype, T.ArrayType):
             value = F.from_json(raw, dtype)
-            bad = raw.isNotNull() & (value.isNull() | ~F.trim(raw).rlike(r"^\[.*\]$"))
+            bad = raw.isNotNull() & (value.isNull() | ~raw.rlike(_INTEGER_ARRAY))
         elif isinstance(dtype, T.TimestampNTZType):
             shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
             value = F.when(raw.rlike(shape), raw.try_cast("timestamp_ntz"))

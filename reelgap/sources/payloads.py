@@ -131,13 +131,13 @@ def classify_genre_payloads(landed: DataFrame) -> DataFrame:
             .withColumn("reason", genre_payload_reason(F.col("body"))))
 
 
-def parse_genre_payloads(landed: DataFrame) -> DataFrame:
-    """Lookup rows (genre_id, genre_name) from every valid genre file, names unchanged."""
+def parse_genre_payloads(landed: DataFrame, *keep: str) -> DataFrame:
+    """Lookup rows (genre_id, genre_name) from every valid genre file, after the file columns to ``keep``."""
     schema = schemas.T.StructType([
         schemas.T.StructField("genres", schemas.T.ArrayType(schemas.GENRE_ENTRY))])
     valid = classify_genre_payloads(landed).where(F.col("reason").isNull())
-    return (valid.select(F.explode(F.from_json("body", schema)["genres"]).alias("g"))
-            .select(F.col("g.id").alias("genre_id"), F.col("g.name").alias("genre_name")))
+    return (valid.select(*keep, F.explode(F.from_json("body", schema)["genres"]).alias("g"))
+            .select(*keep, F.col("g.id").alias("genre_id"), F.col("g.name").alias("genre_name")))
 
 
 def list_landed_files(landed: DataFrame) -> DataFrame:
@@ -170,7 +170,8 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
     popularity, then full-joined on that pair; only snapshots present on both
     sides are kept.
     """
-    payload_rows = parse_trending_results(latest_valid_payloads(landed))
+    latest = latest_valid_payloads(landed)
+    payload_rows = parse_trending_results(latest)
     if payload_rows.sparkSession.sparkContext.getCheckpointDir():
         # parsed once, read three times below
         payload_rows = payload_rows.checkpoint(eager=True)
@@ -181,7 +182,8 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
                 .agg(F.max("popularity").alias(f"{tag}_pop"))
                 .withColumn(f"{tag}_seen", F.lit(True)))
 
-    payload_ids = payload_rows.select("snapshot_id").distinct()
+    # from the files, not their rows: a file with an empty results list counts too
+    payload_ids = latest.select("snapshot_id").distinct()
     both_ids = history.select("snapshot_id").join(payload_ids, "snapshot_id", "left_semi").distinct()
     # only replayed snapshots matter: cut the history down to them before folding it
     stored = per_title(lookup_join(history, payload_ids, "snapshot_id", "left_semi"), "h")

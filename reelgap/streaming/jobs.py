@@ -25,11 +25,15 @@ from reelgap.streaming.sinks import KeyedTable
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema,
                       max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder`` (``name.parquet``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name.parquet`` in ``folder``, one file or a folder of part files.
+
+    A file source takes a folder or a pattern; the pattern here matches just
+    the table's own name, whichever of the two it is.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def read_history_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

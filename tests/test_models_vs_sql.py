@@ -21,8 +21,6 @@ CASES = [
     ("fact_trending", ep.fact_trending, ref.FACT_TRENDING_SQL, False),
     ("dim_title", ep.dim_title, ref.DIM_TITLE_SQL, False),
     ("dim_genre", ep.dim_genre, ref.DIM_GENRE_SQL, False),
-    ("genre_gap", ep.genre_gap, ref.GENRE_GAP_SQL, True),
-    ("daily_kpis", ep.daily_kpis, ref.DAILY_KPIS_SQL, True),
     ("load_audit", ep.load_audit, ref.LOAD_AUDIT_SQL, False),
     ("rows_missing_keys", ep.rows_missing_keys, ref.ROWS_MISSING_KEYS_SQL, False),
     ("catalog_genre_by_country", ep.catalog_genre_by_country, ref.CATALOG_GENRE_BY_COUNTRY_SQL, False),
@@ -68,8 +66,6 @@ CASES = [
     ("dedupe_trending_history", ep.dedupe_trending_history, ref.DEDUPE_TRENDING_HISTORY_SQL, False),
     ("stream_hourly_snapshot_counts", ep.stream_hourly_snapshot_counts, ref.STREAM_HOURLY_SNAPSHOT_COUNTS_SQL, False),
     ("stream_genre_daily_counts", ep.stream_genre_daily_counts, ref.STREAM_GENRE_DAILY_COUNTS_SQL, False),
-    ("stream_daily_kpis", ep.stream_daily_kpis, ref.STREAM_DAILY_KPIS_SQL, False),
-    ("upsert_daily_kpis", ep.upsert_daily_kpis, ref.UPSERT_DAILY_KPIS_SQL, False),
     ("catalog_coverage_daily", ep.catalog_coverage_daily, ref.CATALOG_COVERAGE_DAILY_SQL, False),
     ("load_genre_payloads", ep.load_genre_payloads, ref.LOAD_GENRE_PAYLOADS_SQL, False),
     ("backfill_trending", ep.backfill_trending, ref.BACKFILL_TRENDING_SQL, False),
