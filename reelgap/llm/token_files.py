@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -28,54 +29,74 @@ BLOCK_SCHEMA = ("part int, block int, doc_ids array<bigint>, lengths array<bigin
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
 
-class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins across white space.
+class ChunkIds(dict):
+    """Ids of white-space-separated chunks, worked out when first asked for.
 
-    Ids are looked up per white-space-separated chunk and only new chunks go
-    through the tokenizer.  A text whose lower-casing or normalisation depends on
-    more than single characters, or that holds special tokens, is encoded whole.
+    Two generations of bounded size are held: when the younger one is full it
+    becomes the older one, from which chunks that are still in use come back.
     """
 
-    PLAIN = re.compile("[!-~ß-öø-ÿ]+")
+    MOST = 300_000
+    LETTERS_AND_SIGNS = re.compile("[!-~ß-öø-ÿ]+")
     PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
-    MOST_CHUNKS = 600_000
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.size = self.tokenizer.get_vocab_size()
-        self.dtype = np.uint16 if self.size <= 1 << 16 else np.uint32
-        self.model = self.tokenizer.model
+    def __init__(self, tokenizer: Tokenizer, code: str):
+        super().__init__()
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, code
         to_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {code: to_letters(chr(code))[0][0] for code in range(33, 256)}
-        self.known: dict[str, bytes] = {}
-
-    def _chunk(self, chunk: str) -> bytes:
-        """Ids of a chunk; one of Latin letters, digits and signs is parted here, any other by the tokenizer."""
-        if self.PLAIN.fullmatch(chunk):
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = self._encode(chunk)
+        if len(self) >= self.MOST:
+            self.older = dict(self)
+            self.clear()
+        self[chunk] = ids
+        return ids
+
+    def _encode(self, chunk: str) -> bytes:
+        """A chunk of Latin letters, digits and signs is parted here, any other by the tokenizer."""
+        if chunk.isascii() and chunk.isalpha():
+            return array(self.code, [token.id for token in self.model.tokenize(chunk)]).tobytes()
+        if self.LETTERS_AND_SIGNS.fullmatch(chunk):
             pieces = self.PIECE.findall(chunk)
             if len(pieces) > 1:
-                return b"".join([self.known.get(p) or self._chunk(p) for p in pieces])
-            letters = chunk if chunk.isascii() else chunk.translate(self.letters)
-            ids = [token.id for token in self.model.tokenize(letters)]
-        else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+                return b"".join([self[p] for p in pieces])
+            return array(self.code, [token.id for token in self.model.tokenize(chunk.translate(self.letters))]).tobytes()
+        return array(self.code, self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
+
+class WordTokenizer:
+    """Encodes texts with a tokenizer that never joins across white space.
+
+    A text whose lower-casing or normalisation depends on more than single
+    characters, or that holds special tokens, is encoded whole; any other is
+    looked up chunk by chunk.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)
+        self.known = ChunkIds(self.tokenizer, self.dtype.char)
+
+    @staticmethod
+    def _simple(text: str, lowered: str) -> bool:
+        try:
+            text.encode("latin-1")
+            return "<|" not in text
+        except UnicodeEncodeError:
+            return "<|" not in text and "Σ" not in text and all(unicodedata.is_normalized("NFC", t) for t in (text, lowered))
 
     def encode(self, text: str) -> np.ndarray:
         lowered = text.lower()
-        if "<|" in text or "Σ" in text or not (
-                lowered.isascii() or unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lowered)):
+        if not self._simple(text, lowered):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         chunks = lowered.replace("\n", " ").split(" ")
-        try:
-            data = b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            if len(self.known) > self.MOST_CHUNKS:
-                self.known.clear()
-            for chunk in {c for c in chunks if c not in self.known}:
-                self.known[chunk] = self._chunk(chunk)
-            data = b"".join(map(self.known.__getitem__, chunks))
-        return np.frombuffer(data, self.dtype)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), self.dtype)
 
 
 def write_token_blocks(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1) -> None:
