@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
-from reelgap.jobs import history, incremental, refresh
+from reelgap.jobs import feed_log, history, incremental, refresh, titles
 from reelgap.jobs.history import HistoryStore
 from reelgap.jobs.warehouse import Warehouse
 from reelgap.plans import catalog_reports as cr
@@ -21,6 +21,7 @@ from reelgap.plans import forecast, marts, quality
 from reelgap.plans import sketches as sk
 from reelgap.plans import trending_reports as tr
 from reelgap.plans.models import Models
+from reelgap.plans.title_links import trending_catalog_links as link_titles
 from reelgap.session import new_run_folder
 from reelgap.sources import csv_io, payloads, tables
 from reelgap.streaming import jobs as streams
@@ -87,8 +88,10 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Every daily KPI row next to every genre gap row, stamped with the load time."""
-    return _models(spark, root).dashboard_summary()
+    """Replace the summary table: every daily KPI row next to every genre gap row, stamped with the load time."""
+    wh = _warehouse(spark, new_run_folder(spark, "summary"))
+    wh.create_namespaces()
+    return wh.save(_models(spark, root).dashboard_summary(), "dashboard", "dashboard_summary")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -447,21 +450,30 @@ def upsert_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def trending_title_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge the latest attributes of each trending title into a dimension."""
-    folder = new_run_folder(spark, "titles")
-    m = _models(spark, root)
-    empty = spark.createDataFrame([], m.stg_trending.select(
-        F.col("movie_id"), F.col("snapshot_timestamp").alias("last_seen"),
-        *incremental.DIM_COLUMNS[2:]).schema)
-    merged = incremental.merge_title_dimension(empty, incremental.latest_title_rows(m.stg_trending))
-    merged.write.parquet(f"{folder}/dim_trending_title")
-    return spark.read.parquet(f"{folder}/dim_trending_title")
+    wh = _warehouse(spark, new_run_folder(spark, "titles"))
+    return titles.update_latest_titles(wh, _models(spark, root).stg_trending)
+
+
+def trending_title_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a trending title's attributes with the time span in which it held."""
+    wh = _warehouse(spark, new_run_folder(spark, "title-versions"))
+    return titles.update_title_versions(wh, _models(spark, root).stg_trending)
+
+
+def feed_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Load both landed feeds; one row per file tells what became of it."""
+    folder = new_run_folder(spark, "feeds")
+    wh = _warehouse(spark, folder)
+    wh.create_raw_tables()
+    wh.save(tables.genre_list(spark, root), "raw", "genres")
+    return feed_log.load_feeds(wh, _history_store(spark, folder, root), tables.landed_payloads(spark, root))
 
 
 def dedupe_trending_history(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the history without exactly repeated rows, partitioned by day."""
-    path = f"{new_run_folder(spark, 'dedupe')}/history"
-    history.dedupe_history(tables.trending_history(spark, root), path)
-    return history.read_day_partitioned(spark, path)
+    """Replace the stored history by its rows without exact repeats."""
+    wh = _warehouse(spark, new_run_folder(spark, "dedupe"))
+    wh.create_namespaces()
+    return wh.save(history.dedupe_history(tables.trending_history(spark, root)), "raw", "trending_history")
 
 
 def export_trending_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -534,8 +546,19 @@ def stream_ingest_history(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
+def stream_title_rank_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Rank movement per snapshot maintained from the history read as a stream."""
+    folder = new_run_folder(spark, "stream-ranks")
+    keys = ["snapshot_date", "snapshot_id", "movie_id"]
+    scores = PartitionedKeyedTable(spark, f"{folder}/scores", keys, "snapshot_date", streams.SCORE_SCHEMA)
+    movement = PartitionedKeyedTable(spark, f"{folder}/movement", keys, "snapshot_date", streams.MOVEMENT_SCHEMA)
+    stream = streams.read_table_stream(spark, root, "trending_history", schemas.TRENDING_HISTORY)
+    streams.title_rank_movement(stream, scores, movement, f"{folder}/checkpoint")
+    return movement.read().drop("snapshot_date")
+
+
 def trend_persistence_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train and evaluate whether a title still trends seven days later."""
+    """How likely each current title still trends seven days later, with the model's test figures."""
     return forecast.trend_persistence_model(_models(spark, root).stg_trending)
 
 
@@ -553,3 +576,23 @@ def catalog_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day: trending titles, how many the catalog carries, and that share."""
     m = _models(spark, root)
     return cr.catalog_coverage_daily(m.stg_trending, m.stg_catalog)
+
+
+def catalog_country_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog titles per production country against trending titles by their language's countries."""
+    m = _models(spark, root)
+    return cr.catalog_country_gap(m.stg_catalog, m.stg_trending, tables.language_countries(spark, root))
+
+
+def catalog_missing_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Trending titles the catalog lacks, with their most undersupplied genre."""
+    m = _models(spark, root)
+    return cr.catalog_missing_titles(
+        tr.title_trend_summary(m.stg_trending), cr.trending_in_catalog(m.stg_trending, m.stg_catalog),
+        m.trending_rollup("movie_id").select("movie_id", "genre_name"), m.genre_gap)
+
+
+def trending_catalog_links(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog movie each trending title most likely is, by release year and nearly equal title."""
+    m = _models(spark, root)
+    return link_titles(m.stg_trending, m.stg_catalog)

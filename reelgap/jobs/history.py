@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
-from reelgap.operators.joins import lookup_join
 from reelgap.sources import payloads
 
 HISTORY_COLUMNS = schemas.TRENDING_HISTORY.fieldNames()
+# False for the row that marks a snapshot folder as empty.
+IS_ROW = "snapshot_timestamp is not null or snapshot_date is null"
 
 
 class HistoryStore:
@@ -44,30 +45,49 @@ class HistoryStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    def write_snapshots(self, rows: DataFrame) -> None:
-        """Write rows, replacing exactly the (date, id) snapshot folders they belong to."""
-        (rows.select(*HISTORY_COLUMNS, F.to_date("snapshot_timestamp").alias("snapshot_date"))
-         .repartition("snapshot_date", "snapshot_id")
+    def write_snapshots(self, rows: DataFrame, emptied: DataFrame | None = None) -> int:
+        """Write rows, replacing exactly the (date, id) snapshot folders they belong to; returns their number.
+
+        ``emptied`` lists ids of snapshots that hold no rows from now on.  Such
+        a folder gets one row without a snapshot time, which readers skip.
+        """
+        rows = rows.select(*HISTORY_COLUMNS).checkpoint(eager=True)
+        dated = rows.withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
+        if emptied is not None:
+            dated = dated.unionByName(emptied.select(
+                "snapshot_id", F.to_date(payloads.snapshot_time(F.col("snapshot_id"))).alias("snapshot_date")),
+                allowMissingColumns=True)
+        (dated.repartition("snapshot_date", "snapshot_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", "snapshot_id").parquet(self.path))
+        return rows.count()
 
     def create(self, initial: DataFrame) -> "HistoryStore":
         """Start the store from an existing history table (for example a one-off migration)."""
         self.write_snapshots(initial)
         return self
 
-    def partitioned_with_dates(self) -> DataFrame | None:
-        """The snapshot folders written so far, with their ``snapshot_date``; None before any."""
+    def _day_folders(self, first_day: dt.date, last_day: dt.date) -> list[str]:
+        """Folders of the days written in a range; lists the store's top level only."""
         if not self._exists(self.path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        first, last = f"snapshot_date={first_day}", f"snapshot_date={last_day}"
+        return [f"{self.path}/{name}" for name in names if first <= name <= last]
+
+    def partitioned(self, *folders: str) -> DataFrame | None:
+        """The snapshot folders written so far (or those below ``folders``), None before the first write.
+
+        A snapshot that a reload left empty has one row, without a snapshot time.
+        """
+        if not folders and not self._exists(self.path):
             return None
         schema = schemas.T.StructType(schemas.TRENDING_HISTORY.fields
                                       + [schemas.T.StructField("snapshot_date", schemas.T.DateType())])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
-
-    def partitioned(self) -> DataFrame | None:
-        """The snapshot folders written so far, or None before the first write."""
-        written = self.partitioned_with_dates()
-        return None if written is None else written.select(*HISTORY_COLUMNS)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*(folders or [self.path]))
 
     def read(self) -> DataFrame:
         """The whole history with its ten columns."""
@@ -75,11 +95,12 @@ class HistoryStore:
         if written is None:
             return self.base if self.base is not None else \
                 self.spark.createDataFrame([], schemas.TRENDING_HISTORY)
+        rows = written.where(IS_ROW).select(*HISTORY_COLUMNS)
         if self.base is None:
-            return written
+            return rows
         replaced = written.select("snapshot_id").distinct()
-        kept = lookup_join(self.base, replaced, "snapshot_id", "left_anti").select(*HISTORY_COLUMNS)
-        return kept.unionByName(written)
+        kept = self.base.join(replaced, "snapshot_id", "left_anti").select(*HISTORY_COLUMNS)
+        return kept.unionByName(rows)
 
     def snapshot_ids(self) -> DataFrame:
         return self.read().select("snapshot_id").distinct()
@@ -87,15 +108,14 @@ class HistoryStore:
     def snapshot_ids_between(self, first_day, last_day) -> DataFrame:
         """Distinct snapshot ids stored on days ``first_day`` to ``last_day``.
 
-        Only that slice of the history is read: the written folders are
-        pruned on their ``snapshot_date`` partition, and the base table gets a
-        snapshot-time range that Parquet row-group statistics can skip on.
+        Only that slice of the history is listed and read: the folders of those
+        days, and of the base table a snapshot-time range that Parquet
+        row-group statistics can skip on.
         """
         parts = []
-        written = self.partitioned_with_dates()
-        if written is not None:
-            parts.append(written.where(F.col("snapshot_date").between(first_day, last_day))
-                         .select("snapshot_id"))
+        folders = self._day_folders(first_day, last_day)
+        if folders:
+            parts.append(self.partitioned(*folders).where(IS_ROW).select("snapshot_id"))
         if self.base is not None:
             start = F.lit(first_day).cast("timestamp_ntz")
             end = F.date_add(F.lit(last_day), 1).cast("timestamp_ntz")
@@ -152,14 +172,11 @@ def ingest_trending_payloads(store: HistoryStore, landed: DataFrame) -> dict[str
     only makes the next run re-read files whose snapshots are now stored.
     """
     todo = landed.join(store.processed_ids(), "payload_id", "left_anti")
-    todo = todo.checkpoint(eager=True) if store.spark.sparkContext.getCheckpointDir() else todo
+    todo = todo.checkpoint(eager=True)
     rejected = payloads.quarantine_bad_payloads(todo)
     lo, hi = landed_day_range(todo)
     known = store.snapshot_ids_between(lo, hi) if lo is not None else store.snapshot_ids().limit(0)
-    rows = new_snapshot_rows(known, todo)
-    added = rows.count()
-    if added:
-        store.write_snapshots(rows)
+    added = store.write_snapshots(new_snapshot_rows(known, todo))
     bad = rejected.count()
     if bad:
         rejected.write.mode("append").parquet(store.quarantine_path)
@@ -173,28 +190,19 @@ def backfill_trending(store: HistoryStore, landed: DataFrame, start: dt.date, en
     Only the reloaded snapshot folders are overwritten; in-range snapshots
     without a valid file and everything outside the range stay as they are.
     Running it again gives the same history.  A valid file with an empty
-    results list writes no rows, so it leaves its stored snapshot in place.
+    results list leaves its snapshot without rows.
     """
     latest = payloads.latest_valid_payloads(landed)
     day = F.to_date(payloads.snapshot_time(F.col("snapshot_id")))
     in_range = latest.where((day >= F.lit(start)) & (day <= F.lit(end)))
-    rows = payloads.parse_trending_results(in_range)
-    rows = rows.checkpoint(eager=True) if store.spark.sparkContext.getCheckpointDir() else rows
-    count = rows.count()
-    if count:
-        store.write_snapshots(rows)
-    return count
-
-
-def dedupe_history(history: DataFrame, path: str) -> None:
-    """Write the history with exactly repeated rows removed, partitioned by snapshot date."""
-    (history.distinct()
-     .withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
-     .repartition("snapshot_date", "snapshot_id")
-     .write.mode("overwrite").partitionBy("snapshot_date").parquet(path))
-
-
-def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    schema = schemas.T.StructType(schemas.TRENDING_HISTORY.fields
-                                  + [schemas.T.StructField("snapshot_date", schemas.T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
+    emptied = in_range.where(F.size(payloads.elements(F.col("body"), "results")) == 0).select("snapshot_id")
+    return store.write_snapshots(payloads.parse_trending_results(in_range), emptied)
+
+
+def dedupe_history(history: DataFrame) -> DataFrame:
+    """The history without exact repeats, in time order over the files it is written to.
+
+    Equal rows have equal times, so one range shuffle both sorts and
+    deduplicates, and readers of a few days skip the other files.
+    """
+    return history.repartitionByRange("snapshot_timestamp").distinct()

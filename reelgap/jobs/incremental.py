@@ -17,13 +17,11 @@ def upsert_daily_kpis(kpi_table: DataFrame, history: DataFrame, new_rows: DataFr
                       genre_list: DataFrame) -> DataFrame:
     """Daily KPIs after ``new_rows`` join ``history``, recomputing only the days they touch.
 
-    The touched days are at most one row per calendar day, so they are
-    broadcast to the history scan; a history partitioned by day is then
-    pruned to those days.  Untouched days keep their stored rows.
+    Untouched days keep their stored rows.
     """
     days = touched_days(new_rows)
     history_days = history.withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
-    affected = (history_days.join(F.broadcast(days), "snapshot_date", "left_semi")
+    affected = (history_days.join(days, "snapshot_date", "left_semi")
                 .drop("snapshot_date"))
     extended = affected.unionByName(new_rows.select(*affected.columns))
     facts = marts.fact_trending(intermediate.trending_genres(

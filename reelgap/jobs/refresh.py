@@ -17,21 +17,27 @@ from reelgap.jobs.history import HistoryStore, ingest_trending_payloads
 from reelgap.jobs.warehouse import Warehouse
 from reelgap.plans import intermediate, marts, quality, staging
 from reelgap.sources import payloads
-from reelgap.sources.catalog_csv import load_catalog_rows, skipped_catalog_rows
+from reelgap.sources.catalog_csv import load_catalog_rows
 
 
 def load_catalog(wh: Warehouse, catalog_records: DataFrame) -> dict:
     """Bootstrap load: replace ``raw.catalog`` with the loadable records, by field position.
 
     Creates the namespaces and raw tables when absent; a full refresh, so
-    loading twice leaves the same table.  Returns the loaded and skipped
-    counts and the post-load audit.
+    loading twice leaves the same table.  Records may have a column ``damaged``;
+    those where it is true are skipped, too.  Returns the loaded and skipped
+    counts and the post-load audit, which ``raw.catalog_loads`` keeps.
     """
     wh.create_raw_tables()
-    loaded = wh.save(load_catalog_rows(catalog_records), "raw", "catalog")
+    whole = catalog_records.where("not damaged") if "damaged" in catalog_records.columns else catalog_records
+    loaded = wh.save(load_catalog_rows(whole), "raw", "catalog")
     audit = quality.load_audit(loaded).first()
-    return {"loaded": audit["total_rows"], "skipped": skipped_catalog_rows(catalog_records).count(),
-            "missing_key_rows": audit["missing_key_rows"]}
+    records = catalog_records.agg(F.count(F.struct(*catalog_records.columns))).first()[0]
+    report = {"loaded": audit["total_rows"], "skipped": records - audit["total_rows"],
+              "missing_key_rows": audit["missing_key_rows"]}
+    wh.append(wh.spark.createDataFrame([tuple(report.values())], "loaded bigint, skipped bigint, missing_key_rows bigint"),
+              "raw", "catalog_loads")
+    return report
 
 
 def refresh_models(wh: Warehouse, raw_catalog: DataFrame, raw_trending: DataFrame,

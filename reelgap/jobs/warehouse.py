@@ -95,9 +95,14 @@ class Warehouse:
 
     def _point(self, ns: str, table: str, path: str) -> None:
         name = f"{self.namespace(ns)}.{table}"
+        columns = lambda df: [(f.name, f.dataType) for f in df.schema]
         if self._registered(ns, table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        else:
+            if columns(self.spark.table(name)) == columns(self.spark.read.parquet(path)):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            else:
+                # only the catalog entry goes: the files of an external table stay
+                self.spark.sql(f"DROP TABLE {name}")
+        if not self._registered(ns, table):
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {name}")
 
@@ -125,6 +130,12 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.namespace(ns)}.{table}")
         return self.table(ns, table)
 
+    def stored(self, ns: str, table: str) -> DataFrame | None:
+        """The table as it stands, or None when nothing was ever saved to it."""
+        self.create_namespaces()
+        self.register(ns, table)
+        return self.table(ns, table) if self._registered(ns, table) else None
+
     def table(self, ns: str, table: str) -> DataFrame:
         return self.spark.table(f"{self.namespace(ns)}.{table}")
 

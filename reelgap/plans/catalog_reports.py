@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgap.functions.text import normalize_title, recode
+from reelgap.functions.text import clean, normalize_title, recode
 from reelgap.functions.vocab import CATALOG_GENRE_MAP
 from reelgap.operators.shares import count_gap
 
@@ -143,3 +143,46 @@ def catalog_coverage_daily(stg_trending: DataFrame, stg_catalog: DataFrame) -> D
             .agg(F.count(F.lit(1)).alias("trending_titles"),
                  F.count_if(F.coalesce("carried", F.lit(False))).alias("catalog_titles"))
             .withColumn("coverage", F.col("catalog_titles") / F.col("trending_titles")))
+
+
+def catalog_country_gap(stg_catalog: DataFrame, stg_trending: DataFrame, language_countries: DataFrame) -> DataFrame:
+    """Share of catalog titles per production country against trending titles by their language's countries.
+
+    A trending title counts in each country by the share of its language's
+    films made there; one whose languages the lookup does not know counts as
+    'Unknown'.  Titles are counted per language before the lookup is joined.
+    """
+    lookup = (language_countries
+              .select(clean("language").alias("original_language"), clean("country").alias("country"), "film_share")
+              .dropna().groupBy("original_language", "country").agg(F.max("film_share").alias("film_share")))
+    known = lookup.select("original_language", F.lit(1).alias("known")).distinct()
+    titles = stg_trending.select("movie_id", "original_language").distinct()
+    by_country = (titles.groupBy("original_language").agg(F.count(F.lit(1)).alias("n")).join(lookup, "original_language")
+                  .select("country", (F.col("n") * F.col("film_share")).alias("n")))
+    unknown = (titles.join(known, "original_language", "left").groupBy("movie_id").agg(F.max("known").alias("known"))
+               .where("known is null").agg(F.count(F.lit(1)).cast("double").alias("n")).where("n > 0")
+               .select(F.lit("Unknown").alias("country"), "n"))
+    trending = by_country.unionByName(unknown).groupBy("country").agg(F.sum("n").alias("trending_titles"))
+    catalog = stg_catalog.groupBy("country").agg(F.count_distinct("show_id").alias("catalog_titles"))
+    everything = Window.partitionBy()
+    share = lambda c: F.try_divide(F.col(c).cast("double"), F.sum(c).over(everything))
+    return (catalog.join(trending, "country", "full").fillna(0, ["catalog_titles", "trending_titles"])
+            .select("country", "catalog_titles", "trending_titles", share("catalog_titles").alias("catalog_share"),
+                    share("trending_titles").alias("trending_share"))
+            .withColumn("share_gap", F.col("trending_share") - F.col("catalog_share")))
+
+
+def catalog_missing_titles(title_summary: DataFrame, matches: DataFrame, title_genres: DataFrame,
+                           genre_gap: DataFrame) -> DataFrame:
+    """Trending titles the catalog lacks, with their most undersupplied genre.
+
+    ``title_genres`` has each title's genre names, ``matches`` the titles found
+    in the catalog.  Of genres with equal gaps the smallest name counts.
+    """
+    gaps = genre_gap.where("genre_name is not null and share_gap is not null").select("genre_name", "share_gap")
+    worst = (title_genres.join(gaps, "genre_name").groupBy("movie_id")
+             .agg(F.min(F.struct((-F.col("share_gap")).alias("order"), "genre_name", "share_gap")).alias("worst")))
+    return (title_summary.join(matches.select("movie_id").distinct(), "movie_id", "left_anti")
+            .join(worst, "movie_id", "left")
+            .select("movie_id", F.col("latest_title").alias("title"), "days_trending", "peak_popularity",
+                    F.col("worst.genre_name").alias("gap_genre"), "worst.share_gap"))

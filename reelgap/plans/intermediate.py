@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.operators.joins import lookup_join
 
 
 def catalog_genres(stg: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def trending_genres(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame
     exploded = stg_trending.select(
         "movie_id", "title", "release_date", "popularity", "vote_average", "vote_count",
         "original_language", "snapshot_timestamp", F.explode("genre_ids").alias("genre_id"))
-    joined = lookup_join(exploded, stg_genres, "genre_id", "left")
+    joined = exploded.join(stg_genres, "genre_id", "left")
     return joined.select("movie_id", "title", "release_date", "popularity", "vote_average",
                          "vote_count", "original_language", "snapshot_timestamp", "genre_id",
                          "genre_name")

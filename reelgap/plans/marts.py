@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelgap.functions.text import recode
 from reelgap.functions.vocab import CATALOG_GENRE_MAP, TRENDING_GENRE_MAP
-from reelgap.operators.joins import lookup_join
 from reelgap.operators.shares import count_gap
 
 
@@ -78,7 +77,7 @@ def fact_trending_rollup(stg_trending: DataFrame, stg_genres: DataFrame,
                 F.sum("vote_average").alias("vote_sum"),
                 F.count("vote_average").alias("vote_n")))
     exploded = pre.select(*names, F.explode("genre_ids").alias("genre_id"), *MEASURES)
-    joined = lookup_join(exploded, stg_genres, "genre_id", "left")
+    joined = exploded.join(stg_genres, "genre_id", "left")
     if cluster_by:
         joined = joined.repartition(*cluster_by)
     return (joined.groupBy(*names, recode("genre_name", mapping).alias("genre_name"))

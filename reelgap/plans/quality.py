@@ -55,25 +55,20 @@ def trending_load_audit(history: DataFrame) -> DataFrame:
 
 
 def snapshot_quality_report(history: DataFrame, genre_list: DataFrame) -> DataFrame:
-    """Per snapshot: rows, distinct rows and counts of each defect, in one pass over the history.
+    """Per snapshot: rows, distinct rows and counts of each defect, repeats weighed in.
 
     Grouping over all columns first folds exact repeats, so the per-snapshot
-    pass weighs each distinct row by its multiplicity.  Unknown genre
-    references are counted per row against the ids the lookup can name: a
-    size-checked set (the lookup holds tens of ids), inlined as a literal
-    array so the count is a plain expression inside that same pass.
+    pass weighs each distinct row by its multiplicity.  Genre references that
+    the lookup cannot name are counted once per distinct id list.
     """
-    from reelgap.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast
     known = (genre_list.where(F.col("genre_id").isNotNull()
                               & (F.trim(F.coalesce("genre_name", F.lit(""))) != ""))
              .select("genre_id").distinct())
-    if not fits_broadcast(known, MAX_BROADCAST_ROWS):
-        raise ValueError("genre lookup is larger than the broadcast bound")
-    known_ids = F.array(*[F.lit(r[0]) for r in known.collect()]).cast("array<bigint>")
-    grouped = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
-    unknown_in_row = F.size(F.filter(
-        F.coalesce("genre_ids", F.array().cast("array<bigint>")),
-        lambda g: F.coalesce(~F.array_contains(known_ids, g), F.lit(True))))
+    unknown = (history.select("genre_ids").distinct().select("genre_ids", F.explode("genre_ids").alias("genre_id"))
+               .join(known, "genre_id", "left_anti")
+               .groupBy("genre_ids").agg(F.count(F.lit(1)).alias("unknown")))
+    grouped = (history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
+               .join(unknown, "genre_ids", "left"))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
@@ -85,7 +80,7 @@ def snapshot_quality_report(history: DataFrame, genre_list: DataFrame) -> DataFr
         weighted(F.col("movie_id").isNull()).alias("null_id_rows"),
         weighted(F.col("title").isNull() | (F.trim("title") == "")).alias("blank_title_rows"),
         weighted(F.col("genre_ids").isNull() | (F.size("genre_ids") == 0)).alias("no_genre_rows"),
-        F.sum(unknown_in_row * F.col("n")).cast("long").alias("unknown_genre_refs"),
+        F.sum(F.coalesce("unknown", F.lit(0)) * F.col("n")).cast("long").alias("unknown_genre_refs"),
         weighted(F.col("popularity").isNull()).alias("null_popularity_rows"))
 
 
@@ -108,7 +103,6 @@ def unknown_genre_ids(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFra
     and the first and last snapshot time, so the explode and the anti-join
     see one row per title and list rather than one per snapshot.
     """
-    from reelgap.operators.joins import lookup_join
     per_list = (stg_trending.groupBy("movie_id", "genre_ids")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.min("snapshot_timestamp").alias("first_seen"),
@@ -117,7 +111,7 @@ def unknown_genre_ids(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFra
                             F.explode("genre_ids").alias("genre_id"))
             .where(F.col("genre_id").isNotNull()))
     known = stg_genres.select("genre_id").distinct()
-    return (lookup_join(refs, known, "genre_id", "left_anti")
+    return (refs.join(known, "genre_id", "left_anti")
             .groupBy("genre_id")
             .agg(F.sum("n").alias("occurrences"),
                  F.count_distinct("movie_id").alias("distinct_titles"),

@@ -14,7 +14,6 @@ from reelgap.functions.text import recode
 from reelgap.functions.vocab import TRENDING_GENRE_MAP
 from reelgap.operators.sequence import previous_key
 from reelgap.operators.shares import count_gap
-from reelgap.operators.joins import lookup_join
 from reelgap.plans.marts import fact_trending_rollup, kpis_from_rollup
 
 
@@ -171,7 +170,7 @@ def vote_weighted_rating_by_genre(stg_trending: DataFrame, stg_genres: DataFrame
                      F.sum(F.when(both, F.col("vote_average") * F.col("vote_count"))).alias("wv"),
                      F.sum(F.when(both, F.col("vote_count"))).alias("v")))
     exploded = per_list.select(F.explode("genre_ids").alias("genre_id"), "n", "wv", "v")
-    named = lookup_join(exploded, stg_genres, "genre_id", "left")
+    named = exploded.join(stg_genres, "genre_id", "left")
     return (named.groupBy(recode("genre_name", TRENDING_GENRE_MAP).alias("genre_name"))
             .agg(F.sum("n").alias("rows"),
                  F.try_divide(F.sum("wv"), F.nullif(F.sum("v").cast("double"), F.lit(0.0)))
@@ -231,26 +230,25 @@ def popularity_spikes(stg_trending: DataFrame) -> DataFrame:
                            & (F.col("peak_popularity") >= 2 * F.col("prev_peak")))
 
 
-def title_rank_movement(history: DataFrame) -> DataFrame:
-    """Each title's popularity rank per snapshot and its change since the preceding snapshot.
+def title_scores(history: DataFrame) -> DataFrame:
+    """One row per snapshot and title: its largest popularity (``score``) and the snapshot time (``ts``)."""
+    return (history.groupBy("snapshot_id", "movie_id")
+            .agg(F.max("popularity").alias("score"), F.min("snapshot_timestamp").alias("ts")))
+
 
-    The history is folded once to (snapshot, title) with the largest
-    popularity and the snapshot time, and that fold is checkpointed: the
-    snapshot order (over every snapshot, including those without a usable
-    row) and the ranks both read it.  Ranks are windows over one snapshot
-    (about ten titles).  The preceding snapshot comes from ``previous_key``,
-    and the previous rank from an equi-join on (snapshot, title): the hot
-    title is spread over its snapshots instead of landing in one window.
+def rank_movement(scores: DataFrame) -> DataFrame:
+    """Ranks per snapshot and their change since the preceding snapshot, from saved ``title_scores``.
+
+    The snapshot order covers every snapshot, including those without a usable
+    row.  Ranks are windows over one snapshot (about ten titles).  The previous
+    rank comes from an equi-join on (snapshot, title), so a title that is in
+    every snapshot is spread over them instead of landing in one window.
     """
-    folded = (history.groupBy("snapshot_id", "movie_id")
-              .agg(F.max("popularity").alias("score"), F.min("snapshot_timestamp").alias("ts")))
-    if folded.sparkSession.sparkContext.getCheckpointDir():
-        folded = folded.checkpoint(eager=True)
-    scores = folded.where(F.col("movie_id").isNotNull() & F.col("score").isNotNull())
-    ranked = scores.select(
+    usable = scores.where(F.col("movie_id").isNotNull() & F.col("score").isNotNull())
+    ranked = usable.select(
         "snapshot_id", "movie_id", "score",
         F.rank().over(Window.partitionBy("snapshot_id").orderBy(F.desc("score"))).alias("rank"))
-    snapshots = folded.groupBy("snapshot_id").agg(F.min("ts").alias("ts"))
+    snapshots = scores.groupBy("snapshot_id").agg(F.min("ts").alias("ts"))
     prev_of = previous_key(snapshots, "snapshot_id", "ts", "prev_snapshot_id")
     prev_rank = ranked.select(F.col("snapshot_id").alias("prev_snapshot_id"), "movie_id",
                               F.col("rank").alias("prev_rank"))
@@ -261,20 +259,27 @@ def title_rank_movement(history: DataFrame) -> DataFrame:
                     (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change")))
 
 
+def title_rank_movement(history: DataFrame) -> DataFrame:
+    """Each title's popularity rank per snapshot and its change since the preceding snapshot.
+
+    The history is folded once and the fold is checkpointed, as the ranks and
+    the snapshot order both read it.
+    """
+    return rank_movement(title_scores(history).checkpoint(eager=True))
+
+
 def latest_snapshot_daily_kpis(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """Daily KPIs over only the last snapshot taken each day.
 
     Fact rows exist for feed rows with at least one genre id, so the last
-    fact snapshot of a day is the last such feed row's time.  That table has
-    one row per calendar day of history, a bound that grows with the calendar
-    and not with the data, so it is broadcast back to keep only those rows,
-    which are then folded and summarised like ``daily_kpis``.
+    fact snapshot of a day is the last such feed row's time.  Only those rows
+    are folded and summarised like ``daily_kpis``.
     """
     with_facts = stg_trending.where(F.size("genre_ids") > 0)
     last = (with_facts.groupBy(_day().alias("snapshot_date"))
             .agg(F.max("snapshot_timestamp").alias("snapshot_timestamp")))
     kept = (with_facts.withColumn("snapshot_date", _day())
-            .join(F.broadcast(last), ["snapshot_date", "snapshot_timestamp"], "left_semi")
+            .join(last, ["snapshot_date", "snapshot_timestamp"], "left_semi")
             .drop("snapshot_date"))
     rollup = fact_trending_rollup(kept, stg_genres,
                                   [("snapshot_date", _day()), ("movie_id", F.col("movie_id"))],
@@ -386,20 +391,29 @@ def genre_counts_rollup(month_rollup: DataFrame) -> DataFrame:
     return rolled.select("month", "genre_name", level.alias("level"), "rows")
 
 
+def _column_names(genres: list[str | None]) -> dict[str | None, str]:
+    """A column name for each genre; names that differ only in case, or equal the one for NULL, are numbered."""
+    names: dict[str | None, str] = {}
+    used = {"original_language"}
+    for genre in sorted(genres, key=lambda g: (g is not None, g)):
+        base = name = "unknown_genre" if genre is None else genre
+        number = 2
+        while name.lower() in used:
+            name, number = f"{base} ({number})", number + 1
+        used.add(name.lower())
+        names[genre] = name
+    return names
+
+
 def language_genre_pivot(language_rollup: DataFrame) -> DataFrame:
     """Trending fact rows per original language, one column per genre name.
 
     Input: fact rows folded to language x genre (``Models.trending_rollup``).
-    The pivot values are the distinct genre names of that small table, listed
-    once and sorted so the column order is stable; rows without a genre name
-    are counted in ``unknown_genre``.
+    The columns are the distinct genre names of that small table, in name
+    order; rows without a genre name are counted in ``unknown_genre``.
     """
-    rows = language_rollup.select(
-        "original_language", F.coalesce("genre_name", F.lit("unknown_genre")).alias("g"),
-        "fact_rows")
-    if rows.sparkSession.sparkContext.getCheckpointDir():
-        # small (languages x genres); read twice below, computed once
-        rows = rows.checkpoint(eager=True)
-    names = sorted(r[0] for r in rows.select("g").distinct().collect())
-    return (rows.groupBy("original_language").pivot("g", names).agg(F.sum("fact_rows"))
-            .fillna(0, subset=names))
+    rows = language_rollup.select("original_language", "genre_name", "fact_rows").checkpoint(eager=True)
+    names = _column_names([r[0] for r in rows.select("genre_name").distinct().collect()])
+    counts = [F.sum(F.when(F.col("genre_name").eqNullSafe(F.lit(genre)), F.col("fact_rows")).otherwise(0)).alias(name)
+              for genre, name in names.items()]
+    return rows.groupBy("original_language").agg(*counts) if counts else rows.select("original_language")

@@ -46,6 +46,12 @@ RAW_GENRES = T.StructType([
     T.StructField("genre_name", T.StringType()),
 ])
 
+LANGUAGE_COUNTRIES = T.StructType([
+    T.StructField("language", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("film_share", T.DoubleType()),
+])
+
 LANDED_PAYLOADS = T.StructType([
     T.StructField("payload_id", T.LongType()),
     T.StructField("path", T.StringType()),

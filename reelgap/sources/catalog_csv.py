@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from reelgap import schemas
+from reelgap.sources.csv_io import read_csv_records
 
 # Field positions (1-based) in the catalog file for each raw catalog column.
 CATALOG_FIELD_POSITIONS = (
@@ -54,14 +56,8 @@ def skipped_catalog_rows(records: DataFrame) -> DataFrame:
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read catalog CSV files as all-text records.
+    """Records of catalog CSV files as text, with ``damaged``: true where there are not exactly twelve fields.
 
-    One header line; fields may be quoted, with doubled quotes inside and
-    line breaks inside quotes.  The width comes from the header, so extra
-    trailing fields are kept as extra columns and ignored by position.
+    The files have a header line and the encoding of ``csv_io.write_csv``.
     """
-    header = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').csv(path).columns)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    return read_csv_records(spark, path, schemas.CATALOG_RECORD, "damaged")

@@ -106,6 +106,18 @@ def decode(text: DataFrame, schema: T.StructType, strict: bool) -> DataFrame:
     return text.select(*cols)
 
 
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, damaged: str) -> DataFrame:
+    """Typed records, with a column ``damaged`` that tells a wrong number of fields.
+
+    Spark notices one only while it parses whole records, so column pruning is off.
+    """
+    raw = T.StructType([T.StructField(n, T.StringType()) for n in [*schema.fieldNames(), "_corrupt_record"]])
+    text = spark.read.schema(raw).options(**_READ_OPTIONS, columnPruning="false").csv(path)
+    typed = decode(text.withColumn("_corrupt_record", F.col("_corrupt_record").isNotNull().cast("string")),
+                   T.StructType([*schema.fields, T.StructField("_corrupt_record", T.BooleanType())]), strict=False)
+    return typed.withColumnRenamed("_corrupt_record", damaged)
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by ``write_csv`` back with their original types."""
     return decode(read_csv_text(spark, path, schema.fieldNames()), schema, strict=False)

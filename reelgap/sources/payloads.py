@@ -5,9 +5,8 @@ files sit under ``landing/trending/snapshot_id=<yyyyMMdd'T'HHmmss>/`` and
 carry ``{"results": [...]}``; the snapshot time comes from the path only.
 Genre files sit under ``landing/genres/`` and carry ``{"genres": [...]}``.
 
-Bodies are parsed once with ``try_parse_json`` into a VARIANT to classify
-them, and the valid ones with ``from_json`` against a fixed schema, so a
-field of the wrong type nulls that field only.
+Bodies are parsed with ``from_json`` against a fixed schema, so a field of the
+wrong type nulls that field only.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgap import schemas
-from reelgap.operators.joins import lookup_join
 
 TRENDING_PREFIX = "landing/trending/"
 GENRES_PREFIX = "landing/genres/"
 SNAPSHOT_SEGMENT = r"(^|/)snapshot_id=([0-9]{8}T[0-9]{6})(/|$)"
 SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmss"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def snapshot_text(path: Column) -> Column:
     """The ``snapshot_id`` segment of a path when it holds a real time, else NULL.
@@ -46,33 +46,40 @@ def snapshot_instant_utc(text: Column) -> Column:
     return F.to_timestamp(F.concat(text, F.lit("+0000")), "yyyyMMdd'T'HHmmssZ")
 
 
-def _holds_array(parsed: Column, field: str) -> Column:
-    value = F.try_variant_get(parsed, f"$.{field}", "variant")
-    return F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False))
+def is_json(body: Column) -> Column:
+    """True when the text is exactly one JSON value.
 
+    Spark's parser stops after the first value.  A text that parses inside
+    brackets and inside braces has nothing but white space after that value.
+    """
+    in_list = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")),
+                            "value string, _corrupt_record string", STRICT_JSON)
+    return in_list.isNotNull() & in_object["_corrupt_record"].isNull()
 
-def trending_reason(path: Column, body: Column, parsed: Column | None = None) -> Column:
-    """Why a trending file cannot be loaded, first reason that applies; NULL when valid.
 
-    ``parsed`` is the body as a VARIANT (``try_parse_json``), when already computed.
-    """
-    parsed = F.try_parse_json(body) if parsed is None else parsed
-    return (F.when(snapshot_text(path).isNull(), F.lit("bad_path"))
-            .when(body.isNull() | body.rlike(r"^(?U)\s*$"), F.lit("empty"))
-            .when(parsed.isNull(), F.lit("malformed_json"))
-            .when(~_holds_array(parsed, "results"), F.lit("no_results")))
+def elements(body: Column, field: str) -> Column:
+    """The array in ``field`` of a JSON object, each element as text; NULL when there is none."""
+    wrapped = F.concat(F.lit('{"value":'), body, F.lit("}"))
+    return F.from_json(wrapped, f"value struct<{field}:array<string>>")["value"][field]
 
 
-def classify_trending(landed: DataFrame) -> DataFrame:
-    """Trending files with ``snapshot_id`` (when the path is good) and ``reason`` (NULL if valid).
+def _body_reason(body: Column, field: str) -> Column:
+    return (F.when(body.isNull() | body.rlike(r"^(?U)\s*$"), F.lit("empty"))
+            .when(~is_json(body), F.lit("malformed_json"))
+            .when(elements(body, field).isNull(), F.lit(f"no_{field}")))
 
-    Each body is parsed once into a VARIANT column for the checks.
-    """
+
+def trending_reason(path: Column, body: Column) -> Column:
+    """Why a trending file cannot be loaded, first reason that applies; NULL when valid."""
+    return F.when(snapshot_text(path).isNull(), F.lit("bad_path")).otherwise(_body_reason(body, "results"))
+
+
+def classify_trending(landed: DataFrame) -> DataFrame:
+    """Trending files with ``snapshot_id`` (when the path is good) and ``reason`` (NULL if valid)."""
     return (landed.where(F.col("path").startswith(TRENDING_PREFIX))
-            .withColumn("_parsed", F.try_parse_json("body"))
             .withColumn("snapshot_id", snapshot_text(F.col("path")))
-            .withColumn("reason", trending_reason(F.col("path"), F.col("body"), F.col("_parsed")))
-            .drop("_parsed"))
+            .withColumn("reason", trending_reason(F.col("path"), F.col("body"))))
 
 
 def quarantine_bad_payloads(landed: DataFrame) -> DataFrame:
@@ -120,10 +127,7 @@ def parse_trending_results(payloads: DataFrame) -> DataFrame:
 
 def genre_payload_reason(body: Column) -> Column:
     """Why a genre file cannot be loaded; NULL when it holds a ``genres`` array."""
-    parsed = F.try_parse_json(body)
-    return (F.when(body.isNull() | body.rlike(r"^(?U)\s*$"), F.lit("empty"))
-            .when(parsed.isNull(), F.lit("malformed_json"))
-            .when(~_holds_array(parsed, "genres"), F.lit("no_genres")))
+    return _body_reason(body, "genres")
 
 
 def classify_genre_payloads(landed: DataFrame) -> DataFrame:
@@ -172,9 +176,6 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
     """
     latest = latest_valid_payloads(landed)
     payload_rows = parse_trending_results(latest)
-    if payload_rows.sparkSession.sparkContext.getCheckpointDir():
-        # parsed once, read three times below
-        payload_rows = payload_rows.checkpoint(eager=True)
 
     def per_title(df: DataFrame, tag: str) -> DataFrame:
         return (df.where(F.col("movie_id").isNotNull())
@@ -186,7 +187,7 @@ def replayed_snapshot_diff(history: DataFrame, landed: DataFrame) -> DataFrame:
     payload_ids = latest.select("snapshot_id").distinct()
     both_ids = history.select("snapshot_id").join(payload_ids, "snapshot_id", "left_semi").distinct()
     # only replayed snapshots matter: cut the history down to them before folding it
-    stored = per_title(lookup_join(history, payload_ids, "snapshot_id", "left_semi"), "h")
+    stored = per_title(history.join(payload_ids, "snapshot_id", "left_semi"), "h")
     landed_rows = per_title(payload_rows, "p")
     pairs = (stored.join(landed_rows, ["snapshot_id", "movie_id"], "full")
              .join(both_ids, "snapshot_id", "left_semi"))

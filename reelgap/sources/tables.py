@@ -1,4 +1,4 @@
-"""Reading the four source tables from a folder of Parquet files."""
+"""Reading the source tables from a folder of Parquet files."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ SOURCE_SCHEMAS = {
     "trending_history": schemas.TRENDING_HISTORY,
     "genre_list": schemas.RAW_GENRES,
     "landed_payloads": schemas.LANDED_PAYLOADS,
+    "language_countries": schemas.LANGUAGE_COUNTRIES,
 }
 
 
@@ -38,3 +39,7 @@ def genre_list(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_source(spark, root, "landed_payloads")
+
+
+def language_countries(spark: SparkSession, root: str) -> DataFrame:
+    return read_source(spark, root, "language_countries")

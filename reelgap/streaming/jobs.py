@@ -17,8 +17,8 @@ from reelgap import schemas
 from reelgap.functions.text import recode
 from reelgap.functions.vocab import TRENDING_GENRE_MAP
 from reelgap.jobs.history import HistoryStore
-from reelgap.operators.joins import fits_broadcast
 from reelgap.plans import marts, staging
+from reelgap.plans.trending_reports import rank_movement, title_scores
 from reelgap.sources import payloads
 from reelgap.streaming.sinks import KeyedTable
 
@@ -57,8 +57,6 @@ def _stream_facts(stream: DataFrame, genre_list: DataFrame) -> DataFrame:
     """Streaming trending rows to fact rows, joined to the static genre lookup."""
     stg = staging.stg_trending(stream)
     lookup = staging.stg_genres(genre_list)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
     exploded = stg.select("movie_id", "title", "popularity", "vote_average", "snapshot_timestamp",
                           F.explode("genre_ids").alias("genre_id"))
     return (exploded.join(lookup, "genre_id", "left")
@@ -114,13 +112,49 @@ def daily_kpis(stream: DataFrame, genre_list: DataFrame, rollup, kpis: KeyedTabl
         batch = batch.persist()
         rollup.upsert(batch, batch_id)
         days = batch.select("snapshot_date").distinct()
-        stored = rollup.read().join(F.broadcast(days), "snapshot_date", "left_semi")
+        stored = rollup.read().join(days, "snapshot_date", "left_semi")
         kpis.upsert(marts.kpis_from_rollup(stored), batch_id)
         batch.unpersist()
 
     return _run(state.writeStream.outputMode("update").foreachBatch(apply), checkpoint, once)
 
 
+SCORE_SCHEMA = "snapshot_date date, snapshot_id string, movie_id bigint, score double, ts timestamp_ntz"
+MOVEMENT_SCHEMA = ("snapshot_date date, snapshot_id string, movie_id bigint, score double, rank int, prev_rank int, "
+                   "rank_change int")
+
+
+def title_rank_movement(stream: DataFrame, scores, movement, checkpoint: str, once=True):
+    """Rank movement per snapshot, kept up to date as snapshots arrive in any order.
+
+    ``scores`` and ``movement`` are ``PartitionedKeyedTable`` by day.  A
+    micro-batch raises the stored scores of its snapshots, then works out
+    again its own days and the next stored day after each, whose first
+    snapshot may follow one that is new.
+    """
+    from pyspark.sql import Window
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = title_scores(batch).withColumn("snapshot_date", F.to_date("ts")).persist()
+        touched = new.select("snapshot_date").distinct()
+        before = scores.read().join(touched, "snapshot_date", "left_semi")
+        scores.upsert(before.unionByName(new).groupBy("snapshot_date", "snapshot_id", "movie_id")
+                      .agg(F.max("score").alias("score"), F.min("ts").alias("ts")), batch_id)
+        stored = scores.read()
+        in_order = Window.orderBy("snapshot_date")
+        days = (stored.select("snapshot_date").distinct()
+                .join(touched.withColumn("new", F.lit(True)), "snapshot_date", "left")
+                .withColumn("again", F.coalesce("new", F.lag("new").over(in_order), F.lit(False)))
+                .withColumn("needed", F.col("again") | F.coalesce(F.lead("again").over(in_order), F.lit(False)))
+                .where("needed").select("snapshot_date", "again").checkpoint(eager=True))
+        nearby = stored.join(days, "snapshot_date", "left_semi").checkpoint(eager=True)
+        again = nearby.join(days.where("again"), "snapshot_date", "left_semi").select("snapshot_date", "snapshot_id").distinct()
+        movement.upsert(rank_movement(nearby).join(again, "snapshot_id"), batch_id)
+        new.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once)
+
+
 def ingest_history(landed_stream: DataFrame, store: HistoryStore, checkpoint: str, once=True):
     """Extend the snapshot history from landed files, each snapshot exactly once.
 
@@ -147,10 +181,7 @@ def ingest_history(landed_stream: DataFrame, store: HistoryStore, checkpoint: st
             return
         # only the days this batch covers are looked up in the history
         fresh = valid.join(store.snapshot_ids_between(days["lo"], days["hi"]), "snapshot_id", "left_anti")
-        rows = payloads.parse_trending_results(fresh).persist()
-        if rows.limit(1).count():
-            store.write_snapshots(rows)
-        rows.unpersist()
+        store.write_snapshots(payloads.parse_trending_results(fresh))
         classified.unpersist()
 
     return _run(landed_stream.writeStream.foreachBatch(apply), checkpoint, once)

@@ -64,7 +64,7 @@ class PartitionedKeyedTable:
 
     For state that grows with the data (for example one row per day, genre
     and title): each micro-batch reads the touched partitions (pruned by a
-    broadcast semi-join on the partition values, one row per value), replaces
+    semi-join on the partition values, one row per value), replaces
     the updated keys and overwrites just those partitions.  Replacing keys is
     idempotent, so replaying a micro-batch leaves the same table.
     """
@@ -89,7 +89,7 @@ class PartitionedKeyedTable:
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         touched = updates.select(self.partition).distinct()
-        previous = self.read().join(F.broadcast(touched), self.partition, "left_semi")
+        previous = self.read().join(touched, self.partition, "left_semi")
         cond = reduce(lambda a, b: a & b,
                       [previous[k].eqNullSafe(updates[k]) for k in self.keys])
         merged = (previous.join(updates, cond, "left_anti")

@@ -15,12 +15,9 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from reelgap.session import build_session
 
-    extra = {"spark.sql.shuffle.partitions": "8"}
+    extra = {"spark.sql.shuffle.partitions": "8",
+             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="reelgap-tests-")}
     session = build_session("local[4]", 8, extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="reelgap-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

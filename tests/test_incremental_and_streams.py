@@ -119,25 +119,35 @@ def test_heavy_hitters_exact_threshold(spark, sf):
     assert got == {k: v for k, v in exact.items() if v >= 0.01 * n}
 
 
-def test_forecast_line_matches_least_squares(spark):
-    # made-up daily genre counts: genre A grows by one row a day, genre B stays at ten rows
-    rows = []
+def test_forecast_line_matches_weighted_least_squares(spark):
+    # made-up daily genre counts: A grows by one row a day, B stays at ten rows, C is last seen long ago
+    rows = [(dt.date(2026, 1, 1), "C", 5)]
     for day in range(28):
         d = dt.date(2026, 5, 1) + dt.timedelta(days=day)
         rows += [(d, "A", day + 1), (d, "B", 10)]
     day_rollup = spark.createDataFrame(rows, "snapshot_date date, genre_name string, fact_rows bigint")
     got = {r["genre_name"]: r for r in forecast.genre_share_forecast(day_rollup).collect()}
-    x = np.arange(28.0)
-    share_a = (x + 1) / (x + 11)
-    slope, intercept = np.polyfit(x, share_a, 1)
-    assert got["A"]["trend_per_day"] == pytest.approx(slope, rel=1e-9)
-    assert got["A"]["forecast_share"] == pytest.approx(min(1.0, intercept + slope * 31), rel=1e-9)
+    x = np.array([-(dt.date(2026, 5, 28) - dt.date(2026, 1, 1)).days, *range(-27, 1)], float)
+    share_a = np.array([0.0, *((np.arange(28.0) + 1) / (np.arange(28.0) + 11))])
+    slope, level = np.polyfit(x, share_a, 1, w=np.sqrt(0.5 ** (-x / 14)))
+    assert got["A"]["trend_per_day"] == pytest.approx(slope, rel=1e-6)
+    assert got["A"]["forecast_share"] == pytest.approx(min(1.0, level + slope * 4), rel=1e-6)
     assert got["A"]["recent_share"] == pytest.approx(share_a[-7:].mean(), rel=1e-9)
-    assert got["B"]["trend_per_day"] == pytest.approx(-slope, rel=1e-9)
+    assert got["C"]["recent_share"] == 0 and got["C"]["forecast_share"] < 0.01
+
+
+def test_days_without_a_snapshot_a_week_later_have_no_label(spark):
+    days = [dt.datetime(2026, 5, d) for d in (1, 2, 8)]
+    rows = spark.createDataFrame([(1, 1.0, 1.0, days[0]), (1, 1.0, 1.0, days[1]), (2, 1.0, 1.0, days[2])],
+                                 "movie_id bigint, popularity double, vote_average double, snapshot_timestamp timestamp_ntz")
+    got = {(r["movie_id"], r["d"].day): r["label"] for r in forecast.title_day_features(rows).collect()}
+    assert got == {(1, 1): 0.0, (1, 2): None, (2, 8): None}
 
 
 def test_trend_model_beats_majority_baseline(spark, sf):
-    rows = {r["split"]: r for r in ep.trend_persistence_model(spark, sf).collect()}
-    assert rows["test"]["rows"] > 0
-    assert rows["test"]["accuracy"] > rows["test"]["baseline_accuracy"]
-    assert rows["test"]["area_under_roc"] > 0.6
+    rows = ep.trend_persistence_model(spark, sf).collect()
+    assert len({r["movie_id"] for r in rows}) == len(rows) > 0
+    assert all(0 <= r["probability"] <= 1 for r in rows)
+    assert rows[0]["test_rows"] > 0
+    assert rows[0]["test_accuracy"] > rows[0]["baseline_accuracy"]
+    assert rows[0]["test_area_under_roc"] > 0.6
