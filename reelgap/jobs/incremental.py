@@ -19,10 +19,13 @@ def upsert_daily_kpis(kpi_table: DataFrame, history: DataFrame, new_rows: DataFr
 
     Untouched days keep their stored rows.
     """
-    days = touched_days(new_rows)
-    history_days = history.withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
-    affected = (history_days.join(days, "snapshot_date", "left_semi")
-                .drop("snapshot_date"))
+    days = touched_days(new_rows).checkpoint(eager=True)
+    first, last = days.agg(F.min("snapshot_date"), F.max(F.date_add("snapshot_date", 1))).first()
+    # the plain time range reaches the scan, so files and row groups of other days are skipped
+    in_range = history.where((F.col("snapshot_timestamp") >= F.lit(first).cast("timestamp_ntz"))
+                             & (F.col("snapshot_timestamp") < F.lit(last).cast("timestamp_ntz")))
+    affected = (in_range.withColumn("snapshot_date", F.to_date("snapshot_timestamp"))
+                .join(days, "snapshot_date", "left_semi").drop("snapshot_date"))
     extended = affected.unionByName(new_rows.select(*affected.columns))
     facts = marts.fact_trending(intermediate.trending_genres(
         staging.stg_trending(extended), staging.stg_genres(genre_list)))
