@@ -6,6 +6,10 @@ best score in a block gives the block's upper bound, as in block-max WAND;
 blocks are scored from the highest bound down and skipped once the bound falls
 below the k-th best score so far.  Document frequencies and the mean length come
 from the whole corpus, so the best of all shards' results are the exact answer.
+
+Shards are searched in turns, each about as large as all before it.  The k-th
+best score so far is a bound for the next turn, whose shards then report only
+what can still enter the result.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ BLOCK = 64
 NO_ID = np.iinfo(np.int64).max
 SHARD_WORDS = 4_000_000
 QUERY_BLOCK_TERMS = 4_000_000
+FIRST_SHARDS = 8
+SLACK = 1 - 1e-9
 INDEX_SCHEMA = "n_words bigint, doc_ids array<bigint>, lengths binary, words binary, starts binary, postings binary, times binary"
 
 
@@ -93,8 +99,8 @@ class Shard:
     def doc_id(self, place: int) -> int | None:
         return None if self.doc_ids[place] == NO_ID else int(self.doc_ids[place])
 
-    def top(self, words: list[bytes], weights: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` best ``(place, score)``; equal scores by smaller id."""
+    def top(self, words: list[bytes], weights: np.ndarray, k: int, least: float = 0.0) -> list[tuple[int, float]]:
+        """The ``k`` best ``(place, score)`` that reach ``least``; equal scores by smaller id."""
         ids = np.array([self.word_ids.get(w, -1) for w in words], np.int64)
         ids, factors = ids[ids >= 0], weights[ids >= 0]
         if not len(ids):
@@ -104,15 +110,16 @@ class Shard:
         bounds = np.bincount(self.run_block[runs], self.run_best[runs] * run_factor, self.blocks)
         order = np.argsort(-bounds, kind="stable")
         best: list[tuple[float, int, int]] = []
-        at, step = 0, max(1, k // 8)
-        while at < len(order) and (len(best) < k or bounds[order[at]] >= -best[-1][0] * (1 - 1e-9)) and bounds[order[at]] > 0:
+        order = order[(bounds[order] > 0) & (bounds[order] >= least * SLACK)]
+        at, step = 0, len(order) if least else max(1, k // 8)
+        while at < len(order) and (len(best) < k or bounds[order[at]] >= -best[-1][0] * SLACK):
             chosen = np.zeros(self.blocks, bool)
             chosen[order[at:at + step]] = True
             at, step = at + step, step * 2
             inside = np.flatnonzero(chosen[self.run_block[runs]])
             postings, part = self._ranges(self.run_start[runs[inside]], self.run_end[runs[inside]])
             scores = np.bincount(self.docs[postings], self.weights[postings] * run_factor[inside][part], len(self.doc_ids))
-            hits = np.flatnonzero(scores)
+            hits = np.flatnonzero((scores > 0) & (scores >= least * SLACK))
             if len(hits) > k:
                 least = np.partition(scores[hits], -k)[-k]
                 hits = hits[scores[hits] >= least]
@@ -160,33 +167,50 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     null ids last.  Repeated rows are results, or queries, of their own.
     Queries are answered in blocks of bounded size, each against the whole index.
     """
-    index = saved(build_index(docs), "index")
-    documents, words = index.agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
+    index = saved(build_index(docs).withColumn("turn", turn), "index")
+    documents, words, shards = index.agg(F.coalesce(F.sum(F.size("doc_ids")), F.lit(0)),
+                                         F.coalesce(F.sum("n_words"), F.lit(0)), F.count(F.lit(1))).first()
     weighted = saved(_weighted_terms(queries, _document_frequencies(index), documents), "queries")
     blocks = 1 + (weighted.agg(F.sum(F.size("terms"))).first()[0] or 0) // QUERY_BLOCK_TERMS
     mean_length = words / max(1, documents)
 
-    def answers(block: int) -> DataFrame:
-        rows = weighted.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select(
-            "query", "query_id", F.col("terms.word").alias("words"), F.col("terms.weight").alias("weights")).toArrow()
-        shipped = docs.sparkSession.sparkContext.broadcast(rows.combine_chunks())
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
+
+    def search_shards(part: DataFrame, queries: DataFrame) -> DataFrame:
+        shipped = docs.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
 
         def run(batches):
             for batch in batches:
                 for at in range(batch.num_rows):
                     shard = Shard({c: batch.column(c)[at].as_py() for c in batch.schema.names}, mean_length)
                     found = []
-                    for query, query_id, terms, weights in zip(*shipped.value.columns):
+                    for query, query_id, terms, weights, least in zip(*shipped.value.columns):
                         found += [(query.as_py(), query_id.as_py(), shard.doc_id(i), score) for i, score in
-                                  shard.top(terms.as_py(), weights.values.to_numpy(), k)]
+                                  shard.top(terms.as_py(), weights.values.to_numpy(), k, least.as_py())]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                         zip(*found) if found else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
                         ["query", "query_id", "doc_id", "score"])
 
-        return saved(index.mapInArrow(run, "query bigint, query_id bigint, doc_id bigint, score double"), "answers")
+        return part.drop("turn").mapInArrow(run, "query bigint, query_id bigint, doc_id bigint, score double")
+
+    def answers(block: int) -> DataFrame:
+        queries = weighted.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).select(
+            "query", "query_id", F.col("terms.word").alias("words"), F.col("terms.weight").alias("weights"))
+        best, low, high = None, 0.0, FIRST_SHARDS / max(1, shards)
+        while low < 1:
+            part = index.filter((F.col("turn") >= low) & (F.col("turn") < high))
+            if best is None:
+                found = search_shards(part, queries.withColumn("least", F.lit(0.0)))
+            else:
+                bound = best.filter(F.col("rank") == k).select("query", F.col("score").alias("least"))
+                found = best.drop("rank").unionByName(search_shards(
+                    part, queries.join(bound, "query", "left").fillna(0.0, ["least"])))
+            best = saved(found.withColumn("rank", rank).filter(F.col("rank") <= k), "answers")
+            low, high = high, high * 2
+        return best
 
     found = answers(0)
     for block in range(1, blocks):
         found = found.unionByName(answers(block))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return found.select("query_id", "rank", "doc_id", "score")
