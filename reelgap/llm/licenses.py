@@ -45,21 +45,38 @@ def _rare_words(counts: dict[str, int], threshold: float) -> list[dict]:
             words = phrase.split()
             ordered = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
             needed = len(ordered) if exact else math.ceil(threshold * len(ordered))
-            for rank, word in enumerate(ordered[:len(ordered) - needed + 1]):
+            for word in ordered[:len(ordered) - needed + 1]:
                 entries.append({"word": word, "label": label, "exact": exact, "phrase": words, "ordered": ordered,
-                                "rank": rank, "needed": needed,
-                                "offsets": [i for i, w in enumerate(words) if w == word]})
+                                "needed": needed, "offsets": [i for i, w in enumerate(words) if w == word]})
     return entries
 
 
+def _each_notice_once(found: str) -> Column:
+    """Join finds of one notice around several of its words, and keep the fullest passage.
+
+    Finds are sorted by where the notice ends when it is laid over the text at
+    the rare word; those that overlap the last kept one belong to it.
+    """
+    def add(kept: Column, find: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        fuller = F.when(find["containment"] > last["containment"], find).otherwise(last)
+        joined = F.struct(last["stop"].alias("stop"), last["first"].alias("first"), fuller["start"].alias("start"),
+                          fuller["containment"].alias("containment"))
+        return F.when((F.size(kept) > 0) & (find["first"] < last["stop"]),
+                      F.concat(F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0))), F.array(joined))) \
+            .otherwise(F.concat(kept, F.array(find)))
+
+    return F.aggregate(found, F.filter(found, lambda _: F.lit(False)), add)
+
+
 def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_words, places, similar`` for every row of ``docs(doc_id, text)``.
 
     ``places`` lists ``(start, label)`` of every occurrence of a phrase, words
     counted from 0.  ``similar`` lists ``(start, label, containment)`` of the
     passages around a rare word that hold at least ``threshold`` of a notice's
-    distinct words within twice its length.  Null and empty texts have no words
-    and no finds; repeated rows are reported each.
+    distinct words within twice its length, each notice once.  Null and empty
+    texts have no words and no finds; repeated rows are reported each.
     """
     spark = docs.sparkSession
     reach = max(len(p.split()) for p in [*PHRASES, *NOTICES])
@@ -79,7 +96,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     templates = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), (
         "array<struct<word:string,label:string,exact:boolean,phrase:array<string>,ordered:array<string>,"
-        "rank:int,needed:int,offsets:array<int>>>"))))
+        "needed:int,offsets:array<int>>>"))))
     places = rows.select("row", F.inline("around")).withColumn("word", F.get("near", F.col("at") - F.col("first"))) \
         .join(F.broadcast(templates), "word")
     length = F.size("phrase")
@@ -93,10 +110,14 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     window_start = F.greatest(F.col("at") - length, F.col("first"))
     passage = F.slice("near", window_start - F.col("first") + 1, 2 * length)
     shared = F.size(F.array_intersect("ordered", "passage"))
-    rarer = F.arrays_overlap(F.slice("ordered", F.lit(1), F.col("rank")), F.col("passage"))
+    notice_start = F.col("at") - F.get("offsets", F.lit(0))
     similar = places.filter("not exact").withColumn("passage", passage) \
-        .filter((F.size("passage") >= F.col("needed")) & ~rarer & (shared >= F.col("needed"))) \
-        .select("row", window_start.alias("start"), "label", (shared / F.size("ordered")).alias("containment"), "exact")
+        .filter((F.size("passage") >= F.col("needed")) & (shared >= F.col("needed"))) \
+        .groupBy("row", "label").agg(F.sort_array(F.collect_list(F.struct(
+            (notice_start + length).alias("stop"), notice_start.alias("first"), window_start.alias("start"),
+            (shared / F.size("ordered")).alias("containment")))).alias("found")) \
+        .select("row", "label", F.explode(_each_notice_once("found")).alias("found")) \
+        .select("row", "found.start", "label", "found.containment", F.lit(False).alias("exact"))
 
     finds = starts.unionByName(similar).groupBy("row").agg(
         F.collect_list(F.when(F.col("exact"), F.struct("start", "label"))).alias("places"),
