@@ -4,7 +4,8 @@ Patterns find the protected values themselves.  A term that stands near a value
 can reveal it even when the value is removed.  How strongly it does is the
 share of the value's information that the term carries: the pointwise mutual
 information of term and value over the information of the value, both from
-document counts of the whole corpus.
+document counts of the whole corpus.  Most values are in one document only, so
+the counts are smoothed instead of waiting for a value to be repeated.
 """
 
 from __future__ import annotations
@@ -123,28 +124,30 @@ SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop"
 NEAR = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 
 
-def find_personal_data(docs: DataFrame, disclosure: float = 0.9, least_documents: int = 3,
+def find_personal_data(docs: DataFrame, disclosure: float = 0.9, smoothing: float = 0.1,
                        keep_text: bool = False) -> DataFrame:
     """``doc_id, spans`` (and ``text``) for every row of ``docs``.
 
     ``spans`` are ``(kind, start, stop)`` in code points, ``kind`` an index into
     ``KINDS``: all protected values, and the terms near a value that carry at
-    least ``disclosure`` of its information and stand near it in
-    ``least_documents`` documents or more.  Null and empty texts have no spans;
-    repeated rows are reported each and count each.
+    least ``disclosure`` of its information.  The share of a term's documents
+    that hold the value is estimated with ``smoothing`` more documents in which
+    the value is as frequent as anywhere.  A value in every document has no
+    information to give away.  Null and empty texts have no spans; repeated rows
+    are reported each and count each.
     """
     scanned = saved(_scan(docs, keep_text).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     rows = scanned.filter("word is null")
     near = rows.select("row", F.inline("near"))
     documents = rows.count()
-    pairs = near.select("row", "value", "term").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")) \
-        .filter(F.col("both") >= least_documents)
+    pairs = near.select("row", "value", "term").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
     pairs = saved(pairs, "near-terms")
     values = near.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     terms = scanned.filter("word is not null").groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("with_term"))
-    shared = F.log2(F.col("both") * documents / (F.col("with_term") * F.col("with_value")))
+    usual = F.col("with_value") / F.lit(documents)
+    shared = F.log2((F.col("both") + smoothing * usual) / (F.col("with_term") + smoothing) / usual)
     revealing = saved(pairs.join(values, "value").join(terms, "term")
-                      .filter(shared >= disclosure * F.log2(documents / F.col("with_value")))
+                      .filter((usual < 1) & (shared >= -disclosure * F.log2(usual)))
                       .select("value", "term"), "revealing-terms")
     extra = near.join(revealing, ["value", "term"]).groupBy("row").agg(F.collect_set(
         F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "stop")).alias("extra"))
