@@ -1,7 +1,7 @@
 """Personal data and the terms that give it away.
 
-Patterns find the protected values themselves.  A term that stands near a value
-can reveal it even when the value is removed.  How strongly it does is the
+Patterns find the protected values themselves.  A term that shares documents with
+a value can reveal it even when the value is removed.  How strongly it does is the
 share of the value's information that the term carries: the pointwise mutual
 information of term and value over the information of the value, both from
 document counts of the whole corpus.  Most values are in one document only, so
@@ -11,8 +11,10 @@ the counts are smoothed instead of waiting for a value to be repeated.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W_]{3,}")
-NEAR_CHARACTERS = 60
 MOST_TERMS = 400_000
+FILTER_BITS = 1 << 24
 
 
 def _emails(text: str):
@@ -68,60 +70,92 @@ def protected_values(text: str) -> list[tuple[int, int, int, str]]:
     return found
 
 
-def _near_terms(text: str, found: list[tuple[int, int, int, str]]) -> list[tuple[str, str, int, int]]:
-    """``(value, term, start, end)`` of the whole words within reach of each value, outside all values."""
-    taken = sorted((a, b) for _, a, b, _ in found)
-    terms = []
-    for _, start, end, value in found:
-        low, high = max(0, start - NEAR_CHARACTERS), min(len(text), end + NEAR_CHARACTERS)
-        for m in TERM.finditer(text, low, high):
-            a, b = m.span()
-            whole = (a > low or a == 0 or not text[a - 1].isalnum()) and (b < high or b == len(text) or not text[b].isalnum())
-            if whole and not any(a < y and x < b for x, y in taken if x < high and y > low):
-                terms.append((value, m[0].lower(), a, b))
-    return terms
-
-
-SCAN_SCHEMA = ("doc_id {id}, text string, spans array<struct<kind:int,start:int,stop:int>>, "
-               "near array<struct<value:string,term:string,start:int,stop:int>>, word string, n bigint")
+def _outside(text: str, found: list[tuple[int, int, int, str]]) -> str:
+    """``text`` with blanks in place of the values, so that all other words keep their places."""
+    kept, at = [], 0
+    for start, end in sorted((a, b) for _, a, b, _ in found):
+        if end > at:
+            kept += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join([*kept, text[at:]])
 
 
-def _scan(docs: DataFrame, keep_text: bool) -> DataFrame:
-    """One row per document, and partial document counts of every word."""
-    schema = SCAN_SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())
+def _count_documents(docs: DataFrame) -> DataFrame:
+    """``value, term, n``: documents with both; a null stands for any value or any term."""
 
-    def words(counts, doc_type):
-        n = len(counts)
-        nothing = [pa.nulls(n, doc_type), pa.nulls(n, pa.string()), pa.nulls(n, SPANS), pa.nulls(n, NEAR)]
-        return pa.RecordBatch.from_arrays([*nothing, pa.array(counts.keys(), pa.string()),
-                                           pa.array(counts.values(), pa.int64())], NAMES)
+    def rows(counts):
+        return pa.RecordBatch.from_arrays([
+            pa.array([v for v, terms in counts.items() for _ in terms], pa.string()),
+            pa.array([t for terms in counts.values() for t in terms], pa.string()),
+            pa.array([n for terms in counts.values() for n in terms.values()], pa.int64())], ["value", "term", "n"])
 
     def run(batches):
-        counts, doc_type = Counter(), None
+        counts, held = defaultdict(Counter), 0
         for batch in batches:
-            spans, near, doc_type = [], [], batch.column("doc_id").type
-            for value in batch.column("text"):
-                text = value.as_py() or ""
+            for text in batch.column("text"):
+                text = text.as_py() or ""
                 found = protected_values(text)
-                spans.append([{"kind": k, "start": a, "stop": b} for k, a, b, _ in found])
-                near.append([{"value": v, "term": t, "start": a, "stop": b} for v, t, a, b in _near_terms(text, found)])
-                counts.update(set(TERM.findall(text.lower())))
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text") if keep_text else pa.nulls(n, pa.string()),
-                 pa.array(spans, SPANS), pa.array(near, NEAR), pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())], NAMES)
-            if len(counts) > MOST_TERMS:
-                yield words(counts, doc_type)
-                counts = Counter()
+                terms = [None, *{t.lower() for t in set(TERM.findall(_outside(text, found)))}]
+                for value in {None, *(v for *_, v in found)}:
+                    counts[value].update(terms)
+                    held += len(terms) if value else 0
+                    if held + len(counts[None]) > MOST_TERMS:
+                        yield rows(counts)
+                        counts, held = defaultdict(Counter), 0
         if counts:
-            yield words(counts, doc_type)
+            yield rows(counts)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("text").mapInArrow(run, "value string, term string, n bigint") \
+        .groupBy("value", "term").agg(F.sum("n").alias("n"))
 
 
-NAMES = ["doc_id", "text", "spans", "near", "word", "n"]
+def _term_filter(terms: DataFrame) -> bytes:
+    """A bit for each checksum of a term; its size is fixed, and terms it lets through by chance fail the join."""
+    place = F.crc32(F.col("term").cast("binary")) % FILTER_BITS
+    found = terms.select(place.alias("place")).select(
+        F.expr("place div 64").alias("at"), F.expr("shiftleft(1L, cast(place % 64 as int))").alias("bit"))
+    found = found.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, "<i8")
+    table[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return table.tobytes()
+
+
+PLACES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
-NEAR = pa.list_(pa.struct([("value", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
+TERMS = pa.list_(pa.struct([("term", pa.string()), ("places", PLACES)]))
+
+
+def _scan(docs: DataFrame, terms: bytes, keep_text: bool) -> DataFrame:
+    """Each document's protected values, and the places of all terms that pass the filter."""
+    shipped = docs.sparkSession.sparkContext.broadcast(terms)
+    names = ["doc_id", *(["text"] if keep_text else [])]
+
+    def run(batches):
+        table = shipped.value
+        for batch in batches:
+            spans, seen = [], []
+            for text in batch.column("text"):
+                text = text.as_py() or ""
+                found = protected_values(text)
+                spans.append([{"kind": k, "start": a, "stop": b} for k, a, b, _ in found])
+                outside = _outside(text, found)
+                passed = {}
+                for word in set(TERM.findall(outside)):
+                    place = crc32(word.lower().encode()) % FILTER_BITS
+                    if table[place >> 3] >> (place & 7) & 1:
+                        passed[word] = word.lower()
+                places = defaultdict(list)
+                for m in TERM.finditer(outside) if passed else ():
+                    if m[0] in passed:
+                        places[passed[m[0]]].append({"start": m.start(), "stop": m.end()})
+                seen.append([{"term": t, "places": p} for t, p in places.items()])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(spans, SPANS), pa.array(seen, TERMS)],
+                                             [*names, "spans", "seen"])
+
+    schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in names)
+    return docs.select("doc_id", "text").mapInArrow(run, (
+        f"{schema}, spans array<struct<kind:int,start:int,stop:int>>, "
+        "seen array<struct<term:string,places:array<struct<start:int,stop:int>>>>"))
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = 0.9, smoothing: float = 0.1,
@@ -129,28 +163,29 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, smoothing: floa
     """``doc_id, spans`` (and ``text``) for every row of ``docs``.
 
     ``spans`` are ``(kind, start, stop)`` in code points, ``kind`` an index into
-    ``KINDS``: all protected values, and the terms near a value that carry at
-    least ``disclosure`` of its information.  The share of a term's documents
-    that hold the value is estimated with ``smoothing`` more documents in which
-    the value is as frequent as anywhere.  A value in every document has no
+    ``KINDS``: all protected values, and every occurrence, in any document, of a
+    term that carries at least ``disclosure`` of a value's information.  The
+    share of a term's documents that hold the value is estimated with
+    ``smoothing`` more documents in which the value is as frequent as anywhere.  A value in every document has no
     information to give away.  Null and empty texts have no spans; repeated rows
     are reported each and count each.
     """
-    scanned = saved(_scan(docs, keep_text).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    rows = scanned.filter("word is null")
-    near = rows.select("row", F.inline("near"))
-    documents = rows.count()
-    pairs = near.select("row", "value", "term").distinct().groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
-    pairs = saved(pairs, "near-terms")
-    values = near.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    terms = scanned.filter("word is not null").groupBy(F.col("word").alias("term")).agg(F.sum("n").alias("with_term"))
-    usual = F.col("with_value") / F.lit(documents)
+    counted = saved(_count_documents(docs), "document-counts")
+    total = counted.filter("value is null and term is null").first()
+    pairs = counted.filter("value is not null and term is not null").withColumnRenamed("n", "both")
+    values = counted.filter("value is not null and term is null").select("value", F.col("n").alias("with_value"))
+    terms = counted.filter("value is null and term is not null").select("term", F.col("n").alias("with_term"))
+    usual = F.col("with_value") / F.lit(total["n"] if total else 1)
     shared = F.log2((F.col("both") + smoothing * usual) / (F.col("with_term") + smoothing) / usual)
     revealing = saved(pairs.join(values, "value").join(terms, "term")
                       .filter((usual < 1) & (shared >= -disclosure * F.log2(usual)))
-                      .select("value", "term"), "revealing-terms")
-    extra = near.join(revealing, ["value", "term"]).groupBy("row").agg(F.collect_set(
-        F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "stop")).alias("extra"))
+                      .select("term").distinct(), "revealing-terms")
+
+    rows = saved(_scan(docs, _term_filter(revealing), keep_text).withColumn("row", F.monotonically_increasing_id()),
+                 "personal-data")
+    extra = rows.select("row", F.inline("seen")).join(revealing, "term").groupBy("row").agg(F.transform(
+        F.flatten(F.collect_list("places")),
+        lambda p: F.struct(F.lit(KINDS.index("term")).alias("kind"), p["start"].alias("start"), p["stop"].alias("stop"))).alias("extra"))
     return rows.join(extra, "row", "left").select(
         "doc_id", *(["text"] if keep_text else []),
         F.array_sort(F.concat("spans", F.coalesce("extra", F.array()))).alias("spans"))

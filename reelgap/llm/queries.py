@@ -90,7 +90,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Protected values in every document, and the terms near them that give them away."""
+    """Protected values in every document, and the terms that give them away."""
     found = privacy.find_personal_data(read_table(spark, root, "documents"))
     names = F.array(*[F.lit(k) for k in privacy.KINDS])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
