@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgap.llm.tables import pack, unpack
+from reelgap.llm.tables import pack, saved, unpack
 
 #: Digits, lower-cased letters and all non-ASCII bytes make words; other bytes part them.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -123,14 +125,62 @@ class SuffixAutomaton:
         return found
 
 
-def _item_groups(benchmark: DataFrame) -> list[list[tuple[str, list[bytes]]]]:
-    """Benchmark items in groups of about ``AUTOMATON_WORDS`` words, read group by group."""
+def _item_groups(benchmark: DataFrame) -> list[DataFrame]:
+    """Benchmark items in groups of about ``AUTOMATON_WORDS`` words; an item stays whole."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").filter(
         F.col("item").isNotNull() & F.col("text").isNotNull())
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = 1 + size // (4 * AUTOMATON_WORDS)
     group = F.pmod(F.xxhash64("item", "text"), F.lit(groups))
-    return [[(r["item"], words_of(r["text"])) for r in items.filter(group == g).collect()] for g in range(groups)]
+    return [items.filter(group == g) for g in range(groups)]
+
+
+def _ship(group: DataFrame) -> Broadcast:
+    return group.sparkSession.sparkContext.broadcast([(r["item"], words_of(r["text"])) for r in group.collect()])
+
+
+def _merge(spans: list) -> list[list[int]]:
+    """Join spans that overlap or touch."""
+    merged: list[list[int]] = []
+    for first, end in sorted(spans):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(end, merged[-1][1])
+        else:
+            merged.append([first, end])
+    return merged
+
+
+def _find(automaton: SuffixAutomaton, words: list[bytes]) -> tuple[list[list[int]], list[str]]:
+    """Merged spans and sorted items."""
+    found = automaton.find(words)
+    return _merge([hit[:2] for hit in found]), sorted(set().union(*(hit[2] for hit in found)))
+
+
+def _with_group_hits(docs: DataFrame, groups: list[DataFrame], window: int) -> DataFrame:
+    """Add ``_spans`` and ``_items``, found in one pass over the texts for each group of items."""
+    docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    found = []
+    for group in groups:
+        shipped = _ship(group)
+
+        def run(batches, shipped=shipped):
+            automaton = SuffixAutomaton(shipped.value, window)
+            for batch in batches:
+                hits = [(row, *_find(automaton, words_of(text)))
+                        for row, text in zip(batch.column("_row").to_pylist(), batch.column("text").to_pylist())]
+                rows, spans, items = zip(*hits) if (hits := [h for h in hits if h[1]]) else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(spans, SPANS), pa.array(items, ITEMS)],
+                                                 ["_row", "_spans", "_items"])
+
+        found.append(saved(docs.select("_row", "text").mapInArrow(
+            run, "_row bigint, _spans array<array<bigint>>, _items array<string>"), "group-hits"))
+        shipped.destroy()
+    hits = reduce(DataFrame.union, found).groupBy("_row").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("_spans", "_items")])
+    return docs.join(hits, "_row", "left").drop("_row")
+
+
+SPANS, ITEMS = pa.list_(pa.list_(pa.int64())), pa.list_(pa.string())
 
 
 def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut: bool = False) -> DataFrame:
@@ -141,38 +191,38 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut
     words and no hits; items without an id or words match nothing, and items
     that share an id count as one.  Columns of the added names are replaced.
     With ``cut`` the hit spans are removed from ``text``.
-    Each automaton holds a bounded part of the benchmark; a larger benchmark
-    takes several automata, which every document passes one after the other.
+    Each automaton holds a bounded part of the benchmark.  A larger benchmark
+    takes several passes over the texts, with one automaton in memory at a time.
     """
     groups = _item_groups(benchmark)
     docs = docs.drop("n_words", "hits", "items")
     names = docs.columns
 
+    if len(groups) > 1:
+        docs, shipped = _with_group_hits(docs, groups, window), None
+    else:
+        shipped = _ship(groups[0])
+
     def run(batches):
-        automata = [SuffixAutomaton(g, window) for g in groups if any(words for _, words in g)]
+        automaton = shipped and SuffixAutomaton(shipped.value, window)
         for batch in batches:
-            texts, sizes, spans, items = batch.column("text").to_pylist(), [], [], []
-            for text in texts:
-                words = words_of(text)
-                found = [hit for a in automata for hit in a.find(words)]
-                merged: list[list[int]] = []
-                for first, end, _ in sorted(found, key=lambda hit: hit[:2]):
-                    if merged and first <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([first, end])
-                sizes.append(len(words))
-                spans.append(merged)
-                items.append(sorted(set().union(*(hit[2] for hit in found))))
+            texts = batch.column("text").to_pylist()
+            words = [words_of(t) for t in texts]
+            if automaton:
+                found = [_find(automaton, w) for w in words]
+            else:
+                found = [(_merge(s or []), sorted(set(i or [])))
+                         for s, i in zip(batch.column("_spans").to_pylist(), batch.column("_items").to_pylist())]
+            sizes, spans, items = [len(w) for w in words], [s for s, _ in found], [i for _, i in found]
             columns = {c: batch.column(c) for c in names}
             if cut:
                 columns["text"] = pa.array([_cut(t, s) if s else t for t, s in zip(texts, spans)], pa.string())
             yield pa.RecordBatch.from_arrays(
                 [*columns.values(), pa.array(sizes, pa.int64()),
-                 pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(items, pa.list_(pa.string()))],
+                 pa.array(spans, SPANS), pa.array(items, ITEMS)],
                 [*names, "n_words", "hits", "items"])
 
-    schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<array<bigint>>"),
+    schema = docs.select(names).withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<array<bigint>>"),
                                "items": F.array().cast("array<string>")}).schema
     return docs.mapInArrow(run, schema)
 
