@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(*toxicity.labelled_examples(docs, read_table(spark, root, "labels").filter(~held_out)))
     score = F.col("toxicity")
     return toxicity.with_toxicity(docs, model, keep_text=False).select(
-        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,8 @@ LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).l
 SIZES = (3, 4, 5)
 BUCKET_BITS = 18
 PASSAGE, STEP = 128, 32
+#: Texts count as toxic from this score on.
+TOXIC_FROM = 0.3
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -147,7 +149,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = True)
     return docs.mapInArrow(run, docs.select(*names).withColumn("toxicity", F.lit(0.0)).schema)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """Keep the rows that score below ``threshold``, all columns unchanged."""
     scored = with_toxicity(pack(docs, "text"), model)
     return unpack(scored.filter(F.col("toxicity") < threshold), docs.columns, "text")
