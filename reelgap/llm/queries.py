@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelgap.llm import (class_model, decontamination, licenses, mixing, privacy, search, sharding, simhash, token_files,
-                         toxicity)
+from reelgap.llm import (centroids, class_model, decontamination, licenses, mixing, phrases, privacy, search, sharding,
+                         simhash, token_files, toxicity)
 from reelgap.llm.tables import read_table
 from reelgap.session import new_run_folder
 
@@ -107,3 +107,18 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
     return class_model.score_texts(docs, learn).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest pairs and triples of words of each language."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster, with its cluster's centroid and how closely the vectors lie around it."""
+    rows, found = centroids.cluster(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    whole = F.sum("inertia").over(Window.partitionBy())
+    return rows.join(found.select("cluster", F.col("inertia").alias("cluster_inertia"), whole.alias("inertia"),
+                                  digest.alias("centroid_sha256")), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
