@@ -11,11 +11,13 @@ that owns its first word, so overlaps count once.
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial, reduce
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ BREAKS = bytes.maketrans(b".,;:!?\x0B\x0C\x0D\t", b"\n" * 9 + b" ")
 SHORTEST, LONGEST, SPACING = 8, 64, 8
 #: Words and chunks that a task counts together.
 BLOCK = 1_000_000
+#: Up to so many frequent phrases of one length are handed to all tasks, as 64 MB of bits at most.
+FILTERED = 1 << 25
 
 
 def chunks(words: list[bytes], ahead: int):
@@ -69,57 +73,111 @@ def chunk_table(docs: DataFrame, longest: int) -> DataFrame:
         .groupBy("lang", "chunk", "owned").agg(F.sum("times").alias("times"))
 
 
-def _count(table: pa.Table, longest: int):
-    """One batch per phrase length with the phrases of these chunks and how often they occur.
+def _codes(langs: np.ndarray, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """64-bit hashes of the phrases of ``length`` words that start at ``at``."""
+    code = langs[at]
+    for k in range(length):
+        code = (code ^ words[at + k]) * np.uint64(0x9E3779B97F4A7C15)
+        code ^= code >> np.uint64(32)
+    return code
+
+
+def _hashed(values: pa.Array) -> np.ndarray:
+    return hash_array(values.to_numpy(zero_copy_only=False))
+
+
+class _Words:
+    """The words of some chunks one after the other, as numbers into ``known``."""
+
+    def __init__(self, langs: pa.Array, chunks: pa.Array):
+        lists = pc.split_pattern(chunks, " ")
+        words, langs = lists.flatten().dictionary_encode(), langs.dictionary_encode()
+        self.known, self.langs = words.dictionary, langs.dictionary
+        self.ids = words.indices.to_numpy().astype(np.int64)
+        sizes = lists.value_lengths().to_numpy()
+        self.row = np.repeat(np.arange(len(sizes)), sizes)
+        self.ends = np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        self.lang = langs.indices.to_numpy().astype(np.int64)[self.row]
+        self.codes = partial(_codes, _hashed(self.langs)[self.lang], _hashed(self.known)[self.ids])
+
+
+def _count(table: pa.Table, length: int, frequent: np.ndarray | None) -> pa.RecordBatch:
+    """The phrases of ``length`` words in these chunks, and how often they occur."""
+    words = _Words(table["lang"].combine_chunks(), table["chunk"].combine_chunks())
+    at = np.arange(len(words.ids))
+    at = at[(at - words.starts[words.row] < table["owned"].to_numpy()[words.row]) & (at + length <= words.ends[words.row])]
+    if frequent is not None:
+        for start in (0, 1):
+            code = words.codes(at + start, length - 1) % np.uint64(8 * len(frequent))
+            at = at[frequent[code >> np.uint64(3)] >> (code & np.uint64(7)).astype(np.uint8) & 1 > 0]
+    phrase = words.lang[at] * len(words.known) + words.ids[at]
+    for k in range(1, length):
+        phrase = np.unique(phrase, return_inverse=True)[1] if k > 1 else phrase
+        phrase = phrase * len(words.known) + words.ids[at + k]
+    _, first, phrase = np.unique(phrase, return_index=True, return_inverse=True)
+    n = np.zeros(len(first), np.int64)
+    np.add.at(n, phrase, table["times"].to_numpy()[words.row[at]])
+    start = at[first]
+    text = pc.binary_join_element_wise(*[words.known.take(pa.array(words.ids[start + k])) for k in range(length)],
+                                       pa.scalar(b" ", words.known.type))
+    return pa.RecordBatch.from_arrays([words.langs.take(pa.array(words.lang[start])), text, pa.array(n)], ["lang", "phrase", "n"])
+
+
+def _frequent_bits(phrases: DataFrame, length: int) -> np.ndarray | None:
+    """A bit per hash of these phrases, eight times as many bits as phrases; None if there are too many to hand out."""
+    size = phrases.count()
+    if size > FILTERED:
+        return None
+    bits = 1 << max(10, (8 * size).bit_length())
 
-    A phrase is its first words' number and one more word, so each length extends the one before.
-    """
-    lists = pc.split_pattern(table["chunk"].combine_chunks(), " ")
-    words = lists.flatten().dictionary_encode()
-    ids, known = words.indices.to_numpy().astype(np.int64), words.dictionary
-    sizes = lists.value_lengths().to_numpy()
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    ends = np.cumsum(sizes)
-    at = np.flatnonzero(np.arange(len(ids)) - (ends - sizes)[row] < table["owned"].to_numpy()[row])
-    langs = table["lang"].combine_chunks().dictionary_encode()
-    lang, times = langs.indices.to_numpy().astype(np.int64), table["times"].to_numpy()
-    phrase = lang[row[at]]
-    for length in range(1, longest + 1):
-        inside = at + length <= ends[row[at]]
-        at = at[inside]
-        _, first, phrase = np.unique(phrase[inside] * len(known) + ids[at + length - 1], return_index=True,
-                                     return_inverse=True)
-        n = np.zeros(len(first), np.int64)
-        np.add.at(n, phrase, times[row[at]])
-        start = at[first]
-        text = pc.binary_join_element_wise(*[known.take(pa.array(ids[start + k])) for k in range(length)],
-                                           pa.scalar(b" ", known.type))
-        yield pa.RecordBatch.from_arrays(
-            [langs.dictionary.take(pa.array(lang[row[start]])), text, pa.array(np.full(len(n), length, np.int32)), pa.array(n)],
-            ["lang", "phrase", "length", "n"])
+    def run(batches):
+        for batch in batches:
+            words = _Words(batch.column("lang"), batch.column("phrase"))
+            yield pa.RecordBatch.from_pydict({"bit": (words.codes(words.starts, length) % np.uint64(bits)).astype(np.int64)})
+
+    marked = phrases.select("lang", F.col("phrase").cast("binary").alias("phrase")).mapInArrow(run, "bit long") \
+        .groupBy((F.col("bit") / 8).cast("int").alias("byte")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % 8).cast("int"))).cast("short").alias("bits")).toArrow()
+    found = np.zeros(bits // 8, np.uint8)
+    found[marked["byte"].to_numpy()] = marked["bits"].to_numpy()
+    return found
 
 
 def phrase_counts(chunked: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang, phrase, length, n`` for all phrases that occur at least ``least`` times.
 
+    Lengths are counted one after the other.  A phrase can only be frequent if it
+    is so without its first and without its last word; the bits of the frequent
+    shorter phrases sift out most others before the shuffle.  They let some rare
+    ones pass, which the exact counts then drop.
+
     Tasks add up blocks of chunks first, so that a phrase found everywhere is
     sent once per block.  Most phrases are rare; a second sum before the shuffle
     would only hold them all in memory, which the explicit partitioning avoids.
     """
-    def run(batches):
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.column("owned").to_numpy().sum()
-            if size > BLOCK:
-                yield from _count(pa.Table.from_batches(held), longest)
-                held, size = [], 0
-        if size:
-            yield from _count(pa.Table.from_batches(held), longest)
-
-    return chunked.mapInArrow(run, "lang string, phrase binary, length int, n long") \
-        .repartition("lang", "phrase").groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n")) \
-        .filter(F.col("n") >= least).withColumn("phrase", F.col("phrase").cast("string"))
+    levels, bits = [], None
+    for length in range(1, longest + 1):
+        shared = chunked.sparkSession.sparkContext.broadcast(bits)
+
+        def run(batches, length=length, shared=shared):
+            held, size = [], 0
+            for batch in batches:
+                held.append(batch)
+                size += batch.column("owned").to_numpy().sum()
+                if size > BLOCK:
+                    yield _count(pa.Table.from_batches(held), length, shared.value)
+                    held, size = [], 0
+            if size:
+                yield _count(pa.Table.from_batches(held), length, shared.value)
+
+        counts = chunked.mapInArrow(run, "lang string, phrase binary, n long").repartition("lang", "phrase") \
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        levels.append(saved(counts.select("lang", F.col("phrase").cast("string").alias("phrase"),
+                                          F.lit(length).alias("length"), "n"), "phrases"))
+        if length < longest:
+            bits = _frequent_bits(levels[-1], length)
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _weakest_cut(phrases: DataFrame, counts: DataFrame) -> DataFrame:
@@ -164,7 +222,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: fl
     count as often as they stand; no texts give no rows.
     """
     chunked = saved(chunk_table(docs, longest), "chunks")
-    counts = saved(phrase_counts(chunked, longest, least), "phrases")
+    counts = phrase_counts(chunked, longest, least)
     totals = chunked.groupBy("lang").agg(F.sum(F.col("owned") * F.col("times")).alias("total"))
     found = counts.filter("length > 1")
     free = found.join(_most_around(found), ["lang", "phrase"], "left") \

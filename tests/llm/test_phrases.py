@@ -60,6 +60,14 @@ def test_collocations_match_counting_everything(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_too_many_frequent_phrases_to_hand_out(spark, monkeypatch):
+    rows = texts()
+    monkeypatch.setattr(phrases, "FILTERED", 5)
+    monkeypatch.setattr(phrases, "BLOCK", 100)
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"))
+    assert sorted(map(tuple, found.collect())) == exhaustive(rows)
+
+
 def test_every_word_has_one_owner():
     words = [str(i % 37).encode() for i in range(1000)]
     found = list(phrases.chunks(words, 2))
