@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
-from reelgap.jobs import feed_log, history, incremental, refresh, titles
+from reelgap.jobs import feed_log, history, incremental, refresh, title_sketches, titles
 from reelgap.jobs.history import HistoryStore
 from reelgap.jobs.warehouse import Warehouse
+from reelgap.plans import as_of, feed_changes, forecast, genre_patterns, marts, quality
 from reelgap.plans import catalog_reports as cr
-from reelgap.plans import forecast, marts, quality
 from reelgap.plans import sketches as sk
 from reelgap.plans import trending_reports as tr
 from reelgap.plans.models import Models
@@ -460,6 +460,17 @@ def trending_title_versions(spark: SparkSession, root: str) -> DataFrame:
     return titles.update_title_versions(wh, _models(spark, root).stg_trending)
 
 
+def trending_history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows with the title attributes that were valid at their time."""
+    return as_of.history_as_of(tables.trending_history(spark, root), trending_title_versions(spark, root))
+
+
+def distinct_titles_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct titles of the last 7, 30 and 90 days, from stored daily sketches."""
+    wh = _warehouse(spark, new_run_folder(spark, "title-sketches"))
+    return title_sketches.distinct_titles_by_range(title_sketches.update_title_sketches(wh, _models(spark, root).stg_trending))
+
+
 def feed_load_log(spark: SparkSession, root: str) -> DataFrame:
     """Load both landed feeds; one row per file tells what became of it."""
     folder = new_run_folder(spark, "feeds")
@@ -596,3 +607,34 @@ def trending_catalog_links(spark: SparkSession, root: str) -> DataFrame:
     """The catalog movie each trending title most likely is, by release year and nearly equal title."""
     m = _models(spark, root)
     return link_titles(m.stg_trending, m.stg_catalog)
+
+
+def genre_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres titles have together, as rules with support, confidence and lift."""
+    m = _models(spark, root)
+    return genre_patterns.genre_rules(genre_patterns.genre_baskets(m.stg_trending, m.stg_genres))
+
+
+def genre_share_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a genre's share of the trending rows moved lastingly to another level."""
+    m = _models(spark, root)
+    return genre_patterns.genre_share_shifts(tr.genre_daily_counts(m.trending_rollup("snapshot_date", "movie_id")))
+
+
+def genre_trending_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, how likely a title's run of trending days lasts longer than a given length."""
+    m = _models(spark, root)
+    last_day = m.stg_trending.select(F.max(F.to_date("snapshot_timestamp"))).scalar()
+    return genre_patterns.genre_trending_survival(
+        tr.title_trending_streaks(m.stg_trending), m.trending_rollup("movie_id").select("movie_id", "genre_name"), last_day)
+
+
+def kpi_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Daily KPIs as known at the day's end next to the final ones."""
+    return feed_changes.kpi_restatements(tables.trending_history(spark, root), tables.landed_payloads(spark, root),
+                                         tables.genre_list(spark, root))
+
+
+def feed_field_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the landed trending results with their JSON types, how often and since when."""
+    return feed_changes.feed_field_drift(tables.landed_payloads(spark, root))

@@ -66,11 +66,9 @@ def refresh_models(wh: Warehouse, raw_catalog: DataFrame, raw_trending: DataFram
 
 def refresh_dashboard(wh: Warehouse, catalog_records: DataFrame, trending_history: DataFrame,
                       genre_list: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load the catalog, then recompute everything from the raw tables as they stand."""
+    """Load the catalog, then recompute everything from the history and the lookup where they stand."""
     load_catalog(wh, catalog_records)
-    raw_trending = wh.save(trending_history.drop("snapshot_id"), "raw", "trending")
-    raw_genres = wh.save(genre_list, "raw", "genres")
-    return refresh_models(wh, wh.table("raw", "catalog"), raw_trending, raw_genres, loaded_at)
+    return refresh_models(wh, wh.table("raw", "catalog"), trending_history, genre_list, loaded_at)
 
 
 def load_genre_payloads(wh: Warehouse, landed: DataFrame) -> DataFrame:
@@ -110,10 +108,10 @@ def daily_ingest_refresh(wh: Warehouse, store: HistoryStore, catalog_records: Da
 
     The two loads are independent; the refresh reads the catalog, the
     extended history and the extended lookup.  Landed files are logged once
-    processed, so a repeated or restarted run loads none twice.
+    processed, so a repeated or restarted run loads none twice.  The models read
+    the history store itself; a run writes only its new snapshots there.
     """
     ingest_trending_payloads(store, landed)
     genres = load_new_genre_payloads(wh, landed)
     load_catalog(wh, catalog_records)
-    raw_trending = wh.save(store.read().drop("snapshot_id"), "raw", "trending")
-    return refresh_models(wh, wh.table("raw", "catalog"), raw_trending, genres, loaded_at)
+    return refresh_models(wh, wh.table("raw", "catalog"), store.read(), genres, loaded_at)

@@ -7,7 +7,7 @@ catalog table is pointed at it, so a job that fails half-way (a lost
 executor, a bad record) leaves readers on the previous complete version.
 Serving views are plain ``CREATE OR REPLACE VIEW`` statements over the
 tables, so they follow each repointing.  The view definitions are also kept
-in ``dashboard/_views`` so ``attach`` can register the latest table
+in ``dashboard/_views`` so ``Warehouse.open`` can register the latest table
 versions and the views again in a new session: Spark's built-in catalog
 lives only as long as its session.  Old versions are kept; retention is left
 to the operator.
@@ -49,6 +49,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+        """The warehouse saved below ``root``, with all its tables and serving views ready to query."""
+        warehouse = cls(spark, root, prefix)
+        warehouse.attach()
+        return warehouse
+
     def namespace(self, ns: str) -> str:
         return f"{self.prefix}{ns}"
 
