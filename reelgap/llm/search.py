@@ -1,11 +1,15 @@
 """Exact top-k BM25 search with an inverted index and block-max pruning.
 
 The index is a table of shards.  A shard holds the postings of some thousand
-documents, cut into blocks of consecutive documents.  For a query, each term's
-best score in a block gives the block's upper bound, as in block-max WAND;
-blocks are scored from the highest bound down and skipped once the bound falls
-below the k-th best score so far.  Document frequencies and the mean length come
-from the whole corpus, so the best of all shards' results are the exact answer.
+documents, cut into blocks of similar documents.  Each word's best weight in a
+block gives a query's upper bound for that block, as in block-max WAND.  Blocks
+whose bound falls below the k-th best score so far are skipped, and that score
+rises from block to block.  Document frequencies and the mean length come from
+the whole corpus, so the best of all shards' results are the exact answer.
+
+Many queries go through a shard together: for words that stand in many
+documents, bounds and scores are matrix products, which cost far less than
+walking through long posting lists once per query.
 
 Shards are searched in turns, each about as large as all before it.  The k-th
 best score so far is a bound for the next turn, whose shards then report only
@@ -25,22 +29,40 @@ from reelgap.llm.decontamination import words_of
 from reelgap.llm.tables import saved
 
 K1, B = 1.2, 0.75
-BLOCK = 64
+BLOCK = 256
+#: Words in this part of a shard's documents are matched by matrix products, rarer ones by their postings.
+FREQUENT = 0.05
+#: Queries times documents that are scored together.
+CELLS = 1 << 22
+#: Scores count to six decimals, so that equal texts tie whatever the order of their sums.
+DECIMALS, MARGIN = 6, 1e-5
 NO_ID = np.iinfo(np.int64).max
 SHARD_WORDS = 4_000_000
 QUERY_BLOCK_TERMS = 4_000_000
 FIRST_SHARDS = 8
-SLACK = 1 - 1e-9
 INDEX_SCHEMA = "n_words bigint, doc_ids array<bigint>, lengths binary, words binary, starts binary, postings binary, times binary"
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """Index shards of every row of ``docs(doc_id, text)``; postings are sorted by word, then document."""
+    """Index shards of every row of ``docs(doc_id, text)``; postings are sorted by word, then document.
+
+    Inside a shard, documents stand by their most frequent word and their length.
+    Texts of one language and size thereby share blocks, which keeps bounds low.
+    """
 
     def shard(doc_ids, texts_words, ids):
         lengths = np.array([len(w) for w in texts_words], np.int64)
         keys = np.concatenate(texts_words) * len(doc_ids) + np.repeat(np.arange(len(doc_ids)), lengths)
         keys, times = np.unique(keys, return_counts=True)
+        word, doc = np.divmod(keys, len(doc_ids))
+        usual = np.zeros(len(doc_ids), np.int64)
+        np.maximum.at(usual, doc, times * (len(ids) + 1) + len(ids) - word)
+        order = np.lexsort((lengths, usual % (len(ids) + 1)))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        doc_ids, lengths, keys = [doc_ids[i] for i in order], lengths[order], word * len(doc_ids) + place[doc]
+        order = np.argsort(keys)
+        keys, times = keys[order], times[order]
         starts = np.searchsorted(keys, np.arange(len(ids) + 1) * len(doc_ids))
         return pa.RecordBatch.from_arrays(
             [pa.array([lengths.sum()]), pa.array([doc_ids], pa.list_(pa.int64())),
@@ -66,65 +88,77 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, INDEX_SCHEMA)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the ranges, and the range each belongs to."""
+    sizes = ends - starts
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), owner
+
+
 class Shard:
-    """One shard in memory, with every posting's BM25 weight and each word's best weight per block."""
+    """One shard in memory, with every posting's BM25 weight and the frequent words' best weight per block."""
 
     def __init__(self, row: dict, mean_length: float):
         read = lambda name: np.frombuffer(row[name], np.int32)
         self.doc_ids = np.array([NO_ID if d is None else d for d in row["doc_ids"]], np.int64)
         self.word_ids = {w: i for i, w in enumerate(row["words"].split(b" "))}
-        self.docs = read("postings")
+        self.docs, self.starts = read("postings"), read("starts")
         times = read("times").astype(np.float64)
         norm = K1 * (1 - B + B * read("lengths") / max(mean_length, 1e-9))
         self.weights = times * (K1 + 1) / (times + norm[self.docs])
-        starts = read("starts")
-        word = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        new = np.ones(len(self.docs), bool)
-        block = self.docs // BLOCK
-        new[1:] = (word[1:] != word[:-1]) | (block[1:] != block[:-1])
-        self.run_start = np.flatnonzero(new)
-        self.run_end = np.append(self.run_start[1:], len(self.docs))
-        self.run_block = block[self.run_start]
-        self.run_best = np.maximum.reduceat(self.weights, self.run_start) if len(self.docs) else np.zeros(0)
-        self.word_runs = np.searchsorted(word[self.run_start], np.arange(len(starts)))
-        self.blocks = -(-len(self.doc_ids) // BLOCK)
-
-    @staticmethod
-    def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All positions of the ranges, and the range each belongs to."""
-        sizes = ends - starts
-        owner = np.repeat(np.arange(len(starts)), sizes)
-        return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes), owner
-
-    def doc_id(self, place: int) -> int | None:
-        return None if self.doc_ids[place] == NO_ID else int(self.doc_ids[place])
-
-    def top(self, words: list[bytes], weights: np.ndarray, k: int, least: float = 0.0) -> list[tuple[int, float]]:
-        """The ``k`` best ``(place, score)`` that reach ``least``; equal scores by smaller id."""
-        ids = np.array([self.word_ids.get(w, -1) for w in words], np.int64)
-        ids, factors = ids[ids >= 0], weights[ids >= 0]
-        if not len(ids):
-            return []
-        runs, owner = self._ranges(self.word_runs[ids], self.word_runs[ids + 1])
-        run_factor = factors[owner]
-        bounds = np.bincount(self.run_block[runs], self.run_best[runs] * run_factor, self.blocks)
-        order = np.argsort(-bounds, kind="stable")
-        best: list[tuple[float, int, int]] = []
-        order = order[(bounds[order] > 0) & (bounds[order] >= least * SLACK)]
-        at, step = 0, len(order) if least else max(1, k // 8)
-        while at < len(order) and (len(best) < k or bounds[order[at]] >= -best[-1][0] * SLACK):
-            chosen = np.zeros(self.blocks, bool)
-            chosen[order[at:at + step]] = True
-            at, step = at + step, step * 2
-            inside = np.flatnonzero(chosen[self.run_block[runs]])
-            postings, part = self._ranges(self.run_start[runs[inside]], self.run_end[runs[inside]])
-            scores = np.bincount(self.docs[postings], self.weights[postings] * run_factor[inside][part], len(self.doc_ids))
-            hits = np.flatnonzero((scores > 0) & (scores >= least * SLACK))
-            if len(hits) > k:
-                least = np.partition(scores[hits], -k)[-k]
-                hits = hits[scores[hits] >= least]
-            best = sorted([*best, *zip((-scores[hits]).tolist(), self.doc_ids[hits].tolist(), hits.tolist())])[:k]
-        return [(i, -score) for score, _, i in best]
+        found = np.diff(self.starts)
+        frequent = np.flatnonzero(found > FREQUENT * len(self.doc_ids))
+        self.column = np.full(len(found), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        postings, column = _ranges(self.starts[frequent], self.starts[frequent + 1])
+        order = np.argsort(self.docs[postings], kind="stable")
+        self.common = self.docs[postings][order], column[order], self.weights[postings][order]
+        self.edges = np.append(np.arange(0, len(self.doc_ids), BLOCK), len(self.doc_ids))
+        self.cuts = np.searchsorted(self.common[0], self.edges)
+        self.maxima = np.zeros((len(frequent), len(self.edges) - 1))
+        np.maximum.at(self.maxima, (self.common[1], self.common[0] // BLOCK), self.common[2])
+
+    def _block(self, block: int) -> np.ndarray:
+        """Weights of the frequent words in a block's documents."""
+        docs, column, weights = (x[self.cuts[block]:self.cuts[block + 1]] for x in self.common)
+        found = np.zeros((len(self.maxima), self.edges[block + 1] - self.edges[block]))
+        found[column, docs - self.edges[block]] = weights
+        return found
+
+    def top(self, queries: list[tuple[list[bytes], np.ndarray]], k: int, least: np.ndarray) -> list[list[tuple[int | None, float]]]:
+        """For each query of words and weights, the ``k`` best ``(doc_id, score)`` that reach its ``least``; ties by smaller id."""
+        step = max(1, CELLS // len(self.doc_ids))
+        return [found for at in range(0, len(queries), step)
+                for found in self._top(queries[at:at + step], k, least[at:at + step].copy())]
+
+    def _top(self, queries, k, least):
+        common, rare = np.zeros((len(queries), len(self.maxima))), np.zeros((len(queries), len(self.doc_ids)))
+        for row, (words, weights) in enumerate(queries):
+            ids = np.fromiter((self.word_ids.get(w, -1) for w in words), np.int64, len(words))
+            ids, weights = ids[ids >= 0], weights[ids >= 0]
+            column = self.column[ids]
+            common[row, column[column >= 0]] = weights[column >= 0]
+            ids, weights = ids[column < 0], weights[column < 0]
+            postings, word = _ranges(self.starts[ids], self.starts[ids + 1])
+            rare[row] = np.bincount(self.docs[postings], self.weights[postings] * weights[word], len(self.doc_ids))
+        bounds = common @ self.maxima + np.maximum.reduceat(rare, self.edges[:-1], axis=1)
+        best = [[] for _ in queries]
+        for block in np.argsort(-bounds.sum(0), kind="stable"):
+            rows = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] >= least - MARGIN))
+            if not len(rows):
+                continue
+            start, end = self.edges[block], self.edges[block + 1]
+            exact = common[rows] @ self._block(block) + rare[rows, start:end]
+            scores = np.where(exact > 0, np.round(exact, DECIMALS), -1)
+            for row, own in zip(rows, scores):
+                hits = np.flatnonzero(own >= least[row])
+                if len(hits) > k:
+                    hits = hits[own[hits] >= np.partition(own[hits], -k)[-k]]
+                if len(hits):
+                    best[row] = sorted([*best[row], *zip((-own[hits]).tolist(), self.doc_ids[start + hits].tolist())])[:k]
+                    if len(best[row]) == k:
+                        least[row] = max(least[row], -best[row][-1][0])
+        return [[(None if doc_id == NO_ID else doc_id, -score) for score, doc_id in found] for found in best]
 
 
 def _document_frequencies(index: DataFrame) -> DataFrame:
@@ -164,7 +198,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``queries`` has ``query_id, text``; every word of the text is a term, as often
     as it occurs.  Documents without a common word are no results, so null and
     empty texts neither find nor are found.  Equal scores rank by smaller id,
-    null ids last.  Repeated rows are results, or queries, of their own.
+    null ids last; scores count to six decimals.  Repeated rows are results, or queries, of their own.
     Queries are answered in blocks of bounded size, each against the whole index.
     """
     turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
@@ -181,13 +215,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         shipped = docs.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
 
         def run(batches):
+            numbers, query_ids, words, weights, least = shipped.value.columns
+            queries = [(w.as_py(), f.values.to_numpy()) for w, f in zip(words, weights)]
+            names = list(zip(numbers.to_pylist(), query_ids.to_pylist()))
             for batch in batches:
                 for at in range(batch.num_rows):
                     shard = Shard({c: batch.column(c)[at].as_py() for c in batch.schema.names}, mean_length)
-                    found = []
-                    for query, query_id, terms, weights, least in zip(*shipped.value.columns):
-                        found += [(query.as_py(), query_id.as_py(), shard.doc_id(i), score) for i, score in
-                                  shard.top(terms.as_py(), weights.values.to_numpy(), k, least.as_py())]
+                    found = [(*name, *hit) for name, hits in zip(names, shard.top(queries, k, least.to_numpy())) for hit in hits]
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                         zip(*found) if found else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
                         ["query", "query_id", "doc_id", "score"])
