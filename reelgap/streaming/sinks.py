@@ -51,12 +51,14 @@ class KeyedTable:
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Write version ``batch_id``: the previous version with ``updates`` replacing its keys."""
+        updates = updates.persist()  # read twice, and the aggregation behind it is dear
         previous = self.read(before=batch_id)
         cond = reduce(lambda a, b: a & b,
                       [previous[k].eqNullSafe(updates[k]) for k in self.keys])
         kept = previous.join(updates, cond, "left_anti")
         merged = kept.unionByName(updates.select(*previous.columns))
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        updates.unpersist()
 
 
 class PartitionedKeyedTable:
@@ -96,5 +98,6 @@ class PartitionedKeyedTable:
                   .unionByName(updates.select(*previous.columns)))
         # the merge reads the partitions it replaces: cut that lineage first
         merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # one task writes a partition, so it ends up in one file and not in one per task
+        (merged.repartition(self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition).parquet(self.path))
