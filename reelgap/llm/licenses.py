@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgap.llm.tables import saved
@@ -69,6 +69,14 @@ def _each_notice_once(found: str) -> Column:
     return F.aggregate(found, F.filter(found, lambda _: F.lit(False)), add)
 
 
+def _with_group(finds: DataFrame) -> DataFrame:
+    """Number the groups of overlapping finds of a row and label, so that each is joined on its own."""
+    in_order = Window.partitionBy("row", "label").orderBy("stop", "first", "start", "containment")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return finds.withColumn("apart", (F.col("first") >= reached).cast("int")).withColumn(
+        "group", F.coalesce(F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0)))
+
+
 def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_words, places, similar`` for every row of ``docs(doc_id, text)``.
 
@@ -113,9 +121,10 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     notice_start = F.col("at") - F.get("offsets", F.lit(0))
     similar = places.filter("not exact").withColumn("passage", passage) \
         .filter((F.size("passage") >= F.col("needed")) & (shared >= F.col("needed"))) \
-        .groupBy("row", "label").agg(F.sort_array(F.collect_list(F.struct(
-            (notice_start + length).alias("stop"), notice_start.alias("first"), window_start.alias("start"),
-            (shared / F.size("ordered")).alias("containment")))).alias("found")) \
+        .select("row", "label", (notice_start + length).alias("stop"), notice_start.alias("first"), window_start.alias("start"),
+                (shared / F.size("ordered")).alias("containment"))
+    similar = _with_group(similar).groupBy("row", "label", "group").agg(
+        F.sort_array(F.collect_list(F.struct("stop", "first", "start", "containment"))).alias("found")) \
         .select("row", "label", F.explode(_each_notice_once("found")).alias("found")) \
         .select("row", "found.start", "label", "found.containment", F.lit(False).alias("exact"))
 

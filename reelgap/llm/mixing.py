@@ -72,8 +72,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget_share:
     therefore found from ids and sizes alone and applied to the documents as
     one cutoff per source, without moving their texts.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    keyed = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")) \
+    added, needed = ["size", "source_size", "target", "copies"], ["doc_id", "source", "text"]
+    columns = [c for c in docs.columns if c not in added]
+    keyed = pack(docs.select(*columns), *needed).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")) \
         .withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
     queue = saved(keyed.select("source", "size", "_key"), "queue")
     if weights is None:
@@ -97,8 +98,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget_share:
 
     copies = F.when(F.col("_last").isNull(), 0).otherwise(
         F.col("_last._pass") + (F.col("_key") <= F.col("_last._key")).cast("int"))
-    return keyed.join(cutoffs, F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("copies", copies).drop("_source", "_last", "_key")
+    mixed = keyed.join(cutoffs, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", copies)
+    return unpack(mixed, columns + added, *needed, *added)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
