@@ -1,10 +1,13 @@
 """Class-based bigram language model (Brown clustering by word exchange).
 
-Frequent words are clustered so that the class sequence of the corpus becomes
-as predictable as possible.  A word's probability is that of its class after
-the class before, times that of the word in its class.  Rarer words form a few
-units by their shape, which are clustered like words, and a unit gives its
-words smoothed probabilities by their counts.
+Every word of the corpus belongs to a class, chosen so that the sequence of
+classes becomes as predictable as possible.  A word's probability is that of
+its class after the class before, times that of the word in its class.
+
+The most frequent words are clustered first, one move at a time.  All others
+then join the classes in rounds over the cluster: each word moves to the class
+that fits the classes it stands between, and the classes' counts are brought up
+to date after each round.
 """
 
 from __future__ import annotations
@@ -20,9 +23,11 @@ from pyspark.sql import functions as F
 from reelgap.llm.tables import saved
 
 END = "\n"
-CLUSTERED, CLASSES, SHAPES = 1500, 48, 8
+SEEDS, CLASSES, SHAPES = 1500, 48, 8
+ROUNDS = 3
 LOOKED_UP = 150_000
 MOST_WORDS = 400_000
+MOST_CONTEXTS = 4_000_000
 BASE = 0.1
 
 
@@ -32,7 +37,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def shape(word: bytes) -> int:
-    """Unit of a rare word: its length, and whether a letter ends it."""
+    """Unit of a word that is no seed, until it has a class: its length, and whether a letter ends it."""
     return min(3, len(word) // 5) * 2 + (word[-1:].isalnum() or word[-1] >= 128)
 
 
@@ -138,15 +143,169 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 4)
     return member
 
 
-def unit_scores(pairs: np.ndarray, member: np.ndarray) -> np.ndarray:
-    """log10 of each unit's probability after each class, smoothed by the classes' own shares."""
-    one_hot = np.eye(member.max() + 1)[member]
-    between = one_hot.T @ pairs @ one_hot
+def count_contexts(docs: DataFrame, unit: dict[bytes, int], member: np.ndarray) -> DataFrame:
+    """``word, context, n`` of all words but the seeds; a context is the class before times ``CLASSES`` plus the one after."""
+    first_shape = len(unit)
+    shipped = docs.sparkSession.sparkContext.broadcast(unit)
+
+    def rows(place, contexts):
+        seen, n = np.unique(np.concatenate(contexts), return_counts=True)
+        words = pa.array(place, pa.binary()).cast(pa.string())
+        for at in range(0, len(seen), 100_000):
+            part = seen[at:at + 100_000]
+            yield pa.RecordBatch.from_arrays([words.take(pa.array(part >> 12)), pa.array((part & 4095).astype(np.int32)),
+                                              pa.array(n[at:at + 100_000])], ["word", "context", "n"])
+
+    def run(batches):
+        place, contexts, held = {}, [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                words = words_of(text.as_py())
+                units = _units(words, shipped.value, first_shape)
+                classes = member[units]
+                others = np.flatnonzero(units[1:-1] >= first_shape)
+                at = np.fromiter((place.setdefault(words[i], len(place)) for i in others.tolist()), np.int64, len(others))
+                contexts.append(at << 12 | (classes[others] * CLASSES + classes[others + 2]))
+                held += len(at)
+                if len(place) > MOST_WORDS or held > MOST_CONTEXTS:
+                    yield from rows(place, contexts)
+                    place, contexts, held = {}, [], 0
+        if held:
+            yield from rows(place, contexts)
+
+    return docs.select("text").mapInArrow(run, "word string, context int, n bigint") \
+        .groupBy("word", "context").agg(F.sum("n").alias("n"))
+
+
+def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word of a batch follows each class, and how often each class follows it."""
+    contexts = batch.column("contexts")
+    word = np.repeat(np.arange(batch.num_rows), contexts.value_lengths().to_numpy()) * CLASSES
+    context, n = (contexts.flatten().field(i).to_numpy() for i in (0, 1))
+    count = lambda classes: np.bincount(word + classes, n, batch.num_rows * CLASSES).reshape(-1, CLASSES)
+    return count(context // CLASSES), count(context % CLASSES)
+
+
+def _best_class(before: np.ndarray, after: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class whose neighbours are most like each word's own, measured against chance."""
+    usual = np.outer(between.sum(1) + 1, between.sum(0) + 1) / (between.sum() + 1)
+    fit = np.log((between + 5 * usual / (usual + 5)) / usual + 1e-3)
+    return (before @ fit + after @ fit.T).argmax(1)
+
+
+def _sum_pairs(counted: DataFrame) -> np.ndarray:
+    """The class-by-class matrix of ``pair, n`` rows."""
+    found = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    matrix = np.zeros(CLASSES * CLASSES)
+    matrix[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    return matrix.reshape(CLASSES, CLASSES)
+
+
+def _pair_rows(between: np.ndarray) -> pa.RecordBatch:
+    between = between.reshape(-1).astype(np.int64)
+    seen = np.flatnonzero(between)
+    return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(between[seen])], ["pair", "n"])
+
+
+def classify_words(contexts: DataFrame, between: np.ndarray, rounds: int = ROUNDS) -> DataFrame:
+    """``word, n, class`` for every word of ``contexts``; ``between`` counts the seeds' class pairs.
+
+    In a round all words choose at once, by the counts of the round before.
+    """
+    words = saved(contexts.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("contexts")), "word-contexts")
+    seeds = between
+
+    def count(batches):
+        total = np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            before, after = _neighbours(batch)
+            chosen = np.eye(CLASSES)[_best_class(before, after, between)]
+            total += before.T @ chosen + chosen.T @ after
+        yield _pair_rows(total)
+
+    def choose(batches):
+        for batch in batches:
+            before, after = _neighbours(batch)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("word"), pa.array(before.sum(1).astype(np.int64)),
+                pa.array(_best_class(before, after, between).astype(np.int32))], ["word", "n", "class"])
+
+    for _ in range(rounds - 1):
+        between = seeds + _sum_pairs(words.mapInArrow(count, "pair bigint, n bigint"))
+    return saved(words.mapInArrow(choose, "word string, n bigint, class int"), "word-classes")
+
+
+def _steps(between: np.ndarray) -> np.ndarray:
+    """log10 of each class's probability after each class, smoothed by the classes' own shares."""
     total = between.sum(0) + 0.5
-    step = (between + 5 * total / total.sum()) / (between.sum(1, keepdims=True) + 5)
-    seen = pairs.sum(0) + 0.5
-    in_class = seen / (seen @ one_hot)[member]
-    return np.log10(step[:, member] * in_class)
+    return np.log10((between + 5 * total / total.sum()) / (between.sum(1, keepdims=True) + 5))
+
+
+def _class_sequences(docs: DataFrame, learn_from: Column, words: DataFrame, seeds: dict[bytes, tuple[int, int]],
+                     of_shape: np.ndarray, sizes: np.ndarray, base_floor: float) -> DataFrame:
+    """Each text's classes, the end's first and last, and its words' log10 probabilities alone and in their classes.
+
+    The most frequent words, a fixed number, are looked up in each task; all
+    others are joined with the table of classes.  A word that was never seen
+    belongs to the class of its shape.
+    """
+    top = words.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow().to_pydict()
+    frequent = seeds | {w.encode(): (n, c) for w, n, c in zip(top["word"], top["n"], top["class"])}
+    model = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches):
+        place = {w: i for i, w in enumerate(model.value)}
+        n, classes = np.array(list(model.value.values()), np.int64).reshape(-1, 2).T
+        base, inside = np.log10((n + BASE) / base_floor), np.log10((n + BASE) / sizes[classes])
+        end = END.encode()
+        for batch in batches:
+            out = {name: [] for name in ("n_tokens", "n_known", "base_score", "inside", "classes", "rest")}
+            for text in batch.column("text"):
+                words = [*words_of(text.as_py()), end]
+                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                found = at[at >= 0]
+                sequence = np.empty(len(words) + 1, np.int32)
+                sequence[0], sequence[1:] = classes[place[end]], classes[at]
+                rest = {}
+                for i in np.flatnonzero(at < 0).tolist():
+                    own = rest.setdefault(words[i], [len(rest), 0])
+                    own[1] += 1
+                    sequence[i + 1] = CLASSES + own[0]
+                for name, value in zip(out, (len(words), int((n[found] > 0).sum()), base[found].sum(), inside[found].sum(), sequence, [
+                        {"word": w.decode(), "at": i, "times": k, "usual": int(of_shape[shape(w)])} for w, (i, k) in rest.items()])):
+                    out[name].append(value)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("learned"), *(pa.array(v, t) for v, t in zip(out.values(), SCANNED))],
+                ["doc_id", "learned", *out])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    scanned = docs.select("doc_id", F.coalesce(learn_from, F.lit(False)).alias("learned"), "text").mapInArrow(run, (
+        f"doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, base_score double, inside double, "
+        "classes array<int>, rest array<struct<word:string,at:int,times:bigint,usual:int>>"))
+    scanned = saved(scanned.withColumn("row", F.monotonically_increasing_id()), "scanned")
+    n, own = F.coalesce("n", F.lit(0)), F.coalesce("class", "usual")
+    size = F.get(F.array(*[F.lit(float(s)) for s in sizes]), own)
+    added = scanned.select("row", F.inline("rest")).join(words, "word", "left").groupBy("row").agg(
+        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.col("times") * F.log10((n + BASE) / F.lit(base_floor))).alias("more_base"),
+        F.sum(F.col("times") * F.log10((n + BASE) / size)).alias("more_inside"),
+        F.array_sort(F.collect_list(F.struct("at", own.alias("class"))))["class"].alias("looked_up"))
+    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
+    return saved(scanned.drop("rest").join(added, "row", "left").select(
+        "doc_id", "learned", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"),
+        plus("inside", "more_inside"), "classes", F.coalesce("looked_up", F.array().cast("array<int>")).alias("looked_up")),
+        "class-sequences")
+
+
+def _class_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All steps from class to class in a batch, and the row of each."""
+    lengths, others = (batch.column(c).value_lengths().to_numpy().astype(np.int64) for c in ("classes", "looked_up"))
+    row = np.repeat(np.arange(batch.num_rows), lengths)
+    classes, looked_up = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("classes", "looked_up"))
+    open_ones = np.flatnonzero(classes >= CLASSES)
+    classes[open_ones] = looked_up[(np.cumsum(others) - others)[row[open_ones]] + classes[open_ones] - CLASSES]
+    inside = row[1:] == row[:-1]
+    return (classes[:-1] * CLASSES + classes[1:])[inside], row[1:][inside]
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -156,76 +315,50 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     score``; the scores are log10 probabilities of the whole text and its end,
     ``base_score`` by single words and ``score`` by the class model.  Null and
     empty texts consist of the end only.  With nothing to learn from, all words
-    are equally unknown.
-
-    Counts cover all learning texts.  The most frequent words, a fixed number,
-    are looked up in each task; all others are joined with the count table.
+    are equally unknown.  Counts and classes cover all words of all learning texts.
     """
-    spark = docs.sparkSession
     training = docs.filter(learn_from)
     counts = saved(count_words(training), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).collect()
-    frequent = {r["word"].encode(): (i, r["n"]) for i, r in enumerate(top)}
-    unit = {w: i for i, w in enumerate([END.encode(), *(w for w in list(frequent)[:CLUSTERED] if w != END.encode())])}
+    end = END.encode()
+    top = {r["word"].encode(): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(SEEDS).collect()}
+    top = {end: counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]} | {
+        w: n for w, n in top.items() if w != end}
+    unit = {w: i for i, w in enumerate(top)}
     pairs = count_pairs(training, unit)
     member = exchange_classes(pairs)
-    after_class = unit_scores(pairs, member)
 
     first_shape = len(unit)
-    of_shape = pairs.sum(0)[first_shape:]
-    last = F.substring("word", -1, 1)
-    lettered = last.rlike("[0-9a-z]") | (F.octet_length(last) > 1)
-    shape_column = (F.least(F.lit(3), F.floor(F.octet_length("word") / 5)) * 2 + lettered.cast("int")).cast("int")
-    varied = {r["shape"]: r["count"] for r in counts.filter(~F.col("word").isin([w.decode() for w in unit]))
-              .groupBy(shape_column.alias("shape")).count().collect()}
-    spread = [float(of_shape[s] + BASE * (varied.get(s, 0) + 1)) for s in range(SHAPES)]
-    base_floor = tokens + BASE * (types + 1)
-    model = spark.sparkContext.broadcast((unit, frequent, after_class, member))
+    one_hot = np.eye(CLASSES)[member[:first_shape]]
+    words = classify_words(count_contexts(training, unit, member), one_hot.T @ pairs[:first_shape, :first_shape] @ one_hot)
+    seeds = {w: (n, int(member[i])) for i, (w, n) in enumerate(top.items())}
+    sizes = np.full(CLASSES, BASE)
+    for n, own in seeds.values():
+        sizes[own] += n + BASE
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        sizes[r["class"]] += r["n"] + BASE * r["words"]
+
+    rows = _class_sequences(docs, learn_from, words, seeds, member[first_shape:], sizes, tokens + BASE * (types + 1))
+
+    def count(batches):
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            total += np.bincount(_class_pairs(batch)[0], minlength=CLASSES * CLASSES)
+        yield _pair_rows(total)
 
-    def run(batches):
-        unit, frequent, after_class, member = model.value
-        known = np.array([n for _, n in frequent.values()] or [0], np.float64)
-        place = {w: i for w, (i, _) in frequent.items()}
-        base = np.log10((known + BASE) / base_floor)
-        inside = np.zeros(len(known))
-        for w, (i, n) in frequent.items():
-            if w not in unit:
-                inside[i] = np.log10((n + BASE) / spread[shape(w)])
+    steps = _steps(_sum_pairs(rows.filter("learned").select("classes", "looked_up").mapInArrow(count, "pair bigint, n bigint"))).reshape(-1)
+
+    def score(batches):
         for batch in batches:
-            out = []
-            for doc_id, learned, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learned", "text"))):
-                words = [*words_of(text), END.encode()]
-                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-                found = at[at >= 0]
-                units = _units(words[:-1], unit, first_shape)
-                rest = Counter(words[i] for i in np.flatnonzero(at < 0).tolist())
-                out.append({"doc_id": doc_id, "learned": learned, "n_tokens": len(words), "n_known": len(found),
-                            "base_score": float(base[found].sum()),
-                            "score": float(after_class[member[units[:-1]], units[1:]].sum() + inside[found].sum()),
-                            "rest": [{"word": w.decode(), "times": n, "shape": shape(w)} for w, n in rest.items() if w != END.encode()]})
-                if END.encode() in rest:
-                    out[-1]["base_score"] += float(np.log10(BASE / base_floor))
-            yield pa.RecordBatch.from_pylist(out, SCORED.set(0, pa.field("doc_id", batch.column("doc_id").type)))
+            pair, row = _class_pairs(batch)
+            total = np.bincount(row, steps[pair], batch.num_rows) + batch.column("inside").to_numpy()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(total)], [*batch.schema.names[:5], "score"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", F.coalesce(learn_from, F.lit(False)).alias("learned"), "text").mapInArrow(run, (
-        f"doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double, "
-        "rest array<struct<word:string,times:bigint,shape:int>>"))
-    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rest = saved(scored.select("row", F.inline("rest")), "rare-words").join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    spreads = F.array(*[F.lit(s) for s in spread])
-    added = rest.groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((n + BASE) / F.lit(base_floor))).alias("more_base"),
-        F.sum(F.col("times") * F.log10((n + BASE) / F.get(spreads, F.col("shape")))).alias("more_score"))
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.drop("rest").join(added, "row", "left").select(
-        "doc_id", "learned", "n_tokens", plus("n_known", "more_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"), plus("score", "more_score"))
+    kept = "doc_id", "learned", "n_tokens", "n_known", "base_score"
+    schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
+    return rows.select(*kept, "inside", "classes", "looked_up").mapInArrow(score, f"{schema}, score double").select(
+        *kept[:4], F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-SCORED = pa.schema([("doc_id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                    ("base_score", pa.float64()), ("score", pa.float64()),
-                    ("rest", pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64()), ("shape", pa.int32())])))])
+SCANNED = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.struct(
+    [("word", pa.string()), ("at", pa.int32()), ("times", pa.int64()), ("usual", pa.int32())])))
