@@ -12,6 +12,7 @@ to date after each round.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from itertools import repeat
 
@@ -28,6 +29,7 @@ ROUNDS = 3
 LOOKED_UP = 150_000
 MOST_WORDS = 400_000
 MOST_CONTEXTS = 4_000_000
+RUN_WORDS = 300_000
 BASE = 0.1
 
 
@@ -63,28 +65,53 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _units(words: list[bytes], unit: dict[bytes, int], first_shape: int) -> np.ndarray:
-    """The units of a text, with the end before and after it."""
-    end = unit[END.encode()]
-    found = [u if u >= 0 else first_shape + shape(w) for u, w in zip(map(unit.get, words, repeat(-1)), words)]
-    return np.array([end, *found, end], np.int64)
+class WordIds(dict):
+    """Numbers words as they come, and holds the unit of each."""
+
+    def __init__(self, unit: dict[bytes, int]):
+        super().__init__()
+        self.unit, self.units = unit, array("i")
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = at = len(self)
+        found = self.unit.get(word)
+        self.units.append(len(self.unit) + shape(word) if found is None else found)
+        return at
+
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number and unit of each word."""
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return at, np.array(self.units, np.int64)[at]
+
+
+def _runs(batches):
+    """The words of several texts at a time, with the end before and after each text."""
+    end = END.encode()
+    words = [end]
+    for batch in batches:
+        for text in batch.column("text"):
+            words += words_of(text.as_py())
+            words.append(end)
+            if len(words) > RUN_WORDS:
+                yield words
+                words = [end]
+    if len(words) > 1:
+        yield words
 
 
 def count_pairs(docs: DataFrame, unit: dict[bytes, int]) -> np.ndarray:
     """How often each unit follows each other one; the matrix is bounded by the number of units."""
-    first_shape = len(unit)
-    units = first_shape + SHAPES
+    units = len(unit) + SHAPES
     shipped = docs.sparkSession.sparkContext.broadcast(unit)
 
     def run(batches):
         counts = np.zeros(units * units, np.int64)
-        for batch in batches:
-            pairs = []
-            for text in batch.column("text"):
-                u = _units(words_of(text.as_py()), shipped.value, first_shape)
-                pairs.append(u[:-1] * units + u[1:])
-            if pairs:
-                counts += np.bincount(np.concatenate(pairs), minlength=units * units)
+        known = WordIds(shipped.value)
+        for words in _runs(batches):
+            u = known.read(words)[1]
+            counts += np.bincount(u[:-1] * units + u[1:], minlength=units * units)
+            if len(known) > MOST_WORDS:
+                known = WordIds(shipped.value)
         seen = np.flatnonzero(counts)
         for at in range(0, len(seen), 100_000):
             part = seen[at:at + 100_000]
@@ -144,37 +171,37 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 4)
 
 
 def count_contexts(docs: DataFrame, unit: dict[bytes, int], member: np.ndarray) -> DataFrame:
-    """``word, context, n`` of all words but the seeds; a context is the class before times ``CLASSES`` plus the one after."""
-    first_shape = len(unit)
+    """``word, context, n`` of all words but the seeds; a context is the class before times ``CLASSES`` plus the one after.
+
+    The rows are dealt by word, once for all later steps: a word less frequent
+    than every seed has a small share of all places.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(unit)
 
     def rows(place, contexts):
         seen, n = np.unique(np.concatenate(contexts), return_counts=True)
-        words = pa.array(place, pa.binary()).cast(pa.string())
+        words = pa.array(place.keys(), pa.binary()).cast(pa.string())
         for at in range(0, len(seen), 100_000):
             part = seen[at:at + 100_000]
             yield pa.RecordBatch.from_arrays([words.take(pa.array(part >> 12)), pa.array((part & 4095).astype(np.int32)),
                                               pa.array(n[at:at + 100_000])], ["word", "context", "n"])
 
     def run(batches):
-        place, contexts, held = {}, [], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                units = _units(words, shipped.value, first_shape)
-                classes = member[units]
-                others = np.flatnonzero(units[1:-1] >= first_shape)
-                at = np.fromiter((place.setdefault(words[i], len(place)) for i in others.tolist()), np.int64, len(others))
-                contexts.append(at << 12 | (classes[others] * CLASSES + classes[others + 2]))
-                held += len(at)
-                if len(place) > MOST_WORDS or held > MOST_CONTEXTS:
-                    yield from rows(place, contexts)
-                    place, contexts, held = {}, [], 0
+        place, contexts, held = WordIds(shipped.value), [], 0
+        for words in _runs(batches):
+            at, units = place.read(words)
+            others = np.flatnonzero(units >= len(shipped.value))
+            classes = member[units]
+            contexts.append(at[others] << 12 | (classes[others - 1] * CLASSES + classes[others + 1]))
+            held += len(others)
+            if len(place) > MOST_WORDS or held > MOST_CONTEXTS:
+                yield from rows(place, contexts)
+                place, contexts, held = WordIds(shipped.value), [], 0
         if held:
             yield from rows(place, contexts)
 
     return docs.select("text").mapInArrow(run, "word string, context int, n bigint") \
-        .groupBy("word", "context").agg(F.sum("n").alias("n"))
+        .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
 def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -241,6 +268,17 @@ def _steps(between: np.ndarray) -> np.ndarray:
     return np.log10((between + 5 * total / total.sum()) / (between.sum(1, keepdims=True) + 5))
 
 
+TOTALS = pa.int64(), pa.int64(), pa.float64(), pa.float64()
+
+
+def _joined(parts: list[np.ndarray], dtype: type) -> pa.Array:
+    return pa.array(np.concatenate([np.empty(0, dtype), *parts]).astype(dtype))
+
+
+def _offsets(parts: list) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+
+
 def _class_sequences(docs: DataFrame, learn_from: Column, words: DataFrame, seeds: dict[bytes, tuple[int, int]],
                      of_shape: np.ndarray, sizes: np.ndarray, base_floor: float) -> DataFrame:
     """Each text's classes, the end's first and last, and its words' log10 probabilities alone and in their classes.
@@ -259,24 +297,31 @@ def _class_sequences(docs: DataFrame, learn_from: Column, words: DataFrame, seed
         base, inside = np.log10((n + BASE) / base_floor), np.log10((n + BASE) / sizes[classes])
         end = END.encode()
         for batch in batches:
-            out = {name: [] for name in ("n_tokens", "n_known", "base_score", "inside", "classes", "rest")}
+            totals, sequences, rest = [], [], []
             for text in batch.column("text"):
-                words = [*words_of(text.as_py()), end]
+                words = [end, *words_of(text.as_py()), end]
                 at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
-                found = at[at >= 0]
-                sequence = np.empty(len(words) + 1, np.int32)
-                sequence[0], sequence[1:] = classes[place[end]], classes[at]
-                rest = {}
-                for i in np.flatnonzero(at < 0).tolist():
-                    own = rest.setdefault(words[i], [len(rest), 0])
-                    own[1] += 1
-                    sequence[i + 1] = CLASSES + own[0]
-                for name, value in zip(out, (len(words), int((n[found] > 0).sum()), base[found].sum(), inside[found].sum(), sequence, [
-                        {"word": w.decode(), "at": i, "times": k, "usual": int(of_shape[shape(w)])} for w, (i, k) in rest.items()])):
-                    out[name].append(value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("learned"), *(pa.array(v, t) for v, t in zip(out.values(), SCANNED))],
-                ["doc_id", "learned", *out])
+                found = at[1:][at[1:] >= 0]
+                sequence = classes[at]
+                missing = np.flatnonzero(at < 0)
+                rare = [words[i] for i in missing.tolist()]
+                own = {w: i for i, w in enumerate(dict.fromkeys(rare))}
+                order = np.fromiter(map(own.__getitem__, rare), np.int64, len(rare))
+                sequence[missing] = CLASSES + order
+                totals.append((len(words) - 1, (n[found] > 0).sum(), base[found].sum(), inside[found].sum()))
+                sequences.append(sequence)
+                rest.append((own, np.bincount(order, minlength=len(own))))
+            flat = [w for own, _ in rest for w in own]
+            fields = (pa.array(flat, pa.binary()).cast(pa.string()), _joined([np.arange(len(own)) for own, _ in rest], np.int32),
+                      _joined([times for _, times in rest], np.int64),
+                      pa.array(of_shape[np.fromiter(map(shape, flat), np.int64, len(flat))].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("learned"),
+                *(pa.array(v, t) for v, t in zip(zip(*totals) if totals else [[]] * 4, TOTALS)),
+                pa.ListArray.from_arrays(_offsets(sequences), _joined(sequences, np.int32)),
+                pa.ListArray.from_arrays(_offsets([own for own, _ in rest]),
+                                         pa.StructArray.from_arrays(fields, ["word", "at", "times", "usual"]))],
+                ["doc_id", "learned", "n_tokens", "n_known", "base_score", "inside", "classes", "rest"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scanned = docs.select("doc_id", F.coalesce(learn_from, F.lit(False)).alias("learned"), "text").mapInArrow(run, (
@@ -358,7 +403,3 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
     return rows.select(*kept, "inside", "classes", "looked_up").mapInArrow(score, f"{schema}, score double").select(
         *kept[:4], F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
-
-
-SCANNED = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.struct(
-    [("word", pa.string()), ("at", pa.int32()), ("times", pa.int64()), ("usual", pa.int32())])))
