@@ -9,6 +9,7 @@ every block.
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 import zlib
@@ -29,6 +30,25 @@ BLOCK_SCHEMA = ("part int, block int, doc_ids array<bigint>, lengths array<bigin
 _tokenizers: dict[str, "WordTokenizer"] = {}
 
 
+#: Words of a tokenizer that chunks may be looked up for: contractions, letters, single digits, other signs.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def encodes_words_alone(definition: str) -> bool:
+    """Whether a tokenizer lower-cases texts and encodes each word by itself, whatever stands around it."""
+    parts = json.loads(definition)
+    steps = (parts.get("normalizer") or {}).get("normalizers", [])
+    cuts = (parts.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    split = cuts[0] if cuts else {}
+    return ([s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
+            and (steps[1]["pattern"], steps[1]["content"]) == ({"Regex": r"\s+"}, " ")
+            and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+            and (split["pattern"], split["behavior"], split["invert"]) == ({"Regex": WORD_PATTERN}, "Removed", True)
+            and not cuts[1]["add_prefix_space"] and not cuts[1]["use_regex"]
+            and parts["model"]["type"] == "BPE" and not parts["model"].get("dropout")
+            and all(t["content"].startswith("<|") for t in parts.get("added_tokens", [])))
+
+
 class ChunkIds(dict):
     """Ids of white-space-separated chunks, worked out when first asked for.
 
@@ -70,18 +90,18 @@ class ChunkIds(dict):
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins across white space.
+    """Encodes texts, looking up repeated chunks where the tokenizer encodes words alone.
 
     A text whose lower-casing or normalisation depends on more than single
-    characters, or that holds special tokens, is encoded whole; any other is
-    looked up chunk by chunk.
+    characters, or that holds special tokens, is encoded whole, as is every text
+    with any other kind of tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)
-        self.known = ChunkIds(self.tokenizer, self.dtype.char)
+        self.known = ChunkIds(self.tokenizer, self.dtype.char) if encodes_words_alone(definition) else None
 
     @staticmethod
     def _simple(text: str, lowered: str) -> bool:
@@ -93,7 +113,7 @@ class WordTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         lowered = text.lower()
-        if not self._simple(text, lowered):
+        if self.known is None or not self._simple(text, lowered):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         chunks = lowered.replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), self.dtype)
