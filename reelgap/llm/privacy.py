@@ -204,4 +204,4 @@ def _generalise(text: str | None, spans: list) -> str | None:
 def sanitise(docs: DataFrame, **options) -> DataFrame:
     """``doc_id, text`` with every protected value and revealing term replaced by its kind."""
     found = find_personal_data(docs, keep_text=True, **options)
-    return found.select("doc_id", F.udf(_generalise, "string")("text", "spans").alias("text"))
+    return found.select("doc_id", F.udf(_generalise, "string", useArrow=True)("text", "spans").alias("text"))
