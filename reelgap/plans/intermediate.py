@@ -18,8 +18,8 @@ def trending_genres(stg_trending: DataFrame, stg_genres: DataFrame) -> DataFrame
     """One row per trending row, genre id and matching lookup row.
 
     An id missing from the lookup keeps one row with a NULL name; an id found
-    k times yields k rows.  The lookup is broadcast after a size check, so the
-    skewed feed (one title in every snapshot) is never shuffled for this join.
+    k times yields k rows.  Spark broadcasts the lookup where its size estimate
+    allows; beyond that, adaptive execution splits skewed genres.
     """
     exploded = stg_trending.select(
         "movie_id", "title", "release_date", "popularity", "vote_average", "vote_count",
