@@ -6,6 +6,11 @@ share of the value's information that the term carries: the pointwise mutual
 information of term and value over the information of the value, both from
 document counts of the whole corpus.  Most values are in one document only, so
 the counts are smoothed instead of waiting for a value to be repeated.
+
+Every rare word of a text meets the text's values, by chance or not.  Where a value
+and its terms meet in one text only, nothing tells these terms apart, so each gives
+away the less the more of them there are.  A term that meets the value in several
+texts needs no such discount.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ TERM = re.compile(r"[^\W_]{3,}")
 MOST_TERMS = 400_000
 FILTER_BITS = 1 << 24
 
+#: Stands for the digest of a text where a value and a term meet in more than one.
+SEVERAL = 0
+
 
 def _emails(text: str):
     """Leftmost matches of local part, @ and dotted domain; each @ is looked at once."""
@@ -81,32 +89,59 @@ def _outside(text: str, found: list[tuple[int, int, int, str]]) -> str:
 
 
 def _count_documents(docs: DataFrame) -> DataFrame:
-    """``value, term, n``: documents with both; a null stands for any value or any term."""
+    """``value, term, n, one_text``: documents with both, and whether all of them have the same text.
 
-    def rows(counts):
+    A null stands for any value or any term.
+    """
+
+    def rows(counts, met):
         return pa.RecordBatch.from_arrays([
             pa.array([v for v, terms in counts.items() for _ in terms], pa.string()),
             pa.array([t for terms in counts.values() for t in terms], pa.string()),
-            pa.array([n for terms in counts.values() for n in terms.values()], pa.int64())], ["value", "term", "n"])
+            pa.array([n for terms in counts.values() for n in terms.values()], pa.int64()),
+            pa.array([met[v].get(t) if v else None for v, terms in counts.items() for t in terms], pa.int64())],
+            ["value", "term", "n", "met"])
 
     def run(batches):
-        counts, held = defaultdict(Counter), 0
+        counts, met, held = defaultdict(Counter), defaultdict(dict), 0
         for batch in batches:
-            for text in batch.column("text"):
+            for text, digest in zip(batch.column("text"), batch.column("digest").to_pylist()):
                 text = text.as_py() or ""
                 found = protected_values(text)
                 terms = [None, *{t.lower() for t in set(TERM.findall(_outside(text, found)))}]
                 for value in {None, *(v for *_, v in found)}:
                     counts[value].update(terms)
-                    held += len(terms) if value else 0
+                    if value:
+                        held += len(terms)
+                        texts = met[value]
+                        for term in terms:
+                            if texts.setdefault(term, digest) != digest:
+                                texts[term] = SEVERAL
                     if held + len(counts[None]) > MOST_TERMS:
-                        yield rows(counts)
-                        counts, held = defaultdict(Counter), 0
+                        yield rows(counts, met)
+                        counts, met, held = defaultdict(Counter), defaultdict(dict), 0
         if counts:
-            yield rows(counts)
+            yield rows(counts, met)
 
-    return docs.select("text").mapInArrow(run, "value string, term string, n bigint") \
-        .groupBy("value", "term").agg(F.sum("n").alias("n"))
+    return docs.select("text", F.xxhash64("text").alias("digest")) \
+        .mapInArrow(run, "value string, term string, n bigint, met bigint").groupBy("value", "term") \
+        .agg(F.sum("n").alias("n"), ((F.min("met") == F.max("met")) & (F.min("met") != SEVERAL)).alias("one_text"))
+
+
+def _revealing_terms(counted: DataFrame, disclosure: float, smoothing: float) -> DataFrame:
+    """``term``: those that carry at least ``disclosure`` of the information of some value."""
+    total = counted.filter("value is null and term is null").first()
+    pairs = counted.filter("value is not null and term is not null").withColumnRenamed("n", "both")
+    values = counted.filter("value is not null and term is null").select("value", F.col("n").alias("with_value"))
+    terms = counted.filter("value is null and term is not null").select("term", F.col("n").alias("with_term"))
+    usual = F.col("with_value") / F.lit(total["n"] if total else 1)
+    shared = F.log2((F.col("both") + smoothing * usual) / (F.col("with_term") + smoothing) / usual)
+    spare = shared + disclosure * F.log2(usual)
+    close = saved(pairs.join(values, "value").join(terms, "term").filter((usual < 1) & (spare >= 0))
+                  .select("value", "term", "one_text", spare.alias("spare")), "close-terms")
+    alike = close.filter("one_text").groupBy("value").agg(F.count(F.lit(1)).alias("alike"))
+    apart = close.filter("one_text").join(alike, "value").filter(F.col("spare") >= F.log2("alike"))
+    return close.filter("not one_text").select("term").union(apart.select("term")).distinct()
 
 
 def _term_filter(terms: DataFrame) -> bytes:
@@ -166,20 +201,13 @@ def find_personal_data(docs: DataFrame, disclosure: float = 0.9, smoothing: floa
     ``KINDS``: all protected values, and every occurrence, in any document, of a
     term that carries at least ``disclosure`` of a value's information.  The
     share of a term's documents that hold the value is estimated with
-    ``smoothing`` more documents in which the value is as frequent as anywhere.  A value in every document has no
-    information to give away.  Null and empty texts have no spans; repeated rows
+    ``smoothing`` more documents in which the value is as frequent as anywhere.  Of
+    ``k`` such terms that meet a value in one text only, each carries ``log2(k)``
+    bits less.  A value in every document has no information to give away.  Null and empty texts have no spans; repeated rows
     are reported each and count each.
     """
     counted = saved(_count_documents(docs), "document-counts")
-    total = counted.filter("value is null and term is null").first()
-    pairs = counted.filter("value is not null and term is not null").withColumnRenamed("n", "both")
-    values = counted.filter("value is not null and term is null").select("value", F.col("n").alias("with_value"))
-    terms = counted.filter("value is null and term is not null").select("term", F.col("n").alias("with_term"))
-    usual = F.col("with_value") / F.lit(total["n"] if total else 1)
-    shared = F.log2((F.col("both") + smoothing * usual) / (F.col("with_term") + smoothing) / usual)
-    revealing = saved(pairs.join(values, "value").join(terms, "term")
-                      .filter((usual < 1) & (shared >= -disclosure * F.log2(usual)))
-                      .select("term").distinct(), "revealing-terms")
+    revealing = saved(_revealing_terms(counted, disclosure, smoothing), "revealing-terms")
 
     rows = saved(_scan(docs, _term_filter(revealing), keep_text).withColumn("row", F.monotonically_increasing_id()),
                  "personal-data")
