@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening sentences of common licenses; a passage may differ from them in a few words.
+#: Notices of common licenses; a passage may differ from them in a few words.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "released under the mit license": "mit",
+    "this work is licensed under the gnu general public license version 3": "gpl",
     "licensed under the apache license version 2 0": "apache",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this program is free software you can redistribute it and or modify it": "gpl",
@@ -37,10 +39,10 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
-def _rare_words(counts: dict[str, int], threshold: float) -> list[dict]:
+def _rare_words(counts: dict[str, int], notices: dict[str, str], threshold: float) -> list[dict]:
     """One entry per template and prefix word: the words of which a similar passage needs at least one."""
     entries = []
-    for phrases, exact in ((PHRASES, True), (NOTICES, False)):
+    for phrases, exact in ((PHRASES, True), (notices, False)):
         for phrase, label in phrases.items():
             words = phrase.split()
             ordered = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
@@ -77,21 +79,31 @@ def _with_group(finds: DataFrame) -> DataFrame:
         "group", F.coalesce(F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0)))
 
 
-def scan_licenses(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def _as_words(text: str) -> str:
+    """A template as its words, read like those of the documents: runs of letters and digits, A-Z in lower case."""
+    return " ".join(re.findall(WORD, text.lower()))
+
+
+def scan_licenses(docs: DataFrame, threshold: float = 0.8, notices: dict[str, str] = NOTICES) -> DataFrame:
     """``doc_id, n_words, places, similar`` for every row of ``docs(doc_id, text)``.
 
     ``places`` lists ``(start, label)`` of every occurrence of a phrase, words
     counted from 0.  ``similar`` lists ``(start, label, containment)`` of the
     passages around a rare word that hold at least ``threshold`` of a notice's
-    distinct words within twice its length, each notice once.  Null and empty
-    texts have no words and no finds; repeated rows are reported each.
+    distinct words within twice its length, each notice once.  No block of a
+    notice's length that holds as many of them lies outside these passages.
+    ``notices`` maps the text of each notice to its label; words near each find
+    are kept up to the length of the longest, so give paragraphs, not whole
+    licenses.  Null and empty texts have no words and no finds; repeated rows are
+    reported each.
     """
     spark = docs.sparkSession
-    reach = max(len(p.split()) for p in [*PHRASES, *NOTICES])
-    known = sorted({w for p in [*PHRASES, *NOTICES] for w in p.split()})
+    notices = {_as_words(text): label for text, label in notices.items() if _as_words(text)}
+    reach = max(len(p.split()) for p in [*PHRASES, *notices])
+    known = sorted({w for p in [*PHRASES, *notices] for w in p.split()})
     words = docs.select("doc_id", text_words(F.col("text")).alias("words"))
     counted = words.select(F.explode(F.filter("words", lambda w: w.isin(known))).alias("word")).groupBy("word").count()
-    entries = _rare_words({r["word"]: r["count"] for r in counted.collect()}, threshold)
+    entries = _rare_words({r["word"]: r["count"] for r in counted.collect()}, notices, threshold)
 
     rare = sorted({e["word"] for e in entries})
     spots = F.filter(F.transform("words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
