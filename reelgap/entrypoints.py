@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
-from reelgap.jobs import feed_log, history, incremental, refresh, title_sketches, titles
+from reelgap.jobs import acquisition, feed_log, history, incremental, refresh, title_sketches, titles
 from reelgap.jobs.history import HistoryStore
 from reelgap.jobs.warehouse import Warehouse
 from reelgap.plans import as_of, feed_changes, forecast, genre_patterns, marts, quality
@@ -603,6 +603,15 @@ def catalog_missing_titles(spark: SparkSession, root: str) -> DataFrame:
         m.trending_rollup("movie_id").select("movie_id", "genre_name"), m.genre_gap)
 
 
+def catalog_acquisition_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which trending titles to add to the catalog, in which order, so that its genre mix nears the trending mix fastest."""
+    m = _models(spark, root)
+    found = cr.trending_in_catalog(m.stg_trending, m.stg_catalog).select("movie_id").distinct()
+    missing = tr.title_trend_summary(m.stg_trending).join(found, "movie_id", "left_anti")
+    return acquisition.catalog_acquisition_plan(
+        missing, m.trending_rollup("movie_id").select("movie_id", "genre_name"), m.genre_gap)
+
+
 def trending_catalog_links(spark: SparkSession, root: str) -> DataFrame:
     """The catalog movie each trending title most likely is, by release year and nearly equal title."""
     m = _models(spark, root)
