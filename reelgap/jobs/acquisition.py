@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cache
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,12 @@ def plan_steps(counts: dict[str | None, tuple[int, int]], titles: dict[tuple[str
     ``counts`` has catalog and trending rows per genre, ``titles`` the number of
     titles per genre set.  Of equally good sets, the one whose next title has the
     smallest ``order_key(genres, place)`` goes first.
+
+    With a catalog of ``size`` rows, ``size ** 2`` times the distance changes by a
+    whole number that is a sum over the added title's genres.  These numbers are
+    kept for all genre sets at once, and a step adds the same amounts to them
+    that it adds to its genres.  Only the best sets of every length are compared
+    as fractions.
     """
     catalog = {genre: c for genre, (c, _) in counts.items()}
     trend = {genre: t for genre, (_, t) in counts.items()}
@@ -34,38 +41,54 @@ def plan_steps(counts: dict[str | None, tuple[int, int]], titles: dict[tuple[str
     squares = sum(c * c for c in catalog.values())
     products = sum(c * trend[genre] for genre, c in catalog.items())
     trend_squares = sum(t * t for t in trend.values())
+    sets = sorted(titles, key=len)
+    longest, rows = max(map(len, sets), default=0), sum(len(genres) * n for genres, n in titles.items())
+    largest = 2 * longest * total * (2 * max(catalog.values()) + size + 2 * rows + longest + 1)
+    number = np.int64 if largest < 1 << 62 else object  # Python's whole numbers are slower, but have no limit
+    trends = np.array([sum(trend[g] for g in genres) for genres in sets], number)
+    gains = np.array([sum(total * (2 * catalog[g] + 1) - 2 * (size + len(genres)) * trend[g] for g in genres)
+                      for genres in sets], number)
+    with_genre = {genre: np.array([2 * total * (genre in genres) for genres in sets], number) for genre in counts}
+    lengths = np.array([len(genres) for genres in sets])
+    bounds = [(k, *np.searchsorted(lengths, [k, k + 1]).tolist()) for k in sorted(set(lengths.tolist()))]
     taken, step = dict.fromkeys(titles, 0), 0
 
-    def after(genres):
-        """Catalog size, squares and products once a title with these genres is added."""
-        return (size + len(genres), squares + sum(2 * catalog[g] + 1 for g in genres),
-                products + sum(trend[g] for g in genres))
-
     # all but the constant part of the distance, as top / size ** 2
     least, least_size = total * squares - 2 * size * products, size
     while True:
         best = []
-        for genres in taken:
-            new_size, new_squares, new_products = after(genres)
-            top = total * new_squares - 2 * new_size * new_products
+        for k, start, stop in bounds:
+            if start == stop:
+                continue
+            part, new_size = gains[start:stop], size + k
+            gain = part.min()
+            top = total * squares - 2 * new_size * products + int(gain)
             change = top * least_size ** 2 - least * new_size ** 2
             if change < 0:
-                best, least, least_size = [genres], top, new_size
-            elif change == 0 and best:
-                best.append(genres)
+                best, least, least_size = [], top, new_size
+            if change < 0 or change == 0 and best:
+                best += (start + np.flatnonzero(part == gain)).tolist()
         if not best:
             return
-        chosen = best[0] if len(best) == 1 else min(best, key=lambda genres: order_key(genres, taken[genres] + 1))
-        size, squares, products = after(chosen)
+        at = best[0] if len(best) == 1 else min(best, key=lambda i: order_key(sets[i], taken[sets[i]] + 1))
+        chosen = sets[at]
+        size += len(chosen)
+        squares += sum(2 * catalog[g] + 1 for g in chosen)
+        products += sum(trend[g] for g in chosen)
         least, least_size = total * squares - 2 * size * products, size
+        gains -= 2 * len(chosen) * trends
         for genre in chosen:
             catalog[genre] += 1
+            gains += with_genre[genre]
         taken[chosen] += 1
         step += 1
         distance = total ** 2 * squares - 2 * total * size * products + size ** 2 * trend_squares
         yield step, list(chosen), taken[chosen], distance / (total * size) ** 2
         if taken[chosen] == titles[chosen]:
-            del taken[chosen]
+            del sets[at]
+            trends, gains = np.delete(trends, at), np.delete(gains, at)
+            with_genre = {genre: np.delete(own, at) for genre, own in with_genre.items()}
+            bounds = [(k, start - (start > at), stop - (stop > at)) for k, start, stop in bounds]
 
 
 def _with_places(titles: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from reelgap.jobs.acquisition import catalog_acquisition_plan
+from reelgap.jobs.acquisition import catalog_acquisition_plan, plan_steps
 
 GAP = "genre_name string, catalog_count long, trending_count long"
 TITLES = "movie_id long, peak_popularity double"
@@ -49,3 +51,22 @@ def test_plan_equals_trying_every_title(spark, gap):
     expected = every_title_tried(titles, genres, gap)
     assert [tuple(r) for r in plan.orderBy("step").collect()] == expected
     assert bool(expected) == bool(gap[0][2])
+
+
+def test_many_steps_over_many_genre_sets():
+    """Steps stay quick with thousands of genre sets, and exact where the numbers pass 64 bits."""
+    rng = np.random.default_rng(5)
+    names = [f"g{i}" for i in range(24)]
+    counts = {g: (int(c), int(t)) for g, c, t in zip(names, rng.integers(10**4, 10**6, 24), rng.integers(10**5, 10**8, 24))}
+    titles = {own: 9 for k in (1, 2, 3) for own in combinations(names, k)}
+    start = time.monotonic()
+    steps = list(plan_steps(counts, titles, lambda own, place: (place, own)))
+    assert len(steps) > 5000 and time.monotonic() - start < 15
+    large = {g: (c * 10**9, t * 10**9) for g, (c, t) in counts.items()}
+    first = next(plan_steps(large, titles, lambda own, place: (place, own)))
+
+    def distance(own):
+        size, total = sum(c for c, _ in large.values()) + len(own), sum(t for _, t in large.values())
+        return sum((Fraction(t, total) - Fraction(c + (g in own), size)) ** 2 for g, (c, t) in large.items())
+
+    assert tuple(first[1]) == min(titles, key=distance)
