@@ -7,9 +7,11 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelgap import entrypoints as ep
 from reelgap.jobs.feed_log import load_feeds
+from reelgap.jobs import titles
 from reelgap.jobs.history import HistoryStore
 from reelgap.jobs.refresh import load_catalog
 from reelgap.jobs.titles import title_versions, update_latest_titles, update_title_versions
@@ -185,3 +187,15 @@ def test_a_replaced_table_takes_the_new_columns(spark, wh):
     wh.save(spark.range(1), "analytics", "numbers")
     assert wh.save(spark.range(2).selectExpr("id", "id * 2 as twice"), "analytics", "numbers").columns == ["id", "twice"]
     assert wh.table("analytics", "numbers").count() == 2
+
+
+def test_versions_of_a_title_in_every_snapshot_are_dealt_out_by_day(spark):
+    start = dt.datetime(2026, 1, 1)
+    seen = [(1, start + dt.timedelta(hours=i), "a" if i < 500 else "b", None, "en") for i in range(24 * 30)]
+    feed = spark.createDataFrame(seen, "movie_id long, snapshot_timestamp timestamp_ntz, title string, release_date date, "
+                                       "original_language string")
+    dealt = titles._per_snapshot(feed)
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 1
+    assert titles._changes(dealt, "movie_id", "day").count() == 31
+    change = start + dt.timedelta(hours=500)
+    assert rows(title_versions(feed)) == [(1, start, change, "a", None, "en"), (1, change, None, "b", None, "en")]
