@@ -6,10 +6,11 @@ its cost is a single pass over the table whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgap.functions.text import clean
+from reelgap.session import shuffle_partitions
 
 
 def missing_key(df: DataFrame, keys: tuple[str, ...] = ("show_id", "title")):
@@ -57,31 +58,32 @@ def trending_load_audit(history: DataFrame) -> DataFrame:
 def snapshot_quality_report(history: DataFrame, genre_list: DataFrame) -> DataFrame:
     """Per snapshot: rows, distinct rows and counts of each defect, repeats weighed in.
 
-    Grouping over all columns first folds exact repeats, so the per-snapshot
-    pass weighs each distinct row by its multiplicity.  Genre references that
-    the lookup cannot name are counted once per distinct id list.
+    Rows are sorted inside their snapshot, where an exact repeat follows its
+    equal.  Genre references that the lookup cannot name are counted apart, so
+    that no row of the history has to meet the lookup by its genre list, which
+    many rows share.
     """
     known = (genre_list.where(F.col("genre_id").isNotNull()
                               & (F.trim(F.coalesce("genre_name", F.lit(""))) != ""))
              .select("genre_id").distinct())
-    unknown = (history.select("genre_ids").distinct().select("genre_ids", F.explode("genre_ids").alias("genre_id"))
+    unknown = (history.select(F.col("snapshot_id").alias("id"), F.explode("genre_ids").alias("genre_id"))
                .join(known, "genre_id", "left_anti")
-               .groupBy("genre_ids").agg(F.count(F.lit(1)).alias("unknown")))
-    grouped = (history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("n"))
-               .join(unknown, "genre_ids", "left"))
-
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("long")
-
-    return grouped.groupBy("snapshot_id").agg(
+               .groupBy("id").agg(F.count(F.lit(1)).alias("unknown")))
+    row = F.struct(*history.columns)
+    before = F.lag(row).over(Window.partitionBy("snapshot_id").orderBy(*history.columns))
+    rows = (history.repartition(shuffle_partitions(history.sparkSession), "snapshot_id")
+            .withColumn("_repeat", row.eqNullSafe(before)))
+    report = rows.groupBy("snapshot_id").agg(
         F.min("snapshot_timestamp").alias("first_taken"),
-        F.sum("n").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        weighted(F.col("movie_id").isNull()).alias("null_id_rows"),
-        weighted(F.col("title").isNull() | (F.trim("title") == "")).alias("blank_title_rows"),
-        weighted(F.col("genre_ids").isNull() | (F.size("genre_ids") == 0)).alias("no_genre_rows"),
-        F.sum(F.coalesce("unknown", F.lit(0)) * F.col("n")).cast("long").alias("unknown_genre_refs"),
-        weighted(F.col("popularity").isNull()).alias("null_popularity_rows"))
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("_repeat")).alias("distinct_rows"),
+        F.count_if(F.col("movie_id").isNull()).alias("null_id_rows"),
+        F.count_if(F.col("title").isNull() | (F.trim("title") == "")).alias("blank_title_rows"),
+        F.count_if(F.col("genre_ids").isNull() | (F.size("genre_ids") == 0)).alias("no_genre_rows"),
+        F.count_if(F.col("popularity").isNull()).alias("null_popularity_rows"))
+    return report.join(unknown, F.col("snapshot_id").eqNullSafe(F.col("id")), "left").select(
+        "snapshot_id", "first_taken", "rows", "distinct_rows", "null_id_rows", "blank_title_rows", "no_genre_rows",
+        F.coalesce("unknown", F.lit(0)).alias("unknown_genre_refs"), "null_popularity_rows")
 
 
 def genre_lookup_conflicts(genre_list: DataFrame) -> DataFrame:
