@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+RECORDS_PER_FILE = 250_000
 _NULL_MARKER = "\u0001"
 # A text of null markers only is written with one more, so that it is not read as NULL.
 _ONLY_MARKERS = r"\A\x01+\z"
@@ -58,8 +59,12 @@ def _encode(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """Write ``df`` as CSV files under ``path``, replacing earlier output."""
-    writer = _encode(df).write.mode("overwrite").options(**_WRITE_OPTIONS)
+    """Write ``df`` as CSV files under ``path``, replacing earlier output.
+
+    Fields may hold line breaks, so a file is read by one task.  Files are
+    therefore kept to a bounded number of records.
+    """
+    writer = _encode(df).write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)

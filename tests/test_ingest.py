@@ -145,6 +145,12 @@ def test_csv_round_trip_is_lossless(spark, scratch):
     assert csv_io.read_csv_typed(spark, f"{scratch}/out", schemas.TRENDING_HISTORY).count() == 1
 
 
+def test_large_exports_are_read_by_several_tasks(spark, scratch):
+    csv_io.write_csv(spark.range(600_000).coalesce(1), f"{scratch}/out")
+    text = csv_io.read_csv_text(spark, f"{scratch}/out", ["id"])
+    assert len(text.inputFiles()) == 3 and text.count() == 600_000
+
+
 def test_strict_load_fails_whole_on_bad_record(spark, scratch):
     good = spark.createDataFrame([r[:9] for r in ODD_ROWS], schemas.RAW_TRENDING)
     csv_io.write_csv(good, f"{scratch}/good")
