@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
+from reelgap.session import new_run_folder
 from reelgap.sources import payloads
 
 HISTORY_COLUMNS = schemas.TRENDING_HISTORY.fieldNames()
@@ -98,7 +99,10 @@ class HistoryStore:
         rows = written.where(IS_ROW).select(*HISTORY_COLUMNS)
         if self.base is None:
             return rows
-        replaced = written.select("snapshot_id").distinct()
+        # saved, the ids are known to be few, and Spark sends them to the base rows instead of shuffling those
+        folder = new_run_folder(self.spark, "replaced-snapshots")
+        written.select("snapshot_id").distinct().write.parquet(folder)
+        replaced = self.spark.read.schema("snapshot_id string").parquet(folder)
         kept = self.base.join(replaced, "snapshot_id", "left_anti").select(*HISTORY_COLUMNS)
         return kept.unionByName(rows)
 

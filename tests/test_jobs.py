@@ -8,12 +8,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelgap import schemas
+from reelgap.jobs import history
 from reelgap.jobs.history import HistoryStore
 from reelgap.jobs.refresh import load_catalog, refresh_dashboard
 from reelgap.jobs.warehouse import Warehouse
+from reelgap.sources import payloads
 from reelgap.sources.catalog_csv import load_catalog_rows, read_catalog_csv
 from reelgap.streaming import jobs
 
@@ -155,3 +158,32 @@ def test_failed_save_keeps_the_previous_version(spark, scratch):
     with pytest.raises(Exception):
         wh.save(broken, "analytics", "numbers")
     assert sorted(r[0] for r in wh.table("analytics", "numbers").collect()) == [1, 2]
+
+
+def _ingest(store, landed, scratch):
+    history.ingest_trending_payloads(store, landed)
+
+
+@pytest.mark.parametrize("load", [_ingest])
+def test_existing_history_is_not_shuffled_after_a_load(spark, scratch, load):
+    """The ids of the loaded snapshots are small enough to be sent to the existing rows; the snapshots are not."""
+    utc = dt.timezone.utc
+    landed = _landed(spark, [_payload(i, f"202605{i + 1:02d}T060000", dt.datetime(2026, 6, 1, tzinfo=utc), i)
+                             for i in range(30)])
+    old = spark.createDataFrame([(7, "20260401T000000"), (8, "20260501T060000")], "movie_id long, snapshot_id string")
+    old = old.select(*[F.col(f.name) if f.name in old.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schemas.TRENDING_HISTORY.fields])
+    old = old.withColumn("snapshot_timestamp", payloads.snapshot_time(F.col("snapshot_id")))
+    old.write.parquet(f"{scratch}/old")
+    store = HistoryStore(spark, f"{scratch}/history", base=spark.read.parquet(f"{scratch}/old"))
+    load(store, landed, scratch)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6000")
+    try:
+        # the old table is tiny here, but only the right side of this join can be sent
+        whole = store.read()
+        assert "SortMergeJoin" not in whole._jdf.queryExecution().executedPlan().toString()
+        found = {(r["snapshot_id"], r["movie_id"]) for r in whole.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {("20260401T000000", 7), ("20260501T060000", 8)} | {(f"202605{i + 1:02d}T060000", i) for i in range(1, 30)}
