@@ -160,11 +160,15 @@ def test_failed_save_keeps_the_previous_version(spark, scratch):
     assert sorted(r[0] for r in wh.table("analytics", "numbers").collect()) == [1, 2]
 
 
+def _backfill(store, landed, scratch):
+    history.backfill_trending(store, landed, dt.date(2026, 5, 1), dt.date(2026, 5, 31))
+
+
 def _ingest(store, landed, scratch):
     history.ingest_trending_payloads(store, landed)
 
 
-@pytest.mark.parametrize("load", [_ingest])
+@pytest.mark.parametrize("load", [_ingest, _backfill])
 def test_existing_history_is_not_shuffled_after_a_load(spark, scratch, load):
     """The ids of the loaded snapshots are small enough to be sent to the existing rows; the snapshots are not."""
     utc = dt.timezone.utc
@@ -186,4 +190,5 @@ def test_existing_history_is_not_shuffled_after_a_load(spark, scratch, load):
         found = {(r["snapshot_id"], r["movie_id"]) for r in whole.collect()}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert found == {("20260401T000000", 7), ("20260501T060000", 8)} | {(f"202605{i + 1:02d}T060000", i) for i in range(1, 30)}
+    first = 0 if load is _backfill else 8
+    assert found == {("20260401T000000", 7), ("20260501T060000", first)} | {(f"202605{i + 1:02d}T060000", i) for i in range(1, 30)}
