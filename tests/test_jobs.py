@@ -168,7 +168,13 @@ def _ingest(store, landed, scratch):
     history.ingest_trending_payloads(store, landed)
 
 
-@pytest.mark.parametrize("load", [_ingest, _backfill])
+def _stream(store, landed, scratch):
+    landed.write.parquet(f"{scratch}/landed")
+    stream = store.spark.readStream.schema(schemas.LANDED_PAYLOADS).parquet(f"{scratch}/landed")
+    jobs.ingest_history(stream, store, f"{scratch}/ckpt")
+
+
+@pytest.mark.parametrize("load", [_ingest, _backfill, _stream])
 def test_existing_history_is_not_shuffled_after_a_load(spark, scratch, load):
     """The ids of the loaded snapshots are small enough to be sent to the existing rows; the snapshots are not."""
     utc = dt.timezone.utc
