@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgap import schemas
-from reelgap.session import new_run_folder
+from reelgap.session import new_run_folder, shuffle_partitions
 from reelgap.sources import payloads
 
 HISTORY_COLUMNS = schemas.TRENDING_HISTORY.fieldNames()
@@ -58,7 +58,8 @@ class HistoryStore:
             dated = dated.unionByName(emptied.select(
                 "snapshot_id", F.to_date(payloads.snapshot_time(F.col("snapshot_id"))).alias("snapshot_date")),
                 allowMissingColumns=True)
-        (dated.repartition("snapshot_date", "snapshot_id")
+        # snapshots are small, but each is a file to write: all tasks share them
+        (dated.repartition(shuffle_partitions(self.spark), "snapshot_date", "snapshot_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", "snapshot_id").parquet(self.path))
         return rows.count()
