@@ -151,6 +151,13 @@ def test_large_exports_are_read_by_several_tasks(spark, scratch):
     assert len(text.inputFiles()) == 3 and text.count() == 600_000
 
 
+def test_large_strict_loads_are_shared_by_several_tasks(spark, scratch):
+    feed = spark.range(300_000).coalesce(1)
+    csv_io.write_csv(feed, f"{scratch}/feed")
+    assert len(csv_io.load_csv_strict(spark, f"{scratch}/feed", feed.schema).inputFiles()) == 2
+    assert csv_io.append_strict_load(spark, f"{scratch}/feed", feed.schema, f"{scratch}/raw").distinct().count() == 300_000
+
+
 def test_strict_load_fails_whole_on_bad_record(spark, scratch):
     good = spark.createDataFrame([r[:9] for r in ODD_ROWS], schemas.RAW_TRENDING)
     csv_io.write_csv(good, f"{scratch}/good")
