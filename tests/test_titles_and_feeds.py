@@ -17,6 +17,7 @@ from reelgap.jobs.refresh import load_catalog
 from reelgap.jobs.titles import title_versions, update_latest_titles, update_title_versions
 from reelgap.jobs.warehouse import Warehouse
 from reelgap.plans import catalog_reports, trending_reports
+from reelgap.plans.as_of import history_as_of
 from reelgap.plans.models import Models
 from reelgap.plans.title_links import trending_catalog_links
 from reelgap.schemas import CATALOG_RECORD, LANDED_PAYLOADS, TRENDING_HISTORY
@@ -199,3 +200,13 @@ def test_versions_of_a_title_in_every_snapshot_are_dealt_out_by_day(spark):
     assert titles._changes(dealt, "movie_id", "day").count() == 31
     change = start + dt.timedelta(hours=500)
     assert rows(title_versions(feed)) == [(1, start, change, "a", None, "en"), (1, change, None, "b", None, "en")]
+
+
+def test_rows_of_a_title_in_every_snapshot_take_the_version_of_their_time(spark):
+    start = dt.datetime(2026, 1, 20)
+    seen = [(1, start + dt.timedelta(hours=i), None if i % 3 else "a" if i < 500 else "b", None, "en") for i in range(24 * 30)]
+    feed = spark.createDataFrame(seen, "movie_id long, snapshot_timestamp timestamp_ntz, title string, release_date date, "
+                                       "original_language string")
+    change = start + dt.timedelta(hours=501)
+    assert rows(history_as_of(feed, title_versions(feed))) == sorted(
+        [(i, t, "a" if t < change else "b", None, "en", start if t < change else change) for i, t, *_ in seen], key=str)
