@@ -46,13 +46,11 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
-    """Every document's place in a uniform shuffle to shards of equal row counts."""
+    """Shuffle all documents uniformly to shards of equal row counts, and digest each text where it lands."""
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return sharding.shuffle_to_shards(rows, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return sharding.shuffle_to_shards(read_table(spark, root, "documents"), shards).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

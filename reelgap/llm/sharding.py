@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from reelgap.llm.tables import pack, saved, unpack, with_total_before
+from reelgap.llm.tables import pack, saved, unpack
+
+ROWS_IN_ORDER = 1_000
 
 
 def hypergeometric(good: int, bad: int, sample: int, rng: np.random.Generator) -> int:
@@ -69,20 +71,27 @@ def shuffle_to_shards(rows: DataFrame, shards: int = 24, seed: int = 11) -> Data
     shard, never rows.
     """
     spark, columns = rows.sparkSession, [c for c in rows.columns if c not in ("shard", "slot")]
-    placed = saved(pack(rows.select(*columns)).withColumn("_part", F.spark_partition_id())
-                   .withColumn("_first", F.rand(seed)).withColumn("_second", F.rand(seed + 1)), "permuted")
+    # after the sort, the low 33 bits of the id number the rows inside their partition
+    permuted = saved(pack(rows.select(*columns)).withColumn("_first", F.rand(seed)).withColumn("_second", F.rand(seed + 1))
+                     .sortWithinPartitions("_first").drop("_first").withColumn("_id", F.monotonically_increasing_id()),
+                     "permuted")
+    placed = permuted.withColumn("_part", F.shiftright("_id", 33).cast("int"))
     counts = sorted((r["_part"], r["count"]) for r in placed.groupBy("_part").count().collect())
     matrix = communication_matrix([n for _, n in counts], shards, seed)
     edges = json.dumps([{"_part": part, "edges": np.cumsum(sent).tolist()}
                         for (part, _), sent in zip(counts, matrix)])
     plan = spark.range(1).select(F.inline(F.from_json(
         F.lit(edges), "array<struct<_part:int,edges:array<bigint>>>")))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy("_first")) - 1
-    dealt = placed.withColumn("_rank", local).join(plan, "_part") \
-        .withColumn("shard", F.size(F.filter("edges", lambda e: e <= F.col("_rank")))) \
-        .drop("_part", "_first", "_rank", "edges")
-    total = sum(n for _, n in counts)
-    start = F.col("shard") * (total // shards) + F.least(F.col("shard"), F.lit(total % shards))
-    slots = with_total_before(dealt, F.lit(1), [F.col("shard"), F.col("_second")], "_place") \
-        .withColumn("slot", (F.col("_place") - start).cast("long"))
+    # a shard's rows are put in order by stretches of the random key, so that no task sorts a whole shard
+    stretches = sum(n for _, n in counts) // (shards * ROWS_IN_ORDER) + 1
+    rank = F.col("_id").bitwiseAND((1 << 33) - 1)
+    dealt = placed.join(plan, "_part") \
+        .withColumn("shard", F.size(F.filter("edges", lambda e: e <= rank))) \
+        .withColumn("_stretch", F.floor(F.col("_second") * stretches)).drop("_part", "edges")
+    earlier = Window.partitionBy("shard").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("shard", "_stretch").count().select(
+        "shard", "_stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("shard", "_stretch").orderBy("_second", "_id")) - 1
+    slots = dealt.withColumn("_place", inside).join(starts, ["shard", "_stretch"]) \
+        .withColumn("slot", F.col("_start") + F.col("_place"))
     return unpack(slots, [*columns, "shard", "slot"], "shard", "slot")

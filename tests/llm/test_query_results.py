@@ -125,6 +125,14 @@ def test_random_shards(spark, root):
     assert {(r["shard"], r["slot"]) for r in rows.values()} == {(s, n) for s, size in sizes.items() for n in range(size)}
 
 
+def test_shards_hold_whole_documents(spark, root, monkeypatch):
+    shuffled, shuffle = [], sharding.shuffle_to_shards
+    monkeypatch.setattr(sharding, "shuffle_to_shards", lambda rows, *args: shuffled.append(rows) or shuffle(rows, *args))
+    queries.random_shards(spark, root)
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    assert shuffled[0].columns == documents.columns and shuffled[0].exceptAll(documents).isEmpty()
+
+
 def test_toxicity_scores(spark, root):
     for i, row in by_id(queries.toxicity_scores(spark, root)).items():
         assert row["held_out"] == (zlib.crc32(str(i).encode()) % 4 == 2)
