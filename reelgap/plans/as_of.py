@@ -15,8 +15,9 @@ def history_as_of(history: DataFrame, versions: DataFrame) -> DataFrame:
     version stands in every month it reaches into, up to the last one of the
     history, so rows meet their version through equal titles and months.  The
     title that is in every snapshot is thereby dealt out by month, and a row is
-    compared only with that month's versions.  Rows without a valid version keep
-    NULL in the version's columns; rows without a title id are left out.
+    compared only with that month's versions.  Tasks hold the versions, which are
+    few, and let the feed rows pass by unsorted.  Rows without a valid version
+    keep NULL in the version's columns; rows without a title id are left out.
     """
     month = lambda time: F.trunc(time.cast("date"), "month")
     last = history.select(F.max("snapshot_timestamp")).scalar()
@@ -27,5 +28,5 @@ def history_as_of(history: DataFrame, versions: DataFrame) -> DataFrame:
     valid = ((F.col("h.movie_id") == F.col("v.movie_id")) & (F.col("h.month") == F.col("v.month"))
              & (F.col("snapshot_timestamp") >= F.col("valid_from"))
              & (F.col("valid_to").isNull() | (F.col("snapshot_timestamp") < F.col("valid_to"))))
-    return rows.alias("h").join(spread.alias("v"), valid, "left").select(
+    return rows.alias("h").join(spread.hint("shuffle_hash").alias("v"), valid, "left").select(
         *[F.col(f"v.{c}" if c in ATTRIBUTES else f"h.{c}") for c in history.columns], "valid_from")

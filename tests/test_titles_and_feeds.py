@@ -210,3 +210,18 @@ def test_rows_of_a_title_in_every_snapshot_take_the_version_of_their_time(spark)
     change = start + dt.timedelta(hours=501)
     assert rows(history_as_of(feed, title_versions(feed))) == sorted(
         [(i, t, "a" if t < change else "b", None, "en", start if t < change else change) for i, t, *_ in seen], key=str)
+
+
+def test_feed_rows_are_not_sorted_to_find_their_version(spark):
+    """Sorting takes memory for all feed rows of a task, the versions alone take little."""
+    feed = spark.range(1000).selectExpr(
+        "id % 7 as movie_id", "timestamp_ntz'2026-01-20 00:00:00' + make_interval(0, 0, 0, 0, id) as snapshot_timestamp",
+        "'a' as title", "cast(null as date) as release_date", "'en' as original_language")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = history_as_of(feed, title_versions(feed).checkpoint())
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.where("valid_from is not null").count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
