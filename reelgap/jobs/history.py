@@ -100,11 +100,11 @@ class HistoryStore:
         rows = written.where(IS_ROW).select(*HISTORY_COLUMNS)
         if self.base is None:
             return rows
-        # saved, the ids are known to be few, and Spark sends them to the base rows instead of shuffling those
+        # the ids, one per snapshot folder that Spark lists anyway, are sent to the base rows, which are never shuffled
         folder = new_run_folder(self.spark, "replaced-snapshots")
         written.select("snapshot_id").distinct().write.parquet(folder)
         replaced = self.spark.read.schema("snapshot_id string").parquet(folder)
-        kept = self.base.join(replaced, "snapshot_id", "left_anti").select(*HISTORY_COLUMNS)
+        kept = self.base.join(F.broadcast(replaced), "snapshot_id", "left_anti").select(*HISTORY_COLUMNS)
         return kept.unionByName(rows)
 
     def snapshot_ids(self) -> DataFrame:

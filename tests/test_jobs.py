@@ -198,3 +198,21 @@ def test_existing_history_is_not_shuffled_after_a_load(spark, scratch, load):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     first = 0 if load is _backfill else 8
     assert found == {("20260401T000000", 7), ("20260501T060000", first)} | {(f"202605{i + 1:02d}T060000", i) for i in range(1, 30)}
+
+
+@pytest.mark.parametrize("load", [_backfill])
+def test_existing_history_stays_in_place_however_many_snapshots_are_loaded(spark, scratch, load):
+    utc = dt.timezone.utc
+    landed = _landed(spark, [_payload(i, f"202605{i + 1:02d}T060000", dt.datetime(2026, 6, 1, tzinfo=utc), i) for i in range(3)])
+    base = spark.createDataFrame([], schemas.TRENDING_HISTORY)
+    base.write.parquet(f"{scratch}/old")
+    store = HistoryStore(spark, f"{scratch}/history", base=spark.read.parquet(f"{scratch}/old"))
+    load(store, landed, scratch)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than Spark sends by itself
+    try:
+        whole = store.read()
+        assert "SortMergeJoin" not in whole._jdf.queryExecution().executedPlan().toString()
+        assert whole.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
