@@ -200,7 +200,7 @@ def test_existing_history_is_not_shuffled_after_a_load(spark, scratch, load):
     assert found == {("20260401T000000", 7), ("20260501T060000", first)} | {(f"202605{i + 1:02d}T060000", i) for i in range(1, 30)}
 
 
-@pytest.mark.parametrize("load", [_backfill])
+@pytest.mark.parametrize("load", [_backfill, _stream])
 def test_existing_history_stays_in_place_however_many_snapshots_are_loaded(spark, scratch, load):
     utc = dt.timezone.utc
     landed = _landed(spark, [_payload(i, f"202605{i + 1:02d}T060000", dt.datetime(2026, 6, 1, tzinfo=utc), i) for i in range(3)])
